@@ -19,14 +19,17 @@ _DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "fernlake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(_DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
@@ -39,8 +42,15 @@ def build_session(master: str = "local[*]", app_name: str = "fernlake",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on; safe to call repeatedly."""
+    """Pin the settings every job relies on; safe to call repeatedly.
+
+    Constraint propagation is switched off: the typed-table plans carry
+    wide generated expressions (payload extraction, sentinel keys) whose
+    inferred constraints grow combinatorially once they meet a join, while
+    the filters they would add are already written explicitly.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 

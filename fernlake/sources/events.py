@@ -9,6 +9,8 @@ flattener reads, so no event is parsed twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def _payload_is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
-def stage_envelopes(raw: DataFrame) -> DataFrame:
+def stage_envelopes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flatten the envelope struct, parse time and payload, and name the first failed rule.
 
     Output keeps ``payload_v`` (VARIANT) and ``created_raw`` (original text)
-    for later steps, next to the columns of :func:`parse_event_envelope`.
+    for later steps, next to the columns of :func:`parse_event_envelope`;
+    columns named in ``keep`` pass through unchanged.
     """
     created = parse_instant(F.col("created_at"))
     payload_v = F.try_parse_json(F.col("payload"))
@@ -63,7 +66,7 @@ def stage_envelopes(raw: DataFrame) -> DataFrame:
             F.coalesce(F.col("public"), F.lit(True)).alias("public"),
             created.alias("created_ts"), F.col("created_at").alias("created_raw"),
             "source", "ingested_at", "actor", "repo", "org", "payload",
-            payload_v.alias("payload_v"),
+            payload_v.alias("payload_v"), *keep,
         )
         .withColumn("reject_reason", reason)
         .withColumn("valid", F.col("reject_reason").isNull())
