@@ -55,7 +55,7 @@ LOAD_ID = "load_id"
 def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
                   order: Sequence[Column] | None = None,
                   partition_by: Sequence[str] = ("base_date",),
-                  batch_unique: bool = False) -> DataFrame:
+                  batch_unique: bool = False, match_partitions: bool = True) -> DataFrame:
     """Append rows of ``batch`` whose key is not stored yet; return the appended rows.
 
     A repeated key inside the batch keeps its first row by ``order`` (any
@@ -64,6 +64,10 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     ``load_id`` partition below the table's partitions, in one atomic job,
     so the rows a load added are read back by partition pruning and the
     batch is never recomputed to count them.
+
+    ``match_partitions=False`` matches stored keys in every partition, for
+    tables where a key can come back under another partition value (a chat
+    message collected again on a later day).
     """
     key = list(key)
     partition_by = list(partition_by)
@@ -76,7 +80,7 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     stored = read_store(spark, path)
     fresh = firsts
     if stored is not None:
-        join_key = list(dict.fromkeys(partition_by + key))
+        join_key = list(dict.fromkeys((partition_by if match_partitions else []) + key))
         fresh = firsts.join(stored.select(*join_key), join_key, "left_anti")
     load_id = _new_load_id()
     (fresh.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append")
@@ -98,6 +102,23 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:
     return df.drop(LOAD_ID) if LOAD_ID in df.columns else df
 
 
+def write_lines(spark: SparkSession, lines: DataFrame, out: str,
+                partition_by: Sequence[str]) -> DataFrame:
+    """Write ``value`` as gzip text lines per partition; return lines written per partition.
+
+    Rows are shuffled on the partition columns first so each output folder
+    is written by few tasks.  The counts are read back from the written
+    files, with the partition columns typed as text, never inferred.
+    """
+    partition_by = list(partition_by)
+    (lines.repartition(*partition_by).select("value", *partition_by)
+     .write.mode("overwrite").partitionBy(*partition_by)
+     .option("compression", "gzip").text(out))
+    schema = "value string, " + ", ".join(f"`{c}` string" for c in partition_by)
+    return (spark.read.schema(schema).text(out).groupBy(*partition_by)
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; an empty ``df`` changes nothing."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
