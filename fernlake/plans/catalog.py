@@ -198,3 +198,199 @@ def delete_glossary_terms(spark: SparkSession, root: str) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc).isoformat()
     return gl.delete_terms(terms_table(spark, root), ["gt-0037", "gt-0074"], now).select(
         "id", "related_terms", "touched", "updated_at")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) stating the expected result of the catalog jobs; tests compare each
+# job with its statement.
+
+CONFORM_SCHEMA_SQL = """
+SELECT id, domain, name, description, schema_json, lineage_json, owner, tags, purpose,
+       limitations, usage_examples, created_at, updated_at FROM catalog_datasets
+"""
+
+_DUCK_LISTINGS = """
+listings AS (
+  SELECT 'listing-' || regexp_replace(lower(id), '[._]', '-', 'g') AS id, id AS dataset_id, domain,
+         CASE WHEN starts_with(id, domain || '.') THEN substr(id, length(domain) + 2) ELSE id END
+           AS slug,
+         CASE domain WHEN 'github' THEN 'owner-github' WHEN 'discord' THEN 'owner-discord'
+                     ELSE 'owner-members' END AS owner_id,
+         name AS title, coalesce(purpose, description) AS description,
+         CASE domain WHEN 'github' THEN 'engineering' WHEN 'discord' THEN 'community'
+                     ELSE 'members' END AS category,
+         CASE domain WHEN 'github' THEN 'daily' WHEN 'discord' THEN 'daily_or_weekly'
+                     ELSE 'internal' END AS update_frequency,
+         '/api/catalog/datasets/' || id AS documentation_url,
+         updated_at AS last_verified_at, created_at, updated_at
+  FROM catalog_datasets)
+"""
+
+_DUCK_VIEW = _DUCK_LISTINGS + """,
+view AS (
+  SELECT CAST(row_number() OVER (ORDER BY l.domain,
+           TRY_CAST(coalesce(l.last_verified_at, d.updated_at) AS TIMESTAMPTZ) DESC NULLS LAST,
+           l.title, l.id) AS INTEGER) AS position,
+         l.id, l.dataset_id, l.domain, l.title,
+         l.dataset_id IN (SELECT dataset_id FROM catalog_columns WHERE is_pii = 1) AS has_pii
+  FROM listings l JOIN catalog_datasets d ON d.id = l.dataset_id)
+"""
+
+DERIVE_LISTINGS_SQL = "WITH " + _DUCK_LISTINGS + "SELECT * FROM listings"
+
+LISTING_VIEW_SQL = "WITH " + _DUCK_VIEW + "SELECT * FROM view"
+
+RELATED_LISTINGS_SQL = "WITH " + _DUCK_VIEW + """
+SELECT listing_id, CAST(rank AS INTEGER) AS rank, related_id FROM (
+  SELECT a.id AS listing_id, b.id AS related_id,
+         row_number() OVER (PARTITION BY a.id ORDER BY b.position) AS rank
+  FROM view a JOIN view b ON a.domain = b.domain AND a.id <> b.id)
+WHERE rank <= 3
+"""
+
+DOMAIN_SUMMARY_SQL = "WITH " + _DUCK_VIEW + """
+SELECT d.domain, count(v.id) AS listings, arg_min(v.id, v.position) AS first_listing_id
+FROM (VALUES ('github'), ('discord'), ('community'), ('linkedin')) d(domain)
+LEFT JOIN view v ON v.domain = d.domain GROUP BY d.domain
+"""
+
+CHECK_LISTING_SLUGS_SQL = "WITH " + _DUCK_LISTINGS + """
+SELECT id, slug, CASE WHEN starts_with(dataset_id, domain || '.')
+                      THEN substr(dataset_id, length(domain) + 2) ELSE dataset_id END AS expected_slug
+FROM listings WHERE slug IS DISTINCT FROM expected_slug
+"""
+
+FACET_FILTER_SQL = "WITH " + _DUCK_LISTINGS + """
+SELECT CAST(row_number() OVER (ORDER BY title, id) AS INTEGER) AS position, id, title, category
+FROM listings
+WHERE category = 'engineering'
+  AND (coalesce(contains(lower(title), 'ka'), false) OR coalesce(contains(lower(description), 'ka'), false)
+       OR coalesce(contains(lower(slug), 'ka'), false) OR coalesce(contains(lower(dataset_id), 'ka'), false))
+"""
+
+UPDATE_LISTING_TITLES_SQL = "WITH " + _DUCK_LISTINGS + """
+SELECT l.id,
+       CASE WHEN l.domain = 'github' AND d.id IS NOT NULL THEN d.name ELSE l.title END AS title,
+       CASE WHEN l.domain = 'github' AND d.id IS NOT NULL THEN d.updated_at ELSE l.updated_at END
+         AS updated_at,
+       l.domain = 'github' AND d.id IS NOT NULL
+         AND (d.name IS DISTINCT FROM l.title OR d.updated_at IS DISTINCT FROM l.updated_at)
+         AS changed
+FROM listings l LEFT JOIN catalog_datasets d ON d.id = l.dataset_id
+"""
+
+TABLE_MANIFEST_SQL = """
+SELECT d.id AS dataset_id, d.domain, count(c.dataset_id) AS column_count, CAST(0 AS BIGINT) AS row_count,
+       CAST(NULL AS VARCHAR) AS freshness, coalesce(bool_or(c.is_pii = 1), false) AS has_pii
+FROM catalog_datasets d LEFT JOIN catalog_columns c ON c.dataset_id = d.id
+GROUP BY d.id, d.domain
+"""
+
+_DUCK_TEXT_HITS = """
+hits AS (
+  SELECT 'dataset' AS kind, id, domain, updated_at FROM catalog_datasets
+  WHERE lower(name) LIKE '%ro%' OR lower(description) LIKE '%ro%'
+  UNION ALL
+  SELECT 'term', id, domain, updated_at FROM glossary_terms
+  WHERE lower(term) LIKE '%ro%' OR lower(definition) LIKE '%ro%'),
+ranked AS (
+  SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY
+           TRY_CAST(updated_at AS TIMESTAMPTZ) DESC NULLS LAST, id) AS INTEGER) AS rank, id, domain
+  FROM hits)
+"""
+
+_DUCK_COLUMN_HITS = """
+col_hits AS (
+  SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(d.updated_at AS TIMESTAMPTZ) DESC NULLS LAST,
+           c.column_name, c.dataset_id) AS INTEGER) AS rank, c.dataset_id, c.column_name
+  FROM (SELECT DISTINCT dataset_id, column_name FROM catalog_columns
+        WHERE lower(column_name) LIKE '%ro%' OR lower(description) LIKE '%ro%') c
+  JOIN catalog_datasets d ON d.id = c.dataset_id)
+"""
+
+SEARCH_TEXT_SQL = "WITH " + _DUCK_TEXT_HITS + "SELECT * FROM ranked"
+
+SEARCH_COLUMNS_SQL = "WITH " + _DUCK_COLUMN_HITS + "SELECT * FROM col_hits"
+
+SEARCH_ALL_SQL = "WITH " + _DUCK_TEXT_HITS + "," + _DUCK_COLUMN_HITS + """,
+all_hits AS (
+  SELECT CASE kind WHEN 'dataset' THEN 'datasets' ELSE 'glossary' END AS group_name, rank, id AS item
+  FROM ranked
+  UNION ALL SELECT 'columns', rank, dataset_id || '/' || column_name FROM col_hits),
+groups AS (SELECT * FROM (VALUES ('datasets'), ('columns'), ('glossary')) g(group_name)),
+totals AS (SELECT group_name, count(*) AS total FROM all_hits GROUP BY 1)
+SELECT g.group_name, coalesce(t.total, 0) AS total, h.rank, h.item
+FROM groups g LEFT JOIN totals t USING (group_name)
+LEFT JOIN (SELECT * FROM all_hits WHERE rank <= 5) h USING (group_name)
+"""
+
+PREVIEW_TABLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(created_at AS TIMESTAMPTZ) DESC NULLS LAST, id DESC)
+            AS INTEGER) AS rank, id, created_at, (SELECT count(*) FROM forum_posts) AS total
+FROM forum_posts ORDER BY rank LIMIT 10
+"""
+
+CHECK_RELATED_TERMS_SQL = """
+WITH links AS (
+  SELECT t.id AS term_id, t.domain, CAST(u.pos - 1 AS INTEGER) AS position, u.rid AS related_id
+  FROM glossary_terms t, unnest(t.related_terms) WITH ORDINALITY AS u(rid, pos)),
+ranked AS (
+  SELECT l.*, row_number() OVER (PARTITION BY term_id, related_id ORDER BY position) AS nth,
+         g.domain AS tdomain, g.id AS tid
+  FROM links l LEFT JOIN glossary_terms g ON g.id = l.related_id)
+SELECT term_id, position, related_id,
+       CASE WHEN nth > 1 THEN 'duplicate' WHEN related_id = term_id THEN 'self'
+            WHEN tid IS NULL THEN 'unknown' WHEN tdomain <> domain THEN 'other_domain' END AS issue
+FROM ranked WHERE issue IS NOT NULL
+"""
+
+_DUCK_CANDIDATES = """
+cand AS (
+  SELECT d.id AS dataset_id, d.domain, e.key AS term, e.value AS definition
+  FROM catalog_datasets d,
+       json_each(CASE WHEN json_valid(d.glossary_json) AND json_type(d.glossary_json) = 'OBJECT'
+                      THEN d.glossary_json END) e)
+"""
+
+GLOSSARY_CONFLICTS_SQL = "WITH " + _DUCK_CANDIDATES + """
+SELECT DISTINCT * FROM (
+  SELECT dataset_id, domain, term, 'duplicate' AS reason FROM (
+    SELECT *, count(*) OVER (PARTITION BY domain, term) AS n FROM cand) WHERE n > 1
+  UNION ALL
+  SELECT c.dataset_id, c.domain, c.term, 'existing' FROM cand c
+  WHERE EXISTS (SELECT 1 FROM glossary_terms g WHERE g.domain = c.domain AND g.term = c.term))
+"""
+
+EXPLODE_GLOSSARY_SQL = "WITH " + _DUCK_CANDIDATES + """
+SELECT domain, term, arg_min(definition, id) AS definition, 'stored' AS origin,
+       CAST(NULL AS VARCHAR) AS dataset_id
+FROM glossary_terms GROUP BY domain, term
+UNION ALL
+SELECT domain, term, arg_min(definition ->> '$', dataset_id), 'backfill', min(dataset_id)
+FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM glossary_terms g WHERE g.domain = c.domain AND g.term = c.term)
+GROUP BY domain, term
+"""
+
+CHECK_GRAPH_SQL = """
+WITH g AS (
+  SELECT id AS dataset_id, CAST(lineage_json AS JSON) AS j FROM catalog_datasets
+  WHERE json_valid(lineage_json) AND json_type(lineage_json) = 'OBJECT'
+    AND json_type(lineage_json, '$.nodes') = 'ARRAY'),
+nodes AS (SELECT dataset_id, n.value ->> '$.id' AS node_id FROM g, json_each(g.j, '$.nodes') n),
+edges AS (SELECT dataset_id, e.value ->> '$.id' AS edge_id, e.value ->> '$.source' AS source,
+                 e.value ->> '$.target' AS target FROM g, json_each(g.j, '$.edges') e)
+SELECT g.dataset_id,
+  (SELECT count(*) FROM (SELECT node_id FROM nodes n WHERE n.dataset_id = g.dataset_id
+                         GROUP BY node_id HAVING count(*) > 1)) AS dup_nodes,
+  (SELECT count(*) FROM (SELECT edge_id FROM edges e WHERE e.dataset_id = g.dataset_id
+                         AND edge_id IS NOT NULL GROUP BY edge_id HAVING count(*) > 1)) AS dup_edges,
+  (SELECT count(*) FROM edges e WHERE e.dataset_id = g.dataset_id
+     AND (e.source NOT IN (SELECT node_id FROM nodes n WHERE n.dataset_id = g.dataset_id
+                           AND node_id IS NOT NULL)
+          OR e.target NOT IN (SELECT node_id FROM nodes n WHERE n.dataset_id = g.dataset_id
+                              AND node_id IS NOT NULL)
+          OR e.source IS NULL OR e.target IS NULL)) AS dangling_edges
+FROM g
+"""
