@@ -394,10 +394,15 @@ run AS (
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS mark_after
   FROM per_batch),
 bounds AS (SELECT *, coalesce(lag(mark_after) OVER (PARTITION BY channel_id ORDER BY batch_date),
-                              start_mark) AS mark_before FROM run)
-SELECT b.batch_date, b.channel_id,
-       count(DISTINCT m.id) FILTER (WHERE CAST(m.id AS DECIMAL(20,0)) > b.mark_before) AS inserted,
-       b.mark_after
-FROM bounds b JOIN chat_messages m USING (channel_id, batch_date)
+                              start_mark) AS mark_before FROM run),
+kept AS (
+  SELECT m.*, b.mark_after,
+         row_number() OVER (PARTITION BY m.id ORDER BY m.batch_date, m."timestamp" NULLS LAST,
+                            m.edited_timestamp NULLS FIRST, m.content NULLS LAST) AS nth
+  FROM bounds b JOIN chat_messages m USING (channel_id, batch_date)
+  WHERE CAST(m.id AS DECIMAL(20,0)) > b.mark_before)
+SELECT b.batch_date, b.channel_id, count(k.id) AS inserted, b.mark_after
+FROM bounds b LEFT JOIN kept k ON k.channel_id = b.channel_id AND k.batch_date = b.batch_date
+                              AND k.nth = 1
 GROUP BY b.batch_date, b.channel_id, b.mark_after
 """
