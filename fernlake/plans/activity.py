@@ -207,7 +207,7 @@ def flatten_public(spark, root):
 # names) that state the expected result of some jobs above; the tests
 # compare each job with its statement.
 
-_DUCK_EVENTS = """
+DUCK_VALID_EVENTS = """
 WITH parsed AS (
   SELECT *, TRY_CAST(created_at AS TIMESTAMPTZ) AS ts,
          CASE WHEN created_at ~ '.*(Z|[+-]\\d\\d:\\d\\d)$' THEN TRY_CAST(created_at AS TIMESTAMPTZ)
@@ -223,7 +223,7 @@ valid AS (
     AND (payload IS NULL OR (json_valid(payload) AND json_type(payload) = 'OBJECT')))
 """
 
-DAILY_STATS_SQL = _DUCK_EVENTS + """,
+DAILY_STATS_SQL = DUCK_VALID_EVENTS + """,
 scoped AS (
   SELECT * FROM valid WHERE id <> '' AND org.login IN
     ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study','okra-collective')),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,14 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        return reader.schema(schema).parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        # A table whose loads so far appended no rows holds no data file yet.
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 LOAD_ID = "load_id"
