@@ -242,3 +242,58 @@ WHERE type IN ('PushEvent','PullRequestEvent','IssuesEvent','IssueCommentEvent',
   AND actor.login <> '' AND repo.name <> ''
 GROUP BY 1, 2, 3, 4
 """
+
+
+# ------------------------------------------------------------------ feeds
+
+RECENT_MESSAGES = 20
+RECENT_EVENTS = 30
+
+
+def recent_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Newest rows of five feeds: chat messages, new repositories, PRs, reviews, review comments.
+
+    Each feed is a distributed top-k over its table; the event feeds read the
+    rollup's input restricted to the focus organisation.
+    """
+    from fernlake.functions.ids import numeric_id
+    from fernlake.functions.times import parse_instant
+    from fernlake.operators.chat import flatten_messages
+    from fernlake.operators.ranking import ranked_top
+
+    def feed(name: str, df: DataFrame, order: list, k: int, ts, title) -> DataFrame:
+        shaped = df.withColumn("_ts", ts).withColumn("_title", title)
+        return ranked_top(shaped, order, k, "rank").select(
+            F.lit(name).alias("feed"), "rank", "item_id", F.col("_ts").alias("ts"),
+            F.col("_title").cast("string").alias("title"))
+
+    msgs = flatten_messages(read_table(spark, root, "chat_messages")).withColumnRenamed(
+        "id", "item_id")
+    msg_ts = parse_instant(F.col("created_at"))
+    parts = [feed("messages", msgs, [msg_ts.desc_nulls_last(),
+                                     numeric_id(F.col("item_id")).desc_nulls_last(),
+                                     F.col("item_id").desc()],
+                  RECENT_MESSAGES, msg_ts, F.col("content"))]
+
+    events = scoped_events(spark, root)
+    ts = parse_instant(F.col("ts_kst"))
+
+    def typed(table: str) -> DataFrame:
+        rows = fl.FLATTENERS[table](events, LOCAL_OFFSET)
+        return rows.where(F.col("organization") == FOCUS_ORG).withColumnRenamed(
+            "event_id", "item_id")
+
+    newest = [ts.desc_nulls_last(), F.col("item_id").desc()]
+    by_pr = [ts.desc_nulls_last(), F.col("pr_number").desc_nulls_last(), F.col("item_id").desc()]
+    parts.append(feed("new_repos", typed("create_events").where(F.col("is_repo_creation") == 1),
+                      newest, RECENT_EVENTS, ts, F.col("repo_name")))
+    parts.append(feed("pull_requests", typed("pull_request_events"), by_pr, RECENT_EVENTS, ts,
+                      F.col("pr_title")))
+    parts.append(feed("reviews", typed("pull_request_review_events"), by_pr, RECENT_EVENTS, ts,
+                      F.col("review_state")))
+    parts.append(feed("review_comments", typed("pull_request_review_comment_events"), by_pr,
+                      RECENT_EVENTS, ts, F.col("review_comment_body")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
