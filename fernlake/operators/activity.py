@@ -88,14 +88,16 @@ def dedup_events(raw: DataFrame) -> DataFrame:
 
 def activity_events(raw: DataFrame, orgs: Iterable[str] | None = DEFAULT_ORGS,
                     sources: Sequence[str] | None = None, known_only: bool = True,
-                    stored_only: bool = True) -> DataFrame:
+                    stored_only: bool = True, validated: bool = False) -> DataFrame:
     """Valid events, optionally in scope, one per id.
 
+    ``validated`` says ``raw`` already holds :func:`valid_events` output.
+
     ``known_only`` keeps the fourteen routed types; ``stored_only`` drops
     events whose typed rows would be rejected (empty actor login or
     repository name), which is what the typed tables end up holding.
     """
-    ev = valid_events(raw)
+    ev = raw if validated else valid_events(raw)
     if sources is not None:
         ev = ev.where(F.col("source").isin(list(sources)))
     if orgs is not None:

@@ -126,15 +126,61 @@ def reconcile_rule(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
                     F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
 
 
+def _required_failed() -> Column:
+    return (_empty(F.col("event_id")) | _empty(F.col("user_login"))
+            | _empty(F.col("repo_name")) | _empty(F.col("ts_kst")))
+
+
+def _dates_failed() -> Column:
+    return F.coalesce(F.substring(F.col("ts_kst"), 1, 10)
+                      != F.date_format(F.col("base_date"), "yyyy-MM-dd"), F.lit(True))
+
+
+def _scope_failed(orgs: list[str]) -> Column:
+    org = F.col("organization")
+    repo_listed = F.lit(False)
+    for o in orgs:
+        repo_listed = repo_listed | F.lower(F.col("repo_name")).startswith(o.lower() + "/")
+    return F.coalesce(org.isNotNull() & (org != "") & ~org.isin(orgs) & ~repo_listed,
+                      F.lit(False))
+
+
+def row_rules(rows: DataFrame, orgs: Iterable[str]) -> DataFrame:
+    """DQ001, DQ003 and DQ005 together: one aggregate and one sample pass over the rows.
+
+    The three rules share their checked rows and sample text, so counting
+    them in one ``groupBy`` and ranking samples in one window keyed by
+    (date, rule) gives the same rows as running each rule on its own.
+    """
+    orgs = list(orgs)
+    rules = [("DQ001", "ERROR", _required_failed()), ("DQ003", "WARN", _dates_failed()),
+             ("DQ005", "WARN", _scope_failed(orgs))]
+    counts = rows.groupBy("base_date").agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        *[F.count_if(cond).alias(f"_f{i}") for i, (_, _, cond) in enumerate(rules)])
+    per_rule = counts.select("base_date", "checked_rows", F.explode(F.array(*[
+        F.struct(F.lit(rid).alias("rule_id"), F.lit(sev).alias("severity"),
+                 F.col(f"_f{i}").alias("failed_rows"))
+        for i, (rid, sev, _) in enumerate(rules)])).alias("r")).select(
+        "base_date", "r.rule_id", "r.severity", "checked_rows", "r.failed_rows")
+    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
+    failing = rows.select("base_date", sample.alias("sample"), F.explode(F.array_compact(F.array(
+        *[F.when(cond, F.lit(rid)) for rid, _, cond in rules]))).alias("rule_id"))
+    w = Window.partitionBy("base_date", "rule_id").orderBy("sample")
+    samples = (failing.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= SAMPLE_LIMIT)
+               .groupBy("base_date", "rule_id")
+               .agg(F.sort_array(F.collect_list("sample")).alias("samples")))
+    return (per_rule.join(samples, ["base_date", "rule_id"], "left")
+            .select("base_date", "rule_id", "severity", (F.col("failed_rows") == 0).alias("passed"),
+                    "checked_rows", "failed_rows",
+                    F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
+
+
 def quality_rules(rows: DataFrame, orgs: Iterable[str], stored: DataFrame,
                   recomputed: DataFrame) -> DataFrame:
     """All rule rows per date (the report's side table)."""
-    parts = [check_required(rows), check_duplicates(rows), check_dates(rows),
-             check_scope(rows, orgs), reconcile_rule(stored, recomputed)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (row_rules(rows, orgs).unionByName(check_duplicates(rows))
+            .unionByName(reconcile_rule(stored, recomputed)))
 
 
 def quality_report(rows: DataFrame, rules: DataFrame, dates: DataFrame) -> DataFrame:
