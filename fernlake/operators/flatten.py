@@ -125,11 +125,22 @@ def _is(value: Column, literal: str) -> Column:
 
 
 def _first_by_key(items: Column, key_of) -> Column:
-    """Array of ``struct(pos, key, item)`` keeping the first position of each key."""
+    """Array of ``struct(pos, key, item)`` keeping the first position of each key.
+
+    One fold over the items carries the keys seen so far, so the lambda
+    reads only its own arguments and the payload behind ``items`` is
+    extracted once per row rather than once per item.
+    """
     tagged = F.transform(items, lambda x, i: F.struct(
         i.alias("pos"), key_of(x, i).alias("key"), x.alias("item")))
-    keys = F.transform(tagged, lambda t: t["key"])
-    return F.filter(tagged, lambda t: ~F.array_contains(F.slice(keys, 1, t["pos"]), t["key"]))
+    init = F.struct(F.array().cast("array<string>").alias("keys"),
+                    F.slice(tagged, 1, 0).alias("items"))
+    return F.aggregate(
+        tagged, init,
+        lambda acc, t: F.when(F.array_contains(acc["keys"], t["key"]), acc).otherwise(
+            F.struct(F.array_append(acc["keys"], t["key"]).alias("keys"),
+                     F.array_append(acc["items"], t).alias("items"))),
+        lambda acc: acc["items"])
 
 
 def push_commits(p: Column) -> Column:

@@ -24,6 +24,17 @@ from pyspark.sql import functions as F
 from fernlake.operators.dedup import dedup_first
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` laid out for a write partitioned by ``columns``.
+
+    The rebalance shuffle groups each output partition's rows into few
+    tasks, so a folder gets few files; adaptive execution splits a hot
+    partition value (a busy day or channel) across several tasks and merges
+    small ones, so one value never lands in a single task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,7 +101,7 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
         join_key = list(dict.fromkeys((partition_by if match_partitions else []) + key))
         fresh = firsts.join(stored.select(*join_key), join_key, "left_anti")
     load_id = _new_load_id()
-    (fresh.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append")
+    (rebalanced(fresh.withColumn(LOAD_ID, F.lit(load_id)), partition_by).write.mode("append")
      .partitionBy(*partition_by, LOAD_ID).parquet(path))
     return (spark.read.schema(_with_load_id(fresh.schema)).parquet(path)
             .where(F.col(LOAD_ID) == load_id).drop(LOAD_ID))
@@ -113,12 +124,12 @@ def write_lines(spark: SparkSession, lines: DataFrame, out: str,
                 partition_by: Sequence[str]) -> DataFrame:
     """Write ``value`` as gzip text lines per partition; return lines written per partition.
 
-    Rows are shuffled on the partition columns first so each output folder
+    Rows are rebalanced on the partition columns first so each output folder
     is written by few tasks.  The counts are read back from the written
     files, with the partition columns typed as text, never inferred.
     """
     partition_by = list(partition_by)
-    (lines.repartition(*partition_by).select("value", *partition_by)
+    (rebalanced(lines.select("value", *partition_by), partition_by)
      .write.mode("overwrite").partitionBy(*partition_by)
      .option("compression", "gzip").text(out))
     schema = "value string, " + ", ".join(f"`{c}` string" for c in partition_by)
@@ -128,7 +139,8 @@ def write_lines(spark: SparkSession, lines: DataFrame, out: str,
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; an empty ``df`` changes nothing."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
