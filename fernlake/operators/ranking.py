@@ -1,14 +1,16 @@
 """Ranks over a whole ordered result without moving it into one task.
 
-``Window.orderBy`` with no partition puts every row in one task.  Two
+``Window.orderBy`` with no partition puts every row in one task.  Three
 shapes avoid that:
 
 * :func:`ranked_top` for a bounded head (top-k, one page): Spark plans the
   sort as a distributed top-k and only those rows are ranked.
-* :func:`bucket_rank` for a whole result: rows are ranked inside buckets
-  whose order agrees with the sort order (for example the day of a
-  timestamp sorted newest first), and each bucket's offset is the running
-  count of the buckets before it, computed over one row per bucket.
+* :func:`sorted_rank` for a whole result: a range-partitioned sort with
+  per-slice offsets, whatever the key distribution.
+* :func:`bucket_rank` for a whole result whose buckets are known to stay
+  small: rows are ranked inside buckets whose order agrees with the sort
+  order, and each bucket's offset is the running count of the buckets
+  before it, computed over one row per bucket.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fernlake.session import checkpoint_root
+
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank",
                offset: int = 0) -> DataFrame:
@@ -51,3 +55,29 @@ def bucket_rank(df: DataFrame, order: list[Column], bucket: Column, descending:
     return (b.join(F.broadcast(offsets), F.col("_bucket").eqNullSafe(F.col("_ob")))
             .withColumn(rank_col, (F.col("_offset") + F.col("_within")).cast("int"))
             .drop("_bucket", "_ob", "_within", "_offset"))
+
+
+def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based rank of every row of ``df`` in ``order``, with no hot window group.
+
+    Spark sorts the rows by range partitioning (sampled bounds), so each
+    task holds one contiguous slice of the order whatever the key
+    distribution.  Each row's rank is its position inside its slice plus
+    the number of rows in the slices before it; the offsets have one row
+    per slice, a size bounded by the partition count.  The numbered rows
+    are checkpointed to the shared folder so both uses see the same slices.
+    ``order`` must be total (end with a unique key).
+    """
+    checkpoint_root(df.sparkSession)
+    numbered = (df.orderBy(*order)
+                .withColumn("_slice", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    sizes = numbered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .alias("_offset"))
+    within = F.col("_pos") - F.shiftleft(F.col("_slice").cast("bigint"), 33)
+    return (numbered.join(F.broadcast(offsets), "_slice")
+            .withColumn(rank_col, (F.col("_offset") + within + 1).cast("int"))
+            .drop("_slice", "_pos", "_offset"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fernlake.functions.ids import ID_TYPE
 from fernlake.operators import chat
 from fernlake.operators.quality import json_size
-from fernlake.operators.ranking import bucket_rank
+from fernlake.operators.ranking import sorted_rank
 from fernlake.session import new_work_dir
 from fernlake.sinks.store import insert_ignore, read_store, write_lines
 from fernlake.sources.tables import read_table
@@ -91,9 +91,7 @@ def filter_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages of channel ``general`` between 2025-06-10 and 2025-06-12 (text bounds)."""
     hits = chat.filter_messages(flat_messages(spark, root), channel_name="general",
                                 start="2025-06-10", end="2025-06-12")
-    # Ranked per day prefix of the text, newest day first, then offset by the days before.
-    ranked = bucket_rank(hits, chat.newest_first(), F.substring("created_at", 1, 10),
-                         descending=True)
+    ranked = sorted_rank(hits, chat.newest_first())
     return ranked.select("rank", "id", "created_at", "author_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fernlake.operators import forum
-from fernlake.operators.ranking import bucket_rank
+from fernlake.operators.ranking import sorted_rank
 from fernlake.session import checkpoint_root
 from fernlake.sources.tables import read_table
 
@@ -39,9 +39,7 @@ def discussion_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every post with its dataset and upvotes, most popular first."""
     posts, votes, datasets = _tables(spark, root, "forum_posts", "forum_votes", "catalog_datasets")
     rows = forum.discussion_rows(posts, votes, datasets)
-    # Ranked per upvote count, then offset by the posts with more votes.
-    ranked = bucket_rank(rows, forum.popular_order(), F.col("upvotes"), descending=True,
-                         rank_col="position")
+    ranked = sorted_rank(rows, forum.popular_order(), rank_col="position")
     return ranked.select("position", "id", "dataset_name", "upvotes")
 
 

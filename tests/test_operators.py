@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fernlake.functions.text import excerpt
 from fernlake.operators import catalog as cat
 from fernlake.operators import chat, forum, lineage, replica
-from fernlake.operators.ranking import bucket_rank
+from fernlake.operators.ranking import bucket_rank, sorted_rank
 from fernlake.session import new_work_dir
 from fernlake.sinks.store import insert_ignore
 
@@ -180,6 +180,19 @@ def test_bucket_rank_equals_global_rank(spark):
     assert got == want
 
 
+def test_sorted_rank_equals_global_rank_with_a_hot_value(spark):
+    # Half of the rows share one value of the first sort key.
+    rows = [(0 if i % 2 else i % 7, f"2025-06-{1 + i % 28:02d}", f"p{i:04d}") for i in range(600)]
+    rows += [(None, None, "nulls"), (3, None, "p-none")]
+    df = spark.createDataFrame(rows, "upvotes int, created_at string, id string").repartition(7)
+    order = [F.col("upvotes").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
+             F.col("id").asc()]
+    want = {r["id"]: r["r"] for r in df.withColumn(
+        "r", F.row_number().over(Window.orderBy(*order))).collect()}
+    got = {r["id"]: r["rank"] for r in sorted_rank(df, order).collect()}
+    assert got == want
+
+
 def test_insert_ignore_is_idempotent(spark):
     path = new_work_dir(spark, "test-insert")
     batch = spark.createDataFrame([("a", dt.date(2025, 6, 1), 1), ("a", dt.date(2025, 6, 1), 2),
