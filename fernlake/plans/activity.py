@@ -297,3 +297,112 @@ def recent_activity(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Statements over the event-level jobs.  ``rollup_input`` is the rollup's input:
+# valid, in-scope events, one per id, of the routed types with a login and a repository.
+_DUCK_ROLLUP_INPUT = DUCK_VALID_EVENTS + """,
+scoped AS (
+  SELECT * FROM valid WHERE id <> '' AND org.login IN
+    ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study','okra-collective')),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
+             CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END) AS rn
+    FROM scoped) WHERE rn = 1),
+rollup_input AS (
+  SELECT * FROM firsts
+  WHERE type IN ('PushEvent','PullRequestEvent','IssuesEvent','IssueCommentEvent','WatchEvent',
+    'ForkEvent','CreateEvent','DeleteEvent','PullRequestReviewEvent',
+    'PullRequestReviewCommentEvent','MemberEvent','GollumEvent','ReleaseEvent','PublicEvent')
+    AND actor.login <> '' AND repo.name <> '')
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT id, type, source, ingested_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
+           CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM gh_events WHERE id <> '') WHERE rn = 1
+"""
+
+FILTER_SCOPE_SQL = DUCK_VALID_EVENTS + """
+SELECT id, type, org.login AS org_login, repo.name AS repo_name, source, ingested_at
+FROM valid WHERE id <> '' AND org.login IN
+  ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study','okra-collective')
+"""
+
+FILTER_TIME_WINDOW_SQL = DUCK_VALID_EVENTS + """
+SELECT id, type, ts_utc AS created_at, source FROM parsed
+WHERE ts_utc >= TIMESTAMPTZ '2025-06-10 03:00:00+00' AND ts_utc < TIMESTAMPTZ '2025-06-10 04:00:00+00'
+"""
+
+_DUCK_INSIDERS = """,
+insiders AS (
+  SELECT json_extract_string(payload, '$.member.login') AS login FROM rollup_input
+    WHERE type = 'MemberEvent' AND json_extract_string(payload, '$.action') = 'added'
+  UNION ALL SELECT actor.login FROM rollup_input WHERE type IN ('PushEvent', 'PullRequestEvent')
+  UNION ALL SELECT json_extract_string(payload, '$.pull_request.user.login') FROM rollup_input
+    WHERE type = 'PullRequestEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.review.user.login') FROM rollup_input
+    WHERE type = 'PullRequestReviewEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.comment.user.login') FROM rollup_input
+    WHERE type = 'PullRequestReviewCommentEvent'),
+insider_set AS (SELECT DISTINCT login FROM insiders WHERE login <> '')
+"""
+
+INTERNAL_LOGINS_SQL = _DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + "SELECT login FROM insider_set"
+
+ALL_LOGINS_SQL = _DUCK_ROLLUP_INPUT + """,
+seen AS (
+  SELECT actor.login AS login FROM rollup_input WHERE type <> 'PullRequestReviewCommentEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.pull_request.user.login') FROM rollup_input
+    WHERE type = 'PullRequestEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.issue.user.login') FROM rollup_input
+    WHERE type IN ('IssuesEvent', 'IssueCommentEvent')
+  UNION ALL SELECT json_extract_string(payload, '$.member.login') FROM rollup_input
+    WHERE type = 'MemberEvent')
+SELECT DISTINCT login FROM seen WHERE login <> ''
+"""
+
+WEIGHTED_INTEREST_SQL = _DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + """,
+per_repo AS (
+  SELECT repo.name AS repo_name,
+         count(*) FILTER (WHERE i.login IS NOT NULL) AS inside,
+         count(*) FILTER (WHERE i.login IS NULL) AS outside
+  FROM rollup_input w LEFT JOIN insider_set i ON i.login = w.actor.login
+  WHERE w.type = 'WatchEvent' AND w.org.login = 'tidewater-labs'
+  GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY 2 * inside + outside DESC, repo_name) AS INTEGER) AS rank,
+       repo_name, inside, outside, 2 * inside + outside AS score
+FROM per_repo ORDER BY rank LIMIT 30
+"""
+
+PUSH_CADENCE_SQL = _DUCK_ROLLUP_INPUT + """,
+per_day AS (
+  SELECT CAST(timezone('UTC', ts_utc) + INTERVAL 9 HOUR AS DATE) AS base_date,
+         repo.name AS repo_name, count(DISTINCT id) AS pushes
+  FROM rollup_input WHERE type = 'PushEvent' AND org.login = 'tidewater-labs' GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY base_date DESC, pushes DESC, repo_name) AS INTEGER)
+         AS rank, base_date, repo_name, pushes
+FROM per_day ORDER BY rank LIMIT 30
+"""
+
+TOP_CONTRIBUTORS_SQL = _DUCK_ROLLUP_INPUT + """,
+commits AS (
+  SELECT id, actor.login AS user_login,
+         CAST(json_extract(payload, '$.commits') AS JSON[]) AS items
+  FROM rollup_input WHERE type = 'PushEvent'),
+push_rows AS (
+  SELECT user_login,
+         greatest(1, coalesce((
+           SELECT count(DISTINCT CASE WHEN coalesce(json_extract_string(c.x, '$.sha'), '') = ''
+                                      THEN '#' || CAST(c.i AS VARCHAR)
+                                      ELSE json_extract_string(c.x, '$.sha') END)
+           FROM (SELECT unnest(items) AS x, generate_subscripts(items, 1) AS i) c), 0)) AS n
+  FROM commits),
+per_user AS (SELECT user_login, sum(n) AS commits FROM push_rows GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY commits DESC, user_login) AS INTEGER) AS rank,
+       user_login, CAST(commits AS BIGINT) AS commits
+FROM per_user ORDER BY rank LIMIT 10
+"""
