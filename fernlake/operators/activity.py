@@ -63,8 +63,14 @@ def filter_time_window(events: DataFrame, start: dt.datetime | str,
 
 
 def first_copy_order() -> list[Column]:
-    """Earliest ingestion first; on a tie the archive feed before the polled one."""
-    return [F.col("ingested_at").asc(), source_rank(F.col("source")).asc()]
+    """Earliest ingestion first; on a tie the archive feed before the polled one.
+
+    Copies still tied should be equal; when they are not, the copy that
+    carries its organisation is kept, then the lowest payload text, so the
+    choice never depends on task order.
+    """
+    return [F.col("ingested_at").asc(), source_rank(F.col("source")).asc(),
+            F.col("org_login").asc_nulls_last(), F.col("payload_text").asc()]
 
 
 def one_per_id(events: DataFrame) -> DataFrame:

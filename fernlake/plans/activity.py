@@ -308,7 +308,8 @@ scoped AS (
 firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
-             CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END) AS rn
+             CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
+             coalesce(payload, '{}')) AS rn
     FROM scoped) WHERE rn = 1),
 rollup_input AS (
   SELECT * FROM firsts
@@ -406,3 +407,76 @@ SELECT CAST(row_number() OVER (ORDER BY commits DESC, user_login) AS INTEGER) AS
        user_login, CAST(commits AS BIGINT) AS commits
 FROM per_user ORDER BY rank LIMIT 10
 """
+
+# The typed tables' input: valid events of any organisation, one per id, with a login and a
+# repository, and their common columns.
+_DUCK_FLAT_INPUT = DUCK_VALID_EVENTS + """,
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
+             CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
+             org.login NULLS LAST, coalesce(payload, '{}')) AS rn
+    FROM valid WHERE id <> '') WHERE rn = 1 AND actor.login <> '' AND repo.name <> ''),
+flat_input AS (
+  SELECT *, id AS event_id, repo.name AS repo_name, org.login AS organization,
+         actor.login AS user_login,
+         strftime(timezone('UTC', ts_utc) + INTERVAL 9 HOUR, '%Y-%m-%dT%H:%M:%S') || '+09:00'
+           AS ts_kst,
+         CAST(timezone('UTC', ts_utc) + INTERVAL 9 HOUR AS DATE) AS base_date
+  FROM firsts)
+"""
+
+
+def _duck_flag(path: str) -> str:
+    return (f"CASE json_extract_string(payload, '{path}') WHEN 'true' THEN 1 "
+            f"WHEN 'false' THEN 0 END")
+
+
+FLATTEN_WATCH_SQL = _DUCK_FLAT_INPUT + """
+SELECT event_id, repo_name, organization, user_login, ts_kst, base_date, source
+FROM flat_input WHERE type = 'WatchEvent'
+"""
+
+FLATTEN_ISSUE_SQL = _DUCK_FLAT_INPUT + """
+SELECT event_id, repo_name, organization, user_login,
+       json_extract_string(payload, '$.action') AS issue_action,
+       TRY_CAST(json_extract_string(payload, '$.issue.number') AS BIGINT) AS issue_number,
+       json_extract_string(payload, '$.issue.title') AS issue_title,
+       json_extract_string(payload, '$.issue.body') AS issue_body,
+       json_extract_string(payload, '$.issue.state') AS issue_state,
+       json_extract_string(payload, '$.issue.html_url') AS issue_html_url,
+       json_extract_string(payload, '$.issue.user.login') AS issue_author_login,
+       TRY_CAST(json_extract_string(payload, '$.issue.user.id') AS BIGINT) AS issue_author_id,
+       ts_kst, base_date, source
+FROM flat_input WHERE type = 'IssuesEvent'
+"""
+
+FLATTEN_PULL_REQUEST_SQL = _DUCK_FLAT_INPUT + f"""
+SELECT event_id, repo_name, organization, user_login,
+       json_extract_string(payload, '$.action') AS pr_action,
+       TRY_CAST(json_extract_string(payload, '$.number') AS BIGINT) AS pr_number,
+       json_extract_string(payload, '$.pull_request.title') AS pr_title,
+       json_extract_string(payload, '$.pull_request.html_url') AS pr_html_url,
+       json_extract_string(payload, '$.pull_request.state') AS pr_state,
+       {_duck_flag('$.pull_request.draft')} AS is_draft,
+       json_extract_string(payload, '$.pull_request.body') AS pr_body,
+       json_extract_string(payload, '$.pull_request.user.login') AS pr_author_login,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.user.id') AS BIGINT) AS pr_author_id,
+       json_extract_string(payload, '$.pull_request.head.ref') AS head_ref,
+       json_extract_string(payload, '$.pull_request.base.ref') AS base_ref,
+       json_extract_string(payload, '$.pull_request.head.sha') AS head_sha,
+       json_extract_string(payload, '$.pull_request.base.sha') AS base_sha,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.commits') AS BIGINT) AS commits_count,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.additions') AS BIGINT) AS additions,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.deletions') AS BIGINT) AS deletions,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.changed_files') AS BIGINT)
+         AS changed_files,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.comments') AS BIGINT)
+         AS issue_comments_count,
+       TRY_CAST(json_extract_string(payload, '$.pull_request.review_comments') AS BIGINT)
+         AS review_comments_count,
+       {_duck_flag('$.pull_request.merged')} AS is_merged,
+       json_extract_string(payload, '$.pull_request.merge_commit_sha') AS merge_commit_sha,
+       ts_kst, base_date, source
+FROM flat_input WHERE type = 'PullRequestEvent'
+"""
