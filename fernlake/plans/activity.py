@@ -480,3 +480,97 @@ SELECT event_id, repo_name, organization, user_login,
        ts_kst, base_date, source
 FROM flat_input WHERE type = 'PullRequestEvent'
 """
+
+
+def _js(path: str) -> str:
+    return f"json_extract_string(payload, '{path}')"
+
+
+def _jn(path: str) -> str:
+    return f"TRY_CAST({_js(path)} AS BIGINT)"
+
+
+def _jis(path: str, value: str) -> str:
+    return f"CASE WHEN {_js(path)} = '{value}' THEN 1 ELSE 0 END"
+
+
+def _duck_typed(event_type: str, fields: list[str]) -> str:
+    cols = ",\n       ".join(["event_id", "repo_name", "organization", "user_login", *fields,
+                              "ts_kst", "base_date", "source"])
+    return _DUCK_FLAT_INPUT + f"SELECT {cols}\nFROM flat_input WHERE type = '{event_type}'\n"
+
+
+FLATTEN_PUBLIC_SQL = _duck_typed("PublicEvent", [])
+
+FLATTEN_ISSUE_COMMENT_SQL = _duck_typed("IssueCommentEvent", [
+    f"{_js('$.action')} AS ic_action", f"{_jn('$.issue.number')} AS issue_number",
+    f"{_js('$.issue.title')} AS issue_title", f"{_js('$.issue.state')} AS issue_state",
+    f"{_js('$.issue.html_url')} AS issue_html_url",
+    f"{_js('$.issue.user.login')} AS issue_author_login",
+    f"{_jn('$.issue.user.id')} AS issue_author_id", f"{_jn('$.comment.id')} AS comment_id",
+    f"{_js('$.comment.html_url')} AS comment_html_url", f"{_js('$.comment.body')} AS comment_body",
+    f"{_js('$.comment.user.login')} AS commenter_login",
+    f"{_jn('$.comment.user.id')} AS commenter_id"])
+
+FLATTEN_FORK_SQL = _duck_typed("ForkEvent", [
+    f"{_jn('$.forkee.id')} AS forkee_id", f"{_js('$.forkee.full_name')} AS forkee_full_name",
+    f"{_js('$.forkee.html_url')} AS forkee_html_url",
+    f"{_js('$.forkee.owner.login')} AS forkee_owner_login",
+    f"{_jn('$.forkee.owner.id')} AS forkee_owner_id",
+    f"{_js('$.forkee.description')} AS forkee_description",
+    f"{_duck_flag('$.forkee.private')} AS is_fork_private",
+    f"{_js('$.forkee.default_branch')} AS forkee_default_branch"])
+
+FLATTEN_CREATE_SQL = _duck_typed("CreateEvent", [
+    f"NULLIF({_js('$.ref_type')}, '') AS created_ref_type", f"{_js('$.ref')} AS created_ref_name",
+    f"{_js('$.master_branch')} AS default_branch", f"{_js('$.description')} AS repo_description",
+    f"{_js('$.pusher_type')} AS pusher_type",
+    f"{_jis('$.ref_type', 'repository')} AS is_repo_creation",
+    f"{_jis('$.ref_type', 'branch')} AS is_branch_creation",
+    f"{_jis('$.ref_type', 'tag')} AS is_tag_creation"])
+
+FLATTEN_DELETE_SQL = _duck_typed("DeleteEvent", [
+    f"NULLIF({_js('$.ref_type')}, '') AS deleted_ref_type", f"{_js('$.ref')} AS deleted_ref_name",
+    f"{_js('$.pusher_type')} AS pusher_type",
+    f"{_jis('$.ref_type', 'branch')} AS is_branch_deletion",
+    f"{_jis('$.ref_type', 'tag')} AS is_tag_deletion"])
+
+_DUCK_SUBMITTED = _js('$.review.submitted_at')
+FLATTEN_REVIEW_SQL = _duck_typed("PullRequestReviewEvent", [
+    f"{_js('$.review.user.login')} AS reviewer_login", f"{_jn('$.review.user.id')} AS reviewer_id",
+    f"{_js('$.review.state')} AS review_state", f"{_js('$.review.body')} AS review_body",
+    f"{_js('$.review.html_url')} AS review_html_url", f"{_js('$.review.commit_id')} AS commit_sha",
+    f"{_DUCK_SUBMITTED} AS review_submitted_at_utc",
+    f"""strftime(timezone('UTC', CASE WHEN {_DUCK_SUBMITTED} ~ '.*(Z|[+-]\\d\\d:\\d\\d)$'
+         THEN TRY_CAST({_DUCK_SUBMITTED} AS TIMESTAMPTZ)
+         ELSE TRY_CAST({_DUCK_SUBMITTED} || 'Z' AS TIMESTAMPTZ) END) + INTERVAL 9 HOUR,
+         '%Y-%m-%dT%H:%M:%S') || '+09:00' AS review_submitted_at_kst""",
+    f"{_jn('$.pull_request.number')} AS pr_number", f"{_js('$.pull_request.title')} AS pr_title",
+    f"{_js('$.pull_request.html_url')} AS pr_html_url",
+    f"{_js('$.pull_request.user.login')} AS pr_author_login"])
+
+FLATTEN_REVIEW_COMMENT_SQL = _duck_typed("PullRequestReviewCommentEvent", [
+    f"{_js('$.action')} AS pr_review_comment_action",
+    f"{_jn('$.comment.id')} AS review_comment_id",
+    f"{_js('$.comment.html_url')} AS review_comment_html_url",
+    f"{_js('$.comment.body')} AS review_comment_body", f"{_js('$.comment.diff_hunk')} AS diff_hunk",
+    f"{_js('$.comment.path')} AS file_path", f"{_js('$.comment.commit_id')} AS commit_id",
+    f"{_jn('$.comment.pull_request_review_id')} AS review_id",
+    f"{_js('$.comment.user.login')} AS commenter_login",
+    f"{_jn('$.comment.user.id')} AS commenter_id", f"{_jn('$.pull_request.number')} AS pr_number",
+    f"{_js('$.pull_request.title')} AS pr_title", f"{_js('$.pull_request.html_url')} AS pr_html_url",
+    f"{_js('$.pull_request.state')} AS pr_state"])
+
+FLATTEN_MEMBER_SQL = _duck_typed("MemberEvent", [
+    f"{_js('$.member.login')} AS member_login", f"{_jn('$.member.id')} AS member_id",
+    f"{_js('$.member.html_url')} AS member_html_url",
+    f"NULLIF({_js('$.action')}, '') AS member_action",
+    f"{_jis('$.action', 'added')} AS is_member_added",
+    f"{_jis('$.action', 'removed')} AS is_member_removed"])
+
+FLATTEN_RELEASE_SQL = _duck_typed("ReleaseEvent", [
+    f"{_js('$.action')} AS release_action", f"{_js('$.release.tag_name')} AS tag_name",
+    f"{_js('$.release.name')} AS release_name",
+    f"{_duck_flag('$.release.prerelease')} AS is_prerelease",
+    f"{_js('$.release.html_url')} AS release_html_url",
+    f"{_js('$.release.author.login')} AS release_author_login"])
