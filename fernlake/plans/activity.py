@@ -574,3 +574,75 @@ FLATTEN_RELEASE_SQL = _duck_typed("ReleaseEvent", [
     f"{_duck_flag('$.release.prerelease')} AS is_prerelease",
     f"{_js('$.release.html_url')} AS release_html_url",
     f"{_js('$.release.author.login')} AS release_author_login"])
+
+# Push events: one row per first occurrence of each commit key; a push without commits gives
+# one '__empty__#0' row with null commit fields.
+FLATTEN_PUSH_SQL = _DUCK_FLAT_INPUT + """,
+pushes AS (
+  SELECT *, TRY_CAST(json_extract(payload, '$.commits') AS JSON[]) AS items,
+         NULLIF(json_extract_string(payload, '$.ref'), '') AS ref_full
+  FROM flat_input WHERE type = 'PushEvent'),
+items AS (
+  SELECT p.event_id, u.x, u.i - 1 AS pos
+  FROM pushes p, LATERAL (SELECT unnest(p.items) AS x, generate_subscripts(p.items, 1) AS i) u),
+keyed AS (
+  SELECT *, CASE WHEN coalesce(json_extract_string(x, '$.sha'), '') = ''
+                 THEN '__no_commit__#' || CAST(pos AS VARCHAR)
+                 ELSE json_extract_string(x, '$.sha') END AS commit_sha
+  FROM items
+  QUALIFY row_number() OVER (PARTITION BY event_id, commit_sha ORDER BY pos) = 1),
+commit_rows AS (
+  SELECT p.*, coalesce(k.commit_sha, '__empty__#0') AS commit_sha,
+         json_extract_string(k.x, '$.author.name') AS commit_author_name,
+         json_extract_string(k.x, '$.author.email') AS commit_author_email,
+         CASE WHEN k.x IS NOT NULL
+              THEN coalesce(left(json_extract_string(k.x, '$.message'), 200), '') END
+           AS commit_message,
+         CASE WHEN k.x IS NOT NULL
+              THEN CASE json_extract_string(k.x, '$.distinct') WHEN 'true' THEN 1 ELSE 0 END END
+           AS commit_distinct,
+         json_extract_string(k.x, '$.url') AS commit_url
+  FROM pushes p LEFT JOIN keyed k USING (event_id))
+SELECT event_id, repo_name, organization, user_login, ref_full,
+       regexp_replace(ref_full, '^(refs/heads/|refs/tags/)', '') AS ref_name,
+       CASE WHEN json_extract_string(payload, '$.ref') LIKE 'refs/heads/%' THEN 1 ELSE 0 END
+         AS is_branch_ref,
+       CASE WHEN json_extract_string(payload, '$.ref') LIKE 'refs/tags/%' THEN 1 ELSE 0 END
+         AS is_tag_ref,
+       json_extract_string(payload, '$.head') AS head_sha,
+       json_extract_string(payload, '$.before') AS before_sha,
+       commit_sha, commit_author_name, commit_author_email, commit_message, commit_distinct,
+       commit_url, ts_kst, base_date, source
+FROM commit_rows
+"""
+
+# Wiki events: one row per first occurrence of each page key; no pages gives '__empty__#0'.
+FLATTEN_WIKI_SQL = _DUCK_FLAT_INPUT + """,
+wikis AS (
+  SELECT *, TRY_CAST(json_extract(payload, '$.pages') AS JSON[]) AS items
+  FROM flat_input WHERE type = 'GollumEvent'),
+items AS (
+  SELECT w.event_id, u.x, u.i - 1 AS pos
+  FROM wikis w, LATERAL (SELECT unnest(w.items) AS x, generate_subscripts(w.items, 1) AS i) u),
+keyed AS (
+  SELECT *, CASE WHEN coalesce(json_extract_string(x, '$.page_name'), '') = ''
+                 THEN '__no_page__#' || CAST(pos AS VARCHAR)
+                 ELSE json_extract_string(x, '$.page_name') END AS page_name
+  FROM items
+  QUALIFY row_number() OVER (PARTITION BY event_id, page_name ORDER BY pos) = 1)
+SELECT w.event_id, w.repo_name, w.organization, w.user_login,
+       coalesce(k.page_name, '__empty__#0') AS page_name,
+       json_extract_string(k.x, '$.title') AS page_title,
+       json_extract_string(k.x, '$.summary') AS page_summary,
+       NULLIF(json_extract_string(k.x, '$.action'), '') AS page_action,
+       json_extract_string(k.x, '$.sha') AS page_sha,
+       json_extract_string(k.x, '$.html_url') AS page_html_url,
+       CASE WHEN json_extract_string(k.x, '$.action') = 'created' THEN 1 ELSE 0 END
+         AS is_page_created,
+       CASE WHEN json_extract_string(k.x, '$.action') = 'edited' THEN 1 ELSE 0 END
+         AS is_page_edited,
+       CASE WHEN json_extract_string(k.x, '$.action') = 'deleted' THEN 1 ELSE 0 END
+         AS is_page_deleted,
+       w.ts_kst, w.base_date, w.source
+FROM wikis w LEFT JOIN keyed k USING (event_id)
+"""
