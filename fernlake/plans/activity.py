@@ -646,3 +646,107 @@ SELECT w.event_id, w.repo_name, w.organization, w.user_login,
        w.ts_kst, w.base_date, w.source
 FROM wikis w LEFT JOIN keyed k USING (event_id)
 """
+
+ENRICHMENT_TARGETS_SQL = _DUCK_ROLLUP_INPUT + """,
+commit_shas AS (
+  SELECT r.repo.name AS repo_name, json_extract_string(u.x, '$.sha') AS identifier
+  FROM rollup_input r,
+       LATERAL (SELECT unnest(TRY_CAST(json_extract(r.payload, '$.commits') AS JSON[])) AS x) u
+  WHERE r.type = 'PushEvent'),
+pages AS (
+  SELECT r.repo.name AS repo_name, json_extract_string(u.x, '$.page_name') AS identifier
+  FROM rollup_input r,
+       LATERAL (SELECT unnest(TRY_CAST(json_extract(r.payload, '$.pages') AS JSON[])) AS x) u
+  WHERE r.type = 'GollumEvent'),
+logins AS (
+  SELECT actor.login AS login FROM rollup_input WHERE type <> 'PullRequestReviewCommentEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.pull_request.user.login') FROM rollup_input
+    WHERE type = 'PullRequestEvent'
+  UNION ALL SELECT json_extract_string(payload, '$.issue.user.login') FROM rollup_input
+    WHERE type IN ('IssuesEvent', 'IssueCommentEvent')
+  UNION ALL SELECT json_extract_string(payload, '$.member.login') FROM rollup_input
+    WHERE type = 'MemberEvent'),
+targets AS (
+  SELECT 'commits' AS category, repo_name, identifier FROM commit_shas
+  UNION ALL SELECT 'wiki', repo_name, identifier FROM pages
+  UNION ALL SELECT 'pr-files', repo.name,
+    CAST(TRY_CAST(json_extract_string(payload, '$.number') AS BIGINT) AS VARCHAR)
+    FROM rollup_input WHERE type = 'PullRequestEvent'
+  UNION ALL SELECT 'issue-comments', repo.name,
+    CAST(TRY_CAST(json_extract_string(payload, '$.issue.number') AS BIGINT) AS VARCHAR)
+    FROM rollup_input WHERE type = 'IssuesEvent'
+  UNION ALL SELECT 'pr-reviews', repo.name,
+    CAST(TRY_CAST(json_extract_string(payload, '$.pull_request.number') AS BIGINT) AS VARCHAR)
+    FROM rollup_input WHERE type = 'PullRequestReviewEvent'
+  UNION ALL SELECT 'users', NULL, login FROM logins),
+distinct_targets AS (
+  SELECT DISTINCT category, repo_name, identifier FROM targets
+  WHERE identifier IS NOT NULL AND identifier <> ''
+    AND NOT starts_with(identifier, '__empty__#') AND NOT starts_with(identifier, '__no_commit__#')
+    AND NOT starts_with(identifier, '__no_page__#')),
+split AS (
+  SELECT *, string_split(repo_name, '/') AS parts FROM distinct_targets),
+checked AS (
+  SELECT *, coalesce(len(parts) = 2 AND parts[1] <> '' AND parts[2] <> '', false) AS repo_ok
+  FROM split)
+SELECT category, repo_name, identifier,
+       CASE WHEN category = 'users' THEN 'enriched/users/' || identifier || '.json'
+            WHEN repo_ok THEN 'enriched/' || category || '/' || parts[1] || '/' || parts[2] || '/'
+                              || identifier || '.json' END AS object_key,
+       category = 'users' OR repo_ok AS valid_repo
+FROM checked
+"""
+
+VOLUME_ANOMALY_SQL = DAILY_STATS_SQL.replace("SELECT CAST(timezone('UTC', ts_utc)", """,
+stats AS (SELECT CAST(timezone('UTC', ts_utc)""", 1).rstrip() + """),
+per_day AS (SELECT org_name, base_date, sum(count) AS count FROM stats GROUP BY 1, 2),
+spine AS (
+  SELECT o.org_name, CAST(d.day AS DATE) AS base_date
+  FROM (SELECT DISTINCT org_name FROM per_day) o,
+       (SELECT unnest(generate_series(min(base_date), max(base_date), INTERVAL 1 DAY)) AS day
+        FROM per_day) d),
+series AS (
+  SELECT s.org_name, s.base_date, CAST(coalesce(p.count, 0) AS BIGINT) AS count
+  FROM spine s LEFT JOIN per_day p USING (org_name, base_date)),
+with_prev AS (
+  SELECT *, CAST(coalesce(lag(count) OVER (PARTITION BY org_name ORDER BY base_date), 0)
+                 AS BIGINT) AS previous
+  FROM series),
+rated AS (
+  SELECT *, CASE WHEN previous = 0 THEN CASE WHEN count = 0 THEN 0.0 ELSE 'Infinity'::DOUBLE END
+                 ELSE (count - previous) / previous::DOUBLE END AS rate
+  FROM with_prev)
+SELECT org_name, base_date, count, previous, rate,
+       CASE WHEN rate > 1.0 AND previous > 0 THEN 'surge' WHEN rate < -0.5 THEN 'drop'
+            ELSE 'normal' END AS status,
+       CASE WHEN (rate > 1.0 AND previous > 0) OR rate < -0.5 THEN 'WARN' ELSE 'INFO' END AS level
+FROM rated
+"""
+
+INGEST_STATS_SQL = DUCK_VALID_EVENTS + """,
+reasons AS (
+  SELECT *, CASE WHEN id IS NULL THEN 'missing_id' WHEN type IS NULL THEN 'missing_type'
+    WHEN actor IS NULL OR actor.id IS NULL OR actor.login IS NULL THEN 'missing_actor'
+    WHEN repo IS NULL OR repo.id IS NULL OR repo.name IS NULL THEN 'missing_repo'
+    WHEN org IS NOT NULL AND (org.id IS NULL OR org.login IS NULL) THEN 'bad_org'
+    WHEN ts_utc IS NULL THEN 'bad_time'
+    WHEN payload IS NOT NULL AND NOT coalesce(
+      json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false)
+      THEN 'bad_json' END AS reason
+  FROM parsed WHERE source = 'gharchive'),
+per_hour AS (
+  SELECT date_trunc('hour', coalesce(ts_utc, ingested_at)) AS hour_start,
+         count(*) FILTER (WHERE reason IS DISTINCT FROM 'bad_json') AS downloaded,
+         count(*) FILTER (WHERE reason IS NULL) AS parsed,
+         count(*) FILTER (WHERE reason IS NULL AND id <> '' AND org.login IN
+           ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study',
+            'okra-collective')) AS filtered_in
+  FROM reasons GROUP BY 1),
+spine AS (
+  SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+  FROM per_hour)
+SELECT s.hour_start, coalesce(downloaded, 0) AS downloaded, coalesce(parsed, 0) AS parsed,
+       coalesce(downloaded, 0) - coalesce(parsed, 0) AS invalid,
+       coalesce(filtered_in, 0) AS filtered_in, coalesce(downloaded, 0) = 0 AS failed
+FROM spine s LEFT JOIN per_hour p USING (hour_start)
+"""
