@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fernlake.functions.times import LOCAL_OFFSET
 from fernlake.operators import activity as act
 from fernlake.operators import flatten as fl
+from fernlake.session import new_work_dir
+from fernlake.sinks.store import insert_ignore
 from fernlake.sources.events import parse_event_envelope as parse_envelopes
 from fernlake.sources.events import stage_envelopes, valid_events
 from fernlake.sources.tables import read_table
@@ -60,14 +62,29 @@ def dedup_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_ignore_events(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of appending the archive feed to a store holding the polled feed."""
-    valid = valid_events(events_table(spark, root)).where(F.col("id") != "")
-    stored = (valid.where(F.col("source") == "rest_api").select("id").distinct()
-              .withColumn("stored", F.lit(True)))
-    batch = (valid.where(F.col("source") == "gharchive").groupBy("id")
-             .agg(F.count(F.lit(1)).alias("batch_rows")))
-    return (batch.join(stored, "id", "left")
-            .select("id", F.when(F.col("stored"), F.lit("ignored")).otherwise(F.lit("inserted"))
+    """Append the archive feed to an event store holding the polled feed; outcome per id.
+
+    The store keeps one row per event id, partitioned by UTC creation day.
+    The polled events are stored first; then each archive id not stored yet
+    is appended once (its first copy) and every other archive id is
+    ignored.  Returns one row per archive id with its outcome and the
+    number of archive rows carrying it.
+    """
+    store = new_work_dir(spark, "event-store")
+    valid = (valid_events(events_table(spark, root)).where(F.col("id") != "")
+             .withColumn("day", F.to_date("created_ts")))
+    cols = ["id", "type", "repo_name", "org_login", "created_ts", "source", "ingested_at", "day"]
+    order = act.first_copy_order()
+    insert_ignore(spark, store, valid.where(F.col("source") == "rest_api").select(
+        *cols, "payload_text"), ["id"], order=order, partition_by=("day",),
+        match_partitions=False)
+    batch = valid.where(F.col("source") == "gharchive")
+    appended = insert_ignore(spark, store, batch.select(*cols, "payload_text"), ["id"],
+                             order=order, partition_by=("day",), match_partitions=False)
+    counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    added = appended.select("id").withColumn("_added", F.lit(True))
+    return (counts.join(added, "id", "left")
+            .select("id", F.when(F.col("_added"), F.lit("inserted")).otherwise(F.lit("ignored"))
                     .alias("outcome"), "batch_rows"))
 
 
@@ -750,3 +767,37 @@ SELECT s.hour_start, coalesce(downloaded, 0) AS downloaded, coalesce(parsed, 0)
        coalesce(filtered_in, 0) AS filtered_in, coalesce(downloaded, 0) = 0 AS failed
 FROM spine s LEFT JOIN per_hour p USING (hour_start)
 """
+
+INSERT_IGNORE_EVENTS_SQL = DUCK_VALID_EVENTS + """,
+stored AS (SELECT DISTINCT id FROM valid WHERE source = 'rest_api' AND id <> ''),
+batch AS (SELECT id, count(*) AS batch_rows FROM valid
+          WHERE source = 'gharchive' AND id <> '' GROUP BY 1)
+SELECT b.id, CASE WHEN s.id IS NULL THEN 'inserted' ELSE 'ignored' END AS outcome, b.batch_rows
+FROM batch b LEFT JOIN stored s USING (id)
+"""
+
+_DUCK_REASONS = """
+WITH parsed AS (
+  SELECT *, CASE WHEN created_at ~ '.*(Z|[+-]\\d\\d:\\d\\d)$'
+                 THEN TRY_CAST(created_at AS TIMESTAMPTZ)
+                 ELSE TRY_CAST(created_at || 'Z' AS TIMESTAMPTZ) END AS ts_utc
+  FROM gh_events),
+reasons AS (
+  SELECT *, CASE WHEN id IS NULL THEN 'missing_id' WHEN type IS NULL THEN 'missing_type'
+    WHEN actor IS NULL OR actor.id IS NULL OR actor.login IS NULL THEN 'missing_actor'
+    WHEN repo IS NULL OR repo.id IS NULL OR repo.name IS NULL THEN 'missing_repo'
+    WHEN org IS NOT NULL AND (org.id IS NULL OR org.login IS NULL) THEN 'bad_org'
+    WHEN ts_utc IS NULL THEN 'bad_time'
+    WHEN payload IS NOT NULL AND NOT coalesce(
+      json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false)
+      THEN 'bad_json' END AS reject_reason
+  FROM parsed)
+"""
+
+PARSE_EVENT_ENVELOPE_SQL = _DUCK_REASONS + """
+SELECT id, type, actor.id AS actor_id, actor.login AS actor_login, repo.id AS repo_id,
+       repo.name AS repo_name, org.id AS org_id, org.login AS org_login,
+       coalesce(payload, '{}') AS payload, coalesce(public, true) AS public,
+       ts_utc AS created_at, source, ingested_at, reject_reason IS NULL AS valid, reject_reason
+FROM reasons
+"""
