@@ -62,21 +62,24 @@ def filter_time_window(events: DataFrame, start: dt.datetime | str,
                    & (F.col("created_at") < end_ts)))
 
 
-def first_copy_order() -> list[Column]:
+def first_copy_order(columns: Sequence[str] = ("payload_text",)) -> list[Column]:
     """Earliest ingestion first; on a tie the archive feed before the polled one.
 
     Copies still tied should be equal; when they are not, the copy that
-    carries its organisation is kept, then the lowest payload text, so the
-    choice never depends on task order.
+    carries its organisation is kept, then the lowest payload text when the
+    rows still carry it, so the choice does not depend on task order.
     """
-    return [F.col("ingested_at").asc(), source_rank(F.col("source")).asc(),
-            F.col("org_login").asc_nulls_last(), F.col("payload_text").asc()]
+    order = [F.col("ingested_at").asc(), source_rank(F.col("source")).asc(),
+             F.col("org_login").asc_nulls_last()]
+    if "payload_text" in columns:
+        order.append(F.col("payload_text").asc())
+    return order
 
 
 def one_per_id(events: DataFrame) -> DataFrame:
     """Drop empty ids and keep the first copy of each event."""
     return dedup_first(events.where(F.coalesce(F.col("id"), F.lit("")) != ""), ["id"],
-                       first_copy_order())
+                       first_copy_order(events.columns))
 
 
 def dedup_events(raw: DataFrame) -> DataFrame:

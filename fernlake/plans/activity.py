@@ -74,7 +74,7 @@ def insert_ignore_events(spark: SparkSession, root: str) -> DataFrame:
     valid = (valid_events(events_table(spark, root)).where(F.col("id") != "")
              .withColumn("day", F.to_date("created_ts")))
     cols = ["id", "type", "repo_name", "org_login", "created_ts", "source", "ingested_at", "day"]
-    order = act.first_copy_order()
+    order = act.first_copy_order(["payload_text"])
     insert_ignore(spark, store, valid.where(F.col("source") == "rest_api").select(
         *cols, "payload_text"), ["id"], order=order, partition_by=("day",),
         match_partitions=False)
