@@ -801,3 +801,47 @@ SELECT id, type, actor.id AS actor_id, actor.login AS actor_login, repo.id AS re
        ts_utc AS created_at, source, ingested_at, reject_reason IS NULL AS valid, reject_reason
 FROM reasons
 """
+
+TRANSFORM_STATS_SQL = DUCK_VALID_EVENTS + """,
+scoped AS (
+  SELECT * FROM valid WHERE id <> '' AND org.login IN
+    ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study','okra-collective')),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
+             CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
+             coalesce(payload, '{}')) AS rn
+    FROM scoped) WHERE rn = 1),
+sized AS (
+  SELECT *, CASE type WHEN 'PushEvent' THEN '$.commits' WHEN 'GollumEvent' THEN '$.pages' END AS p,
+         CASE type
+           WHEN 'PushEvent' THEN 'push_events' WHEN 'PullRequestEvent' THEN 'pull_request_events'
+           WHEN 'IssuesEvent' THEN 'issues_events' WHEN 'IssueCommentEvent' THEN 'issue_comment_events'
+           WHEN 'WatchEvent' THEN 'watch_events' WHEN 'ForkEvent' THEN 'fork_events'
+           WHEN 'CreateEvent' THEN 'create_events' WHEN 'DeleteEvent' THEN 'delete_events'
+           WHEN 'PullRequestReviewEvent' THEN 'pull_request_review_events'
+           WHEN 'PullRequestReviewCommentEvent' THEN 'pull_request_review_comment_events'
+           WHEN 'MemberEvent' THEN 'member_events' WHEN 'GollumEvent' THEN 'gollum_events'
+           WHEN 'ReleaseEvent' THEN 'release_events' WHEN 'PublicEvent' THEN 'public_events' END
+           AS table_name
+  FROM firsts),
+counted AS (
+  SELECT *, CASE WHEN table_name IS NULL THEN 0
+                 WHEN p IS NULL THEN 1
+                 ELSE greatest(1, coalesce((
+                   SELECT count(DISTINCT CASE
+                     WHEN coalesce(json_extract_string(c.x, CASE WHEN type = 'PushEvent'
+                            THEN '$.sha' ELSE '$.page_name' END), '') = ''
+                     THEN '#' || CAST(c.i AS VARCHAR)
+                     ELSE json_extract_string(c.x, CASE WHEN type = 'PushEvent'
+                            THEN '$.sha' ELSE '$.page_name' END) END)
+                   FROM (SELECT unnest(TRY_CAST(json_extract(payload, p) AS JSON[])) AS x,
+                                generate_subscripts(TRY_CAST(json_extract(payload, p) AS JSON[]), 1)
+                                  AS i) c), 0)) END AS n
+  FROM sized)
+SELECT type AS event_type, table_name, count(*) AS input_events,
+       CAST(sum(n) AS BIGINT) AS output_rows,
+       CAST(sum(CASE WHEN actor.login = '' OR repo.name = '' THEN n ELSE 0 END) AS BIGINT)
+         AS rejected
+FROM counted GROUP BY 1, 2
+"""

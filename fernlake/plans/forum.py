@@ -111,3 +111,18 @@ SELECT CAST(row_number() OVER (ORDER BY coalesce(v.upvotes, 0) DESC,
 FROM forum_posts p LEFT JOIN catalog_datasets d ON d.id = p.dataset_id
 LEFT JOIN votes v ON v.target_type = 'post' AND v.target_id = p.id
 """
+
+# Java's Unicode white space, as an RE2 class: ASCII spaces and controls, NEL, NBSP and the
+# Unicode space separators, line and paragraph separators.
+_DUCK_WS = ("[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+            "\\x{202F}\\x{205F}\\x{3000}]")
+
+POST_EXCERPTS_SQL = f"""
+WITH flat AS (
+  SELECT id, trim(regexp_replace(content, '{_DUCK_WS}+', ' ', 'g')) AS t FROM forum_posts),
+trimmed AS (
+  SELECT id, regexp_replace(regexp_replace(t, '^{_DUCK_WS}+', ''), '{_DUCK_WS}+$', '') AS t
+  FROM flat)
+SELECT id, CASE WHEN length(t) <= 200 THEN t ELSE left(t, 200) || '…' END AS excerpt
+FROM trimmed
+"""
