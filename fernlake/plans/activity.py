@@ -73,14 +73,14 @@ def insert_ignore_events(spark: SparkSession, root: str) -> DataFrame:
     store = new_work_dir(spark, "event-store")
     valid = (valid_events(events_table(spark, root)).where(F.col("id") != "")
              .withColumn("day", F.to_date("created_ts")))
+    # The store keeps the envelope's narrow columns; the payload stays in the landed table.
     cols = ["id", "type", "repo_name", "org_login", "created_ts", "source", "ingested_at", "day"]
-    order = act.first_copy_order(["payload_text"])
-    insert_ignore(spark, store, valid.where(F.col("source") == "rest_api").select(
-        *cols, "payload_text"), ["id"], order=order, partition_by=("day",),
-        match_partitions=False)
+    order = act.first_copy_order(cols)
+    insert_ignore(spark, store, valid.where(F.col("source") == "rest_api").select(*cols), ["id"],
+                  order=order, partition_by=("day",), match_partitions=False)
     batch = valid.where(F.col("source") == "gharchive")
-    appended = insert_ignore(spark, store, batch.select(*cols, "payload_text"), ["id"],
-                             order=order, partition_by=("day",), match_partitions=False)
+    appended = insert_ignore(spark, store, batch.select(*cols), ["id"], order=order,
+                             partition_by=("day",), match_partitions=False)
     counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("batch_rows"))
     added = appended.select("id").withColumn("_added", F.lit(True))
     return (counts.join(added, "id", "left")
