@@ -394,3 +394,22 @@ SELECT g.dataset_id,
           OR e.source IS NULL OR e.target IS NULL)) AS dangling_edges
 FROM g
 """
+
+# Java's Unicode white space as an RE2 class, for trimming comma-separated tags.
+_DUCK_WS = ("[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+            "\\x{202F}\\x{205F}\\x{3000}]")
+
+PARSE_TAGS_SQL = f"""
+SELECT id,
+  CASE WHEN tags IS NULL THEN []::VARCHAR[]
+       WHEN NOT json_valid(tags) THEN
+         list_filter(list_transform(string_split(tags, ','),
+                                    lambda p: regexp_replace(p, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')),
+                     lambda p: p <> '')
+       WHEN json_type(CASE WHEN json_valid(tags) THEN tags END) = 'ARRAY' THEN
+         list_transform(list_filter(CAST(CASE WHEN json_valid(tags) THEN tags END AS JSON[]),
+                                    lambda x: json_type(x) = 'VARCHAR'),
+                        lambda x: json_extract_string(x, '$'))
+       ELSE []::VARCHAR[] END AS tags
+FROM catalog_datasets
+"""
