@@ -413,3 +413,41 @@ SELECT id,
        ELSE []::VARCHAR[] END AS tags
 FROM catalog_datasets
 """
+
+_DUCK_ISO = "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$'"
+
+CHECK_CONSTRAINTS_SQL = f"""
+WITH ds AS (
+  SELECT id AS row_key, unnest([
+    CASE WHEN coalesce(id, '') = '' THEN 'id:not_null' END,
+    CASE WHEN coalesce(domain, '') = '' THEN 'domain:not_null' END,
+    CASE WHEN coalesce(name, '') = '' THEN 'name:not_null' END,
+    CASE WHEN NOT coalesce(domain IN ('github', 'discord', 'community'), false)
+         THEN 'domain:enum' END,
+    CASE WHEN schema_json IS NOT NULL AND NOT json_valid(schema_json) THEN 'schema_json:json' END,
+    CASE WHEN lineage_json IS NOT NULL AND NOT json_valid(lineage_json)
+         THEN 'lineage_json:json' END,
+    CASE WHEN glossary_json IS NOT NULL AND NOT json_valid(glossary_json)
+         THEN 'glossary_json:json' END,
+    CASE WHEN NOT coalesce(regexp_matches(created_at, {_DUCK_ISO}), false)
+         THEN 'created_at:pattern' END,
+    CASE WHEN NOT coalesce(regexp_matches(updated_at, {_DUCK_ISO}), false)
+         THEN 'updated_at:pattern' END]) AS c
+  FROM catalog_datasets),
+cols AS (
+  SELECT concat_ws('/', dataset_id, column_name) AS row_key, unnest([
+    CASE WHEN NOT coalesce(is_pii IN (0, 1), false) THEN 'is_pii:flag' END,
+    CASE WHEN examples IS NOT NULL AND NOT json_valid(examples) THEN 'examples:json' END]) AS c
+  FROM catalog_columns),
+posts AS (
+  SELECT id AS row_key, unnest([
+    CASE WHEN NOT coalesce(length(title) BETWEEN 1 AND 200, false) THEN 'title:length' END,
+    CASE WHEN NOT coalesce(source IN ('web', 'slack'), false) THEN 'source:enum' END,
+    CASE WHEN NOT coalesce(upvote_count >= 0, false) THEN 'upvote_count:range' END,
+    CASE WHEN NOT coalesce(comment_count >= 0, false) THEN 'comment_count:range' END]) AS c
+  FROM forum_posts)
+SELECT DISTINCT * FROM (
+  SELECT 'catalog_datasets' AS table_name, row_key, c AS "constraint" FROM ds WHERE c IS NOT NULL
+  UNION ALL SELECT 'catalog_columns', row_key, c FROM cols WHERE c IS NOT NULL
+  UNION ALL SELECT 'forum_posts', row_key, c FROM posts WHERE c IS NOT NULL)
+"""
