@@ -451,3 +451,12 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'catalog_columns', row_key, c FROM cols WHERE c IS NOT NULL
   UNION ALL SELECT 'forum_posts', row_key, c FROM posts WHERE c IS NOT NULL)
 """
+
+# Update times of changed rows are open, so only kept terms, their links and the flag are stated.
+DELETE_GLOSSARY_TERMS_SQL = """
+SELECT id, list_filter(related_terms, lambda x: x IS NULL OR x NOT IN ('gt-0037', 'gt-0074'))
+         AS related_terms,
+       coalesce(len(list_filter(related_terms, lambda x: x IN ('gt-0037', 'gt-0074'))) > 0,
+                false) AS touched
+FROM glossary_terms WHERE id NOT IN ('gt-0037', 'gt-0074')
+"""

@@ -404,3 +404,37 @@ FROM bounds b LEFT JOIN kept k ON k.channel_id = b.channel_id AND k.batch_date =
                               AND k.nth = 1
 GROUP BY b.batch_date, b.channel_id, b.mark_after
 """
+
+FLATTEN_PROFILES_SQL = """
+WITH f AS (SELECT * FROM chat_profile_fetches WHERE http_status IN (200, 404))
+SELECT user_id, fetched_at,
+  CASE WHEN http_status = 200 THEN json_extract_string(body, '$.user.username') END AS username,
+  CASE WHEN http_status = 200 THEN json_extract_string(body, '$.user.global_name') END
+    AS global_name,
+  CASE WHEN http_status = 200 THEN json_extract_string(body, '$.user.avatar') END AS avatar,
+  CASE WHEN http_status = 200 THEN json_extract_string(body, '$.user.banner') END AS banner,
+  CASE WHEN http_status = 200
+       THEN TRY_CAST(json_extract_string(body, '$.user.accent_color') AS BIGINT) END
+    AS accent_color,
+  CASE WHEN http_status = 200 THEN
+    CASE WHEN coalesce(json_extract_string(body, '$.user_profile.bio'), '') <> ''
+         THEN json_extract_string(body, '$.user_profile.bio')
+         ELSE json_extract_string(body, '$.user.bio') END END AS bio,
+  CASE WHEN http_status = 200 THEN json_extract_string(body, '$.user_profile.pronouns') END
+    AS pronouns,
+  CASE WHEN http_status = 200
+       THEN CAST(coalesce(json_array_length(body, '$.mutual_guilds'), 0) AS BIGINT) END
+    AS mutual_guild_count,
+  CASE WHEN http_status = 200 THEN CAST(
+    CASE WHEN json_type(body, '$.mutual_friends_count') IN ('UBIGINT', 'BIGINT')
+         THEN json_extract_string(body, '$.mutual_friends_count')::BIGINT
+         ELSE coalesce(json_array_length(body, '$.mutual_friends'), 0) END AS BIGINT) END
+    AS mutual_friend_count,
+  CASE WHEN http_status = 200
+       THEN CAST(coalesce(json_array_length(body, '$.connected_accounts'), 0) AS BIGINT) END
+    AS connected_account_count,
+  http_status = 404 AS marker, 'users_profile_api' AS source,
+  CASE WHEN http_status = 200 THEN body
+       ELSE '{"status":404,"message":"profile unavailable: status=404"}' END AS raw_payload
+FROM f
+"""
