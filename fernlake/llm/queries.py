@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fernlake.llm import decontaminate, language, nearest, pieces, secrets, simhash, token_counts, toxicity
+from fernlake.llm import (decontaminate, language, nearest, pieces, repeats, secrets, simhash,
+                          token_counts, toxicity)
 from fernlake.sources.tables import read_table
 
 
@@ -77,3 +78,9 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = read_table(spark, tables, "embeddings")
     return nearest.nearest_neighbours(spark, vectors, "vec_id", "embedding",
                                       vectors.where("vec_id % 50 = 0"), neighbours=5)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of every document that repeat passages of earlier ones, and a digest of what is left."""
+    left = repeats.remove_repeats(read_table(spark, tables, "documents"), "doc_id", "text", length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
