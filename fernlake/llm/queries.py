@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fernlake.llm import (decontaminate, language, nearest, pieces, repeats, secrets, simhash,
+from fernlake.llm import (decontaminate, language, nearest, pages, pieces, repeats, secrets, simhash,
                           token_counts, toxicity)
 from fernlake.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes of every document that repeat passages of earlier ones, and a digest of what is left."""
     left = repeats.remove_repeats(read_table(spark, tables, "documents"), "doc_id", "text", length=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(read_table(spark, tables, "pages"), "page_id", "url", "html")
