@@ -21,8 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fernlake.llm.common import stored
+
 #: Pages of a host that are aligned together, about.
 GROUP = 32
+#: Hosts of more than one group are broadcast up to this number (some tens of MB), and joined beyond.
+BROADCAST_HOSTS = 500_000
 #: A node is template if this share of the differing pages (that many at least) agree on its text.
 CONSTANT, WITNESSES = 0.8, 5
 #: Share of the varying text that the content container has to hold.
@@ -256,8 +260,14 @@ def extract_main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame
     """
     rows = df.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
                      F.lower(F.coalesce(F.regexp_extract(url, "^[^/?#]*//([^/?#]+)", 1), F.lit(""))).alias("host"))
-    groups = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-    dealt = rows.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("key", "url"), F.col("groups")))
+    large = stored(df.sparkSession, rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
+                   .where("groups > 1"), "large-hosts")
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
+    part = F.pmod(F.xxhash64("key", "url"), F.coalesce("groups", F.lit(1)))
+    # One column names the group: a layout by host alone would leave a large host in one task.
+    dealt = rows.join(large, "host", "left").select(
+        F.concat_ws(" ", "host", part).alias("group"), "key", "url", "html")
 
     def extract(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("url", "ascending")])
@@ -266,5 +276,4 @@ def extract_main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame
                          "n_chars": pa.array(map(len, texts), pa.int64())})
 
     schema = (f"key {df.schema[key].dataType.simpleString()}, url string, text string, n_chars long")
-    return (dealt.select("host", "part", "key", "url", "html").groupBy("host", "part")
-            .applyInArrow(extract, schema).toDF(key, url, "text", "n_chars"))
+    return dealt.groupBy("group").applyInArrow(extract, schema).toDF(key, url, "text", "n_chars")
