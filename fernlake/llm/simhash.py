@@ -26,8 +26,8 @@ from pyspark.sql.types import LongType, StructType
 from fernlake.llm.common import key_and_text, map_batches, stored
 
 SEED = 42
-#: Aimed-at number of fingerprints in a shard.
-SHARD = 4096
+#: Aimed-at number of fingerprints in a shard, and in a leaf of the tree inside a shard.
+SHARD, LEAF = 1 << 16, 1 << 11
 #: Shingles whose bits are counted at once.
 AT_ONCE = 1 << 16
 
@@ -56,6 +56,11 @@ def fingerprints(texts: list[str | None], shingle_words: int) -> np.ndarray:
     return np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)
 
 
+def levels(count: int, aim: int) -> int:
+    """Levels that bring parts down to ``aim``; a side keeps about 65 percent of the part above."""
+    return max(0, math.ceil(math.log(max(count, 1) / aim) / -math.log(0.65)))
+
+
 def vantage_points(sample: np.ndarray, depth: int) -> list[tuple[np.uint64, int]]:
     """One vantage point and its median distance per level, from a sample of fingerprints."""
     chosen = sample[np.linspace(0, len(sample) - 1, depth).astype(int)]
@@ -75,12 +80,29 @@ def shards_of(prints: np.ndarray, points: list[tuple[np.uint64, int]],
 
 
 def linked_groups(prints: np.ndarray, max_bits: int) -> np.ndarray:
-    """For each distinct fingerprint the smallest one it is connected to, within this set.
+    """Pairs (fingerprint, smaller one of its group) that connect all linked fingerprints of a set.
 
-    Each fingerprint is compared only with those not reached yet, so a dense
-    group is used up quickly.
+    Large sets are searched leaf by leaf; groups that go through several
+    leaves keep the fingerprints they share.
     """
     prints = np.sort(prints)
+    depth = levels(len(prints), LEAF)
+    if not depth:
+        return _leaf_groups(prints, max_bits)
+    sample = prints[np.random.default_rng(0).permutation(len(prints))[:10_000]]
+    leaf, row = shards_of(prints, vantage_points(sample, depth), max_bits)
+    order = np.argsort(leaf, kind="stable")
+    cuts = np.flatnonzero(np.diff(leaf[order])) + 1
+    found = [_leaf_groups(np.sort(prints[row[part]]), max_bits) for part in np.split(order, cuts)]
+    return np.unique(np.concatenate(found, axis=1), axis=1)
+
+
+def _leaf_groups(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """As :func:`linked_groups` for a few sorted fingerprints.
+
+    Each is compared only with those not reached yet, so a dense group is
+    used up quickly.
+    """
     root = prints.copy()
     left = np.arange(len(prints))
     while len(left):
@@ -93,7 +115,7 @@ def linked_groups(prints: np.ndarray, max_bits: int) -> np.ndarray:
                 root[reached] = prints[start]
                 front.extend(reached.tolist())
                 left = left[~near]
-    return np.stack([prints, root])
+    return np.stack([prints, root])[:, prints != root]
 
 
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -140,8 +162,7 @@ def near_duplicate_groups(spark: SparkSession, prints: DataFrame, max_bits: int)
     distinct = prints.select("fingerprint").distinct()
     distinct = stored(spark, distinct, "fingerprints")
     count = distinct.count()
-    # A level keeps about 65 percent of a shard on each side.
-    depth = max(0, math.ceil(math.log(max(count, 1) / SHARD) / -math.log(0.65)))
+    depth = levels(count, SHARD)
     points = []
     if depth:
         place = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) / float(1 << 30)
@@ -156,8 +177,7 @@ def near_duplicate_groups(spark: SparkSession, prints: DataFrame, max_bits: int)
         return apply
 
     def link(table: pa.Table) -> pa.Table:
-        pairs = linked_groups(table.column("fingerprint").to_numpy().view(np.uint64), max_bits)
-        a, b = pairs[:, pairs[0] != pairs[1]].view(np.int64)
+        a, b = linked_groups(table.column("fingerprint").to_numpy().view(np.uint64), max_bits).view(np.int64)
         return pa.table({"a": a, "b": b})
 
     links = (map_batches(distinct, "shard long, fingerprint long", deal)
