@@ -410,11 +410,10 @@ def merge_patch(target: DataFrame, patch: DataFrame, key: str,
 
     ``patch`` holds, per column ``c`` it may touch, the value ``c`` and a
     presence flag ``c__set`` (true when the update names the column, even
-    with an explicit null).  Per policy: overwrite takes the patch value
-    when present and non-null (a null keeps the stored value);
-    keep-when-null likewise; clear-on-null takes the patch value whenever
-    present, so an explicit null clears; insert-only is set only for a new
-    row.  Keys only in the patch are inserted; keys only in the target stay.
+    with an explicit null).  Per policy: overwrite takes the value of the
+    patch row, null or not named included; keep-when-null takes it unless it
+    is null; clear-on-null takes it whenever it is named, so an explicit null
+    clears; insert-only is set only for a new row.  Keys only in the patch are inserted; keys only in the target stay.
     """
     cols = [c for c in target.columns if c != key]
     t = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in cols]).withColumn(
@@ -423,7 +422,8 @@ def merge_patch(target: DataFrame, patch: DataFrame, key: str,
     p = patch.select(key, *[F.col(c).alias(f"_p_{c}") for c in p_cols],
                      *[F.coalesce(F.col(f"{c}__set"), F.lit(False)).alias(f"_s_{c}")
                        if f"{c}__set" in patch.columns
-                       else F.col(c).isNotNull().alias(f"_s_{c}") for c in p_cols])
+                       else F.col(c).isNotNull().alias(f"_s_{c}") for c in p_cols],
+                     F.lit(True).alias("_p_row"))
     j = t.join(p, key, "full")
     new_row = F.col("_t_row").isNull()
     out = [F.col(key)]
@@ -438,6 +438,8 @@ def merge_patch(target: DataFrame, patch: DataFrame, key: str,
             expr = F.when(new_row, val).otherwise(stored)
         elif rule == CLEAR_ON_NULL:
             expr = F.when(present, val).otherwise(stored)
+        elif rule == OVERWRITE:
+            expr = F.when(F.col("_p_row"), val).otherwise(stored)
         else:
             expr = F.when(present & val.isNotNull(), val).otherwise(stored)
         out.append(expr.alias(c))

@@ -10,6 +10,7 @@ cycles) are level-by-level joins over those rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -214,9 +215,9 @@ def lineage_levels(normalized: DataFrame,
     fewest edges from the node to the centre.  Downstream wins when a node
     is reachable both ways; the centre and unreachable nodes are 0.  A node
     is in a cycle when a walk from it returns to it.  Edges to unknown
-    nodes are ignored.  Every walk advances one edge per join, so the
-    number of joins is bounded by ``MAX_LEVEL``; ``checkpoint`` cuts the
-    lineage after each step.
+    nodes are ignored.  Every walk advances one edge per join and
+    ends when it finds nothing new; only downstream levels stop at
+    ``MAX_LEVEL``.  ``checkpoint`` cuts the lineage after each step.
     """
     rows = normalized.where(F.col("status").isin("ok", "fallback"))
     nodes = rows.where(F.col("element") == "node").select(
@@ -250,7 +251,7 @@ def lineage_levels(normalized: DataFrame,
     frontier = nodes.where(F.col("node_id") == F.col("dataset_id")).select(
         "dataset_id", "node_id", F.lit(0).alias("_dist"))
     reached = frontier
-    for step in range(1, MAX_LEVEL + 1):
+    for step in count(1):
         frontier = cp(frontier.join(edges.withColumnRenamed("target", "node_id"),
                                     ["dataset_id", "node_id"])
                       .select("dataset_id", F.col("source").alias("node_id"))
@@ -265,7 +266,7 @@ def lineage_levels(normalized: DataFrame,
     walks = edges.select("dataset_id", F.col("source").alias("_start"),
                          F.col("target").alias("node_id"))
     seen = walks
-    for _ in range(MAX_LEVEL):
+    while True:
         walks = cp(walks.join(edges.withColumnRenamed("source", "node_id"),
                               ["dataset_id", "node_id"])
                    .select("dataset_id", "_start", F.col("target").alias("node_id"))

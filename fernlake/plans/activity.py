@@ -77,10 +77,10 @@ def insert_ignore_events(spark: SparkSession, root: str) -> DataFrame:
     cols = ["id", "type", "repo_name", "org_login", "created_ts", "source", "ingested_at", "day"]
     order = act.first_copy_order(cols)
     insert_ignore(spark, store, valid.where(F.col("source") == "rest_api").select(*cols), ["id"],
-                  order=order, partition_by=("day",), match_partitions=False)
+                  order=order, partition_by=("day",))
     batch = valid.where(F.col("source") == "gharchive")
     appended = insert_ignore(spark, store, batch.select(*cols), ["id"], order=order,
-                             partition_by=("day",), match_partitions=False)
+                             partition_by=("day",))
     counts = batch.groupBy("id").agg(F.count(F.lit(1)).alias("batch_rows"))
     added = appended.select("id").withColumn("_added", F.lit(True))
     return (counts.join(added, "id", "left")

@@ -57,11 +57,12 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None
 def run_statement(spark: SparkSession, statement: str, user: str,
                   max_rows: int = MAX_ROWS) -> tuple[list, dict]:
     """Run one statement; return (at most ``max_rows`` rows, log record)."""
+    # The line break below ends a comment in the statement's last line.
     text = statement.strip().rstrip(";")
     started = time.time()
     record = {"user": user, "statement": statement, "ran_at": dt.datetime.now(dt.timezone.utc)}
     try:
-        rows = spark.sql(f"SELECT * FROM ({text}) LIMIT {max_rows + 1}").collect()
+        rows = spark.sql(f"SELECT * FROM ({text}\n) LIMIT {max_rows + 1}").collect()
         record.update(status="ok", row_count=min(len(rows), max_rows),
                       truncated=len(rows) > max_rows, error=None)
         rows = rows[:max_rows]

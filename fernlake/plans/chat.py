@@ -113,15 +113,19 @@ def flatten_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_profiles_into(spark: SparkSession, store: str, offered: DataFrame,
-                         max_bytes: int = PROFILE_MAX_BYTES) -> DataFrame:
-    """Upsert offered profile rows into ``store``/profiles; rows over ``max_bytes`` skipped.
+                         max_bytes: int | None = None) -> DataFrame:
+    """Upsert offered profile rows into ``store``/profiles.
 
+    With ``max_bytes``, larger rows are set aside in ``profiles_skipped``.
     The new table is written beside the old one and then becomes current,
     so a failed write leaves the stored profiles untouched.
     """
-    sized = offered.withColumn("_size", json_size(offered))
-    too_big = sized.where(F.col("_size") > max_bytes).drop("_size")
-    kept = sized.where(F.col("_size") <= max_bytes).drop("_size")
+    kept = offered
+    if max_bytes is not None:
+        sized = offered.withColumn("_size", json_size(offered))
+        kept = sized.where(F.col("_size") <= max_bytes).drop("_size")
+        sized.where(F.col("_size") > max_bytes).drop("_size").write.mode("append").parquet(
+            f"{store}/profiles_skipped")
     current = read_store(spark, f"{store}/profiles_current")
     version = new_work_dir(spark, "v").rsplit("/", 1)[1]
     stored = None
@@ -131,7 +135,6 @@ def upsert_profiles_into(spark: SparkSession, store: str, offered: DataFrame,
     merged = chat.upsert_profiles(stored, kept)
     target = f"{store}/profiles/{version}"
     merged.write.mode("overwrite").parquet(target)
-    too_big.write.mode("append").parquet(f"{store}/profiles_skipped")
     spark.createDataFrame([(target,)], "path string").write.mode("overwrite").parquet(
         f"{store}/profiles_current")
     return spark.read.parquet(target)
@@ -153,7 +156,8 @@ def missing_profiles(spark: SparkSession, root: str) -> DataFrame:
 def profile_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Upsert fetched profiles into an empty store; report each chat author's profile state."""
     store = new_work_dir(spark, "chat-profiles")
-    table = upsert_profiles_into(spark, store, chat.flatten_profiles(fetches_table(spark, root)))
+    table = upsert_profiles_into(spark, store, chat.flatten_profiles(fetches_table(spark, root)),
+                                 PROFILE_MAX_BYTES)
     authors = (flat_messages(spark, root).where(F.col("author_id") != "")
                .select("author_id").distinct())
     prof = table.select(F.col("user_id").alias("author_id"), F.col("marker").alias("_marker"))
@@ -203,8 +207,7 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
             .where(F.col("id").try_cast(ID_TYPE) > F.col("mark_before")).drop("mark_before"))
     archive_raw_messages_to(spark, kept, f"{store}/raw")
     appended = insert_ignore(spark, f"{store}/messages", chat.flatten_messages(kept), ["id"],
-                             partition_by=("batch_date",), batch_unique=True,
-                             match_partitions=False)
+                             partition_by=("batch_date",), batch_unique=True)
     inserted = appended.groupBy("batch_date", "channel_id").agg(
         F.count(F.lit(1)).alias("inserted"))
     report = (bm.join(inserted, ["batch_date", "channel_id"], "left").select(
@@ -221,6 +224,10 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
                         F.greatest(F.coalesce("old_mark", F.lit(0).cast(ID_TYPE)),
                                    F.coalesce("max_id", F.lit(0).cast(ID_TYPE))).alias("new_mark")))
     added = appended.groupBy("channel_id").agg(F.count(F.lit(1)).alias("total_collected"))
+    if stored_marks is not None:
+        before = stored_marks.select("channel_id", "total_collected")
+        added = added.unionByName(before).groupBy("channel_id").agg(
+            F.sum("total_collected").alias("total_collected"))
     advanced = (advanced.join(added, "channel_id", "left")
                 .withColumn("total_collected",
                             F.coalesce(F.col("total_collected"), F.lit(0)).cast("bigint")))
@@ -232,9 +239,9 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
                          "scan_cursor", "last_collected_at", "total_collected"))
     version = new_work_dir(spark, "m").rsplit("/", 1)[1]
     new_marks.write.mode("overwrite").parquet(f"{store}/_marks_next/{version}")
-    spark.read.parquet(f"{store}/_marks_next/{version}").write.mode("overwrite").parquet(
-        f"{store}/marks")
-    chat.check_chat_batch(raw, marks).write.mode("append").parquet(f"{store}/batch_checks")
+    saved = spark.read.parquet(f"{store}/_marks_next/{version}")
+    saved.write.mode("overwrite").parquet(f"{store}/marks")
+    chat.check_chat_batch(raw, saved).write.mode("append").parquet(f"{store}/batch_checks")
     return report
 
 
@@ -435,6 +442,6 @@ SELECT user_id, fetched_at,
     AS connected_account_count,
   http_status = 404 AS marker, 'users_profile_api' AS source,
   CASE WHEN http_status = 200 THEN body
-       ELSE '{"status":404,"message":"profile unavailable: status=404"}' END AS raw_payload
+       ELSE '{"status":404,"message":"no such profile"}' END AS raw_payload
 FROM f
 """

@@ -45,11 +45,9 @@ def run_enrichment(spark: SparkSession, store: str, targets: DataFrame, response
     insert_ignore(spark, f"{store}/documents",
                   completed.select("category", "object_key", "repo_name", "identifier", "body",
                                    "fetched_at"),
-                  ["object_key"], partition_by=("category",), batch_unique=True,
-                  match_partitions=False)
+                  ["object_key"], partition_by=("category",), batch_unique=True)
     insert_ignore(spark, f"{store}/ledger", completed.select("object_key", "category"),
-                  ["object_key"], partition_by=("category",), batch_unique=True,
-                  match_partitions=False)
+                  ["object_key"], partition_by=("category",), batch_unique=True)
     return outcomes.select("category", "repo_name", "identifier", "object_key", "status",
                            "reason", "http_status")
 

@@ -47,10 +47,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     Constraint propagation is switched off: the typed-table plans carry
     wide generated expressions (payload extraction, sentinel keys) whose
     inferred constraints grow combinatorially once they meet a join, while
-    the filters they would add are already written explicitly.
+    the filters they would add are already written explicitly.  A JSON
+    object that repeats a key is still an object: its last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

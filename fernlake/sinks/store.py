@@ -4,9 +4,8 @@ A store table is a folder of Parquet files, usually partitioned by a date
 column.  Three write modes cover the load jobs:
 
 * :func:`insert_ignore` appends only rows whose key is not stored yet; a
-  repeated key inside the batch keeps its first row.  The anti join also
-  matches on the partition column, so dynamic partition pruning reads only
-  the stored partitions the batch touches.
+  repeated key inside the batch keeps its first row.  The anti join reads
+  only the key columns of the stored rows.
 * :func:`replace_partitions` overwrites exactly the partitions present in
   the batch (dynamic overwrite); other partitions stay.
 * :func:`replace_partition_static` clears one named partition even when the
@@ -73,7 +72,7 @@ LOAD_ID = "load_id"
 def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
                   order: Sequence[Column] | None = None,
                   partition_by: Sequence[str] = ("base_date",),
-                  batch_unique: bool = False, match_partitions: bool = True) -> DataFrame:
+                  batch_unique: bool = False) -> DataFrame:
     """Append rows of ``batch`` whose key is not stored yet; return the appended rows.
 
     A repeated key inside the batch keeps its first row by ``order`` (any
@@ -83,9 +82,9 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     so the rows a load added are read back by partition pruning and the
     batch is never recomputed to count them.
 
-    ``match_partitions=False`` matches stored keys in every partition, for
-    tables where a key can come back under another partition value (a chat
-    message collected again on a later day).
+    A stored key counts in every partition, so a copy that comes back under
+    another partition value (a message collected again on a later day, an
+    event dated to another day) is ignored too.
     """
     key = list(key)
     partition_by = list(partition_by)
@@ -98,8 +97,7 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     stored = read_store(spark, path)
     fresh = firsts
     if stored is not None:
-        join_key = list(dict.fromkeys((partition_by if match_partitions else []) + key))
-        fresh = firsts.join(stored.select(*join_key), join_key, "left_anti")
+        fresh = firsts.join(stored.select(*key), key, "left_anti")
     load_id = _new_load_id()
     (rebalanced(fresh.withColumn(LOAD_ID, F.lit(load_id)), partition_by).write.mode("append")
      .partitionBy(*partition_by, LOAD_ID).parquet(path))
@@ -122,18 +120,22 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_lines(spark: SparkSession, lines: DataFrame, out: str,
                 partition_by: Sequence[str]) -> DataFrame:
-    """Write ``value`` as gzip text lines per partition; return lines written per partition.
+    """Add ``value`` as gzip text lines per partition; return lines written per partition.
 
+    Each call writes files under its own ``load_id`` folder below the
+    partition, so earlier lines stay whatever the session's overwrite mode.
     Rows are rebalanced on the partition columns first so each output folder
     is written by few tasks.  The counts are read back from the written
     files, with the partition columns typed as text, never inferred.
     """
     partition_by = list(partition_by)
+    load_id = _new_load_id()
     (rebalanced(lines.select("value", *partition_by), partition_by)
-     .write.mode("overwrite").partitionBy(*partition_by)
+     .withColumn(LOAD_ID, F.lit(load_id))
+     .write.mode("append").partitionBy(*partition_by, LOAD_ID)
      .option("compression", "gzip").text(out))
-    schema = "value string, " + ", ".join(f"`{c}` string" for c in partition_by)
-    return (spark.read.schema(schema).text(out).groupBy(*partition_by)
+    schema = "value string, " + ", ".join(f"`{c}` string" for c in [*partition_by, LOAD_ID])
+    return (spark.read.schema(schema).text(out).where(F.col(LOAD_ID) == load_id).groupBy(*partition_by)
             .agg(F.count(F.lit(1)).alias("lines")))
 
 

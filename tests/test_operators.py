@@ -255,7 +255,7 @@ def test_merge_patch_policies(spark):
         "lineage_json__set boolean, purpose string, purpose__set boolean, created_at string, "
         "created_at__set boolean")
     got = {r["id"]: r for r in cat.merge_patch(target, patch, "id").collect()}
-    assert got["d1"]["name"] == "name"
+    assert got["d1"]["name"] is None
     assert got["d1"]["lineage_json"] == "lin"
     assert got["d1"]["purpose"] is None
     assert got["d1"]["created_at"] == "2025-01-01"
