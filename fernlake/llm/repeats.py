@@ -20,7 +20,6 @@ by a 64-bit hash within a bucket.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 
 import numpy as np
