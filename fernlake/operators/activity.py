@@ -62,24 +62,30 @@ def filter_time_window(events: DataFrame, start: dt.datetime | str,
                    & (F.col("created_at") < end_ts)))
 
 
-def first_copy_order(columns: Sequence[str] = ("payload_text",)) -> list[Column]:
+def first_copy_order(columns: Sequence[str] = ()) -> list[Column]:
     """Earliest ingestion first; on a tie the archive feed before the polled one.
 
     Copies still tied should be equal; when they are not, the copy that
-    carries its organisation is kept, then the lowest payload text when the
-    rows still carry it, so the choice does not depend on task order.
+    carries its organisation is kept, then the lowest payload digest when the
+    rows carry one, so the choice does not depend on task order.
     """
     order = [F.col("ingested_at").asc(), source_rank(F.col("source")).asc(),
              F.col("org_login").asc_nulls_last()]
-    if "payload_text" in columns:
-        order.append(F.col("payload_text").asc())
+    if "payload_digest" in columns:
+        order.append(F.col("payload_digest").asc())
     return order
 
 
 def one_per_id(events: DataFrame) -> DataFrame:
-    """Drop empty ids and keep the first copy of each event."""
-    return dedup_first(events.where(F.coalesce(F.col("id"), F.lit("")) != ""), ["id"],
-                       first_copy_order(events.columns))
+    """Drop empty ids and keep the first copy of each event.
+
+    Ties are broken by a digest taken before the shuffle, so the payload
+    itself is shuffled only if a later step reads it.
+    """
+    named = events.where(F.coalesce(F.col("id"), F.lit("")) != "")
+    if "payload_text" in events.columns:
+        named = named.withColumn("payload_digest", F.md5("payload_text"))
+    return dedup_first(named, ["id"], first_copy_order(named.columns)).drop("payload_digest")
 
 
 def dedup_events(raw: DataFrame) -> DataFrame:
@@ -97,10 +103,12 @@ def dedup_events(raw: DataFrame) -> DataFrame:
 
 def activity_events(raw: DataFrame, orgs: Iterable[str] | None = DEFAULT_ORGS,
                     sources: Sequence[str] | None = None, known_only: bool = True,
-                    stored_only: bool = True, validated: bool = False) -> DataFrame:
+                    stored_only: bool = True, validated: bool = False,
+                    types: Sequence[str] = ()) -> DataFrame:
     """Valid events, optionally in scope, one per id.
 
     ``validated`` says ``raw`` already holds :func:`valid_events` output.
+    ``types`` keeps only events of these types, before copies are dropped.
 
     ``known_only`` keeps the fourteen routed types; ``stored_only`` drops
     events whose typed rows would be rejected (empty actor login or
@@ -109,6 +117,8 @@ def activity_events(raw: DataFrame, orgs: Iterable[str] | None = DEFAULT_ORGS,
     ev = raw if validated else valid_events(raw)
     if sources is not None:
         ev = ev.where(F.col("source").isin(list(sources)))
+    if types:
+        ev = ev.where(F.col("type").isin(list(types)))
     if orgs is not None:
         ev = filter_scope(ev, orgs)
     ev = one_per_id(ev)
@@ -119,6 +129,106 @@ def activity_events(raw: DataFrame, orgs: Iterable[str] | None = DEFAULT_ORGS,
     return ev
 
 
+# ---------------------------------------------------------------- payload fields
+
+def _logins_of(event_type: str, insiders: bool) -> list[Column]:
+    """Logins an event contributes to the insider set or to the full login set."""
+    actor = F.col("actor_login")
+    if insiders:
+        if event_type == "MemberEvent":
+            p = payload("MemberEvent")
+            return [F.when(p["action"] == "added", p["member"]["login"])]
+        if event_type == "PushEvent":
+            return [actor]
+        if event_type == "PullRequestEvent":
+            return [actor, payload("PullRequestEvent")["pull_request"]["user"]["login"]]
+        if event_type == "PullRequestReviewEvent":
+            return [payload("PullRequestReviewEvent")["review"]["user"]["login"]]
+        if event_type == "PullRequestReviewCommentEvent":
+            return [payload("PullRequestReviewCommentEvent")["comment"]["user"]["login"]]
+        return []
+    logins = [] if event_type == "PullRequestReviewCommentEvent" else [actor]
+    if event_type == "PullRequestEvent":
+        logins.append(payload("PullRequestEvent")["pull_request"]["user"]["login"])
+    elif event_type == "IssuesEvent":
+        logins.append(payload("IssuesEvent")["issue"]["user"]["login"])
+    elif event_type == "IssueCommentEvent":
+        logins.append(payload("IssueCommentEvent")["issue"]["user"]["login"])
+    elif event_type == "MemberEvent":
+        logins.append(payload("MemberEvent")["member"]["login"])
+    return logins
+
+
+def _login_array(insiders: bool) -> Column:
+    expr = F.array().cast("array<string>")
+    for etype in EVENT_TABLES:
+        logins = _logins_of(etype, insiders)
+        if logins:
+            expr = F.when(F.col("type") == etype, F.array(*logins)).otherwise(expr)
+    return expr
+
+
+def _typed_rows() -> Column:
+    """Rows an event yields in its typed table: one per distinct commit or page key, at least one."""
+    def per_item(items: Column) -> Column:
+        return F.greatest(F.coalesce(F.size(items), F.lit(0)), F.lit(1))
+
+    return (F.when(F.col("type") == "PushEvent", per_item(push_commits(payload("PushEvent"))))
+            .when(F.col("type") == "GollumEvent", per_item(wiki_pages(payload("GollumEvent"))))
+            .when(F.col("type").isin(list(EVENT_TABLES)), F.lit(1)).otherwise(F.lit(0)))
+
+
+def _fetch_targets() -> Column:
+    """Detail documents an event points to: its own targets and the people it names."""
+    repo = F.col("repo_name")
+
+    def target(category: str, repo_col: Column, ident: Column) -> Column:
+        return F.struct(F.lit(category).alias("category"), repo_col.alias("repo_name"),
+                        ident.cast("string").alias("identifier"))
+
+    commits = F.transform(push_commits(payload("PushEvent")),
+                          lambda t: target("commits", repo, t["key"]))
+    pages = F.transform(wiki_pages(payload("GollumEvent")),
+                        lambda t: target("wiki", repo, t["key"]))
+    null_repo = F.lit(None).cast("string")
+    users = F.transform(_login_array(insiders=False),
+                        lambda login: target("users", null_repo, login))
+    own = (F.when(F.col("type") == "PushEvent", commits)
+           .when(F.col("type") == "GollumEvent", pages)
+           .when(F.col("type") == "PullRequestEvent", F.array(
+               target("pr-files", repo, payload("PullRequestEvent")["number"])))
+           .when(F.col("type") == "IssuesEvent", F.array(
+               target("issue-comments", repo, payload("IssuesEvent")["issue"]["number"])))
+           .when(F.col("type") == "PullRequestReviewEvent", F.array(
+               target("pr-reviews", repo,
+                      payload("PullRequestReviewEvent")["pull_request"]["number"])))
+           .otherwise(F.array().cast(
+               "array<struct<category:string,repo_name:string,identifier:string>>")))
+    return F.concat(own, users)
+
+
+PAYLOAD_FIELDS = {
+    "insider_logins": lambda: _login_array(insiders=True),
+    "seen_logins": lambda: _login_array(insiders=False),
+    "typed_rows": _typed_rows,
+    "fetch_targets": _fetch_targets,
+}
+
+
+def with_payload_fields(events: DataFrame) -> DataFrame:
+    """Valid events with what the reports below read from payloads, as columns.
+
+    Added before copies are dropped, these narrow columns go through the
+    shuffle in place of the payload; a report's plan keeps only its own.
+    """
+    return events.select("*", *[field().alias(name) for name, field in PAYLOAD_FIELDS.items()])
+
+
+def payload_field(events: DataFrame, name: str) -> Column:
+    """One of ``PAYLOAD_FIELDS``: its column where ``events`` have it, else read from the payload."""
+    return F.col(name) if name in events.columns else PAYLOAD_FIELDS[name]()
+
+
 # ---------------------------------------------------------------- rollups
 
 def daily_stats(events: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
@@ -184,46 +294,10 @@ def volume_anomaly(stats: DataFrame, surge: float = 1.0, drop: float = -0.5) ->
 
 # ---------------------------------------------------------------- people
 
-def _logins_of(event_type: str, insiders: bool) -> list[Column]:
-    """Logins an event contributes to the insider set or to the full login set."""
-    actor = F.col("actor_login")
-    if insiders:
-        if event_type == "MemberEvent":
-            p = payload("MemberEvent")
-            return [F.when(p["action"] == "added", p["member"]["login"])]
-        if event_type == "PushEvent":
-            return [actor]
-        if event_type == "PullRequestEvent":
-            return [actor, payload("PullRequestEvent")["pull_request"]["user"]["login"]]
-        if event_type == "PullRequestReviewEvent":
-            return [payload("PullRequestReviewEvent")["review"]["user"]["login"]]
-        if event_type == "PullRequestReviewCommentEvent":
-            return [payload("PullRequestReviewCommentEvent")["comment"]["user"]["login"]]
-        return []
-    logins = [] if event_type == "PullRequestReviewCommentEvent" else [actor]
-    if event_type == "PullRequestEvent":
-        logins.append(payload("PullRequestEvent")["pull_request"]["user"]["login"])
-    elif event_type == "IssuesEvent":
-        logins.append(payload("IssuesEvent")["issue"]["user"]["login"])
-    elif event_type == "IssueCommentEvent":
-        logins.append(payload("IssueCommentEvent")["issue"]["user"]["login"])
-    elif event_type == "MemberEvent":
-        logins.append(payload("MemberEvent")["member"]["login"])
-    return logins
-
-
-def _login_array(insiders: bool) -> Column:
-    expr = F.array().cast("array<string>")
-    for etype in EVENT_TABLES:
-        logins = _logins_of(etype, insiders)
-        if logins:
-            expr = F.when(F.col("type") == etype, F.array(*logins)).otherwise(expr)
-    return expr
-
-
 def logins(events: DataFrame, insiders: bool) -> DataFrame:
     """Distinct non-empty logins named by the typed rows of ``events``."""
-    return (events.select(F.explode(_login_array(insiders)).alias("login"))
+    field = "insider_logins" if insiders else "seen_logins"
+    return (events.select(F.explode(payload_field(events, field)).alias("login"))
             .where(F.col("login").isNotNull() & (F.col("login") != ""))
             .distinct())
 
@@ -264,11 +338,6 @@ def weighted_interest(events: DataFrame, org: str, k: int = 30) -> DataFrame:
     return ranked.select("rank", "repo_name", "inside", "outside", "score")
 
 
-def push_rows(events: DataFrame) -> Column:
-    """Typed push rows an event yields: one per distinct commit key, at least one."""
-    return F.greatest(F.coalesce(F.size(push_commits(payload("PushEvent"))), F.lit(0)), F.lit(1))
-
-
 def push_cadence(events: DataFrame, org: str, k: int = 30,
                  offset: str = LOCAL_OFFSET) -> DataFrame:
     """Distinct pushes per local day and repository of ``org``, newest days first."""
@@ -282,7 +351,8 @@ def push_cadence(events: DataFrame, org: str, k: int = 30,
 def top_contributors(events: DataFrame, k: int = 10) -> DataFrame:
     """People ranked by commit rows pushed (sentinel rows count, pushes do not)."""
     per_user = (events.where(F.col("type") == "PushEvent")
-                .select(F.col("actor_login").alias("user_login"), push_rows(events).alias("n"))
+                .select(F.col("actor_login").alias("user_login"),
+                        payload_field(events, "typed_rows").alias("n"))
                 .groupBy("user_login").agg(F.sum("n").cast("bigint").alias("commits")))
     order = [F.col("commits").desc(), F.col("user_login").asc()]
     return _ranked(per_user, order, k).select("rank", "user_login", "commits")
@@ -302,31 +372,7 @@ def enrichment_targets(events: DataFrame) -> DataFrame:
     (commit shas, PR and issue numbers, wiki pages) and its logins; the
     union is made distinct once.
     """
-    repo = F.col("repo_name")
-
-    def target(category: str, repo_col: Column, ident: Column) -> Column:
-        return F.struct(F.lit(category).alias("category"), repo_col.alias("repo_name"),
-                        ident.cast("string").alias("identifier"))
-
-    commits = F.transform(push_commits(payload("PushEvent")),
-                          lambda t: target("commits", repo, t["key"]))
-    pages = F.transform(wiki_pages(payload("GollumEvent")),
-                        lambda t: target("wiki", repo, t["key"]))
-    null_repo = F.lit(None).cast("string")
-    users = F.transform(_login_array(insiders=False),
-                        lambda login: target("users", null_repo, login))
-    own = (F.when(F.col("type") == "PushEvent", commits)
-           .when(F.col("type") == "GollumEvent", pages)
-           .when(F.col("type") == "PullRequestEvent", F.array(
-               target("pr-files", repo, payload("PullRequestEvent")["number"])))
-           .when(F.col("type") == "IssuesEvent", F.array(
-               target("issue-comments", repo, payload("IssuesEvent")["issue"]["number"])))
-           .when(F.col("type") == "PullRequestReviewEvent", F.array(
-               target("pr-reviews", repo,
-                      payload("PullRequestReviewEvent")["pull_request"]["number"])))
-           .otherwise(F.array().cast(
-               "array<struct<category:string,repo_name:string,identifier:string>>")))
-    items = events.select(F.explode(F.concat(own, users)).alias("t")).select("t.*")
+    items = events.select(F.explode(payload_field(events, "fetch_targets")).alias("t")).select("t.*")
     items = items.where(F.col("identifier").isNotNull() & (F.col("identifier") != "")
                         & ~_sentinel(F.col("identifier"))).distinct()
     valid = F.when(F.col("category") == "users", F.lit(True)).otherwise(
@@ -345,11 +391,7 @@ def transform_stats(events: DataFrame) -> DataFrame:
     ``events`` is one row per event of any type; unknown types have no table.
     """
     mapping = F.create_map(*[x for kv in EVENT_TABLES.items() for x in map(F.lit, kv)])
-    wiki_rows = F.greatest(F.coalesce(F.size(wiki_pages(payload("GollumEvent"))), F.lit(0)),
-                           F.lit(1))
-    rows = (F.when(F.col("type") == "PushEvent", push_rows(events))
-            .when(F.col("type") == "GollumEvent", wiki_rows)
-            .when(F.col("type").isin(list(EVENT_TABLES)), F.lit(1)).otherwise(F.lit(0)))
+    rows = payload_field(events, "typed_rows")
     rejected = F.when((F.coalesce(F.col("actor_login"), F.lit("")) == "")
                       | (F.coalesce(F.col("repo_name"), F.lit("")) == ""), rows).otherwise(0)
     return (events.select("type", rows.alias("rows"), rejected.alias("rej"))

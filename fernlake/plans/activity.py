@@ -28,12 +28,13 @@ def events_table(spark: SparkSession, root: str) -> DataFrame:
 
 def scoped_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid, in-scope events of both feeds, one per id, of the routed types."""
-    return act.activity_events(events_table(spark, root), orgs=ORGS)
+    return act.activity_events(act.with_payload_fields(valid_events(events_table(spark, root))),
+                               orgs=ORGS, validated=True)
 
 
-def flatten_input(spark: SparkSession, root: str) -> DataFrame:
-    """Valid events of any organisation, one per id, whose rows the tables accept."""
-    return act.activity_events(events_table(spark, root), orgs=None)
+def flatten_input(spark: SparkSession, root: str, event_type: str) -> DataFrame:
+    """Valid events of one type and any organisation, one per id, whose rows the tables accept."""
+    return act.activity_events(events_table(spark, root), orgs=None, types=[event_type])
 
 
 # ------------------------------------------------------------------ envelope level
@@ -132,8 +133,8 @@ def enrichment_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_stats(spark: SparkSession, root: str) -> DataFrame:
     """Events per type entering routing and rows per typed table."""
-    events = act.activity_events(events_table(spark, root), orgs=ORGS, known_only=False,
-                                 stored_only=False)
+    events = act.activity_events(act.with_payload_fields(valid_events(events_table(spark, root))),
+                                 orgs=ORGS, known_only=False, stored_only=False, validated=True)
     return act.transform_stats(events)
 
 
@@ -146,7 +147,7 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ typed tables
 
 def _flattened(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return fl.FLATTENERS[table](flatten_input(spark, root), LOCAL_OFFSET)
+    return fl.FLATTENERS[table](flatten_input(spark, root, fl.TABLE_TYPES[table]), LOCAL_OFFSET)
 
 
 def flatten_push(spark, root):
@@ -326,7 +327,7 @@ firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
              CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
-             coalesce(payload, '{}')) AS rn
+             md5(coalesce(payload, '{}'))) AS rn
     FROM scoped) WHERE rn = 1),
 rollup_input AS (
   SELECT * FROM firsts
@@ -430,9 +431,9 @@ FROM per_user ORDER BY rank LIMIT 10
 _DUCK_FLAT_INPUT = DUCK_VALID_EVENTS + """,
 firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
+    SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY ingested_at,
              CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
-             org.login NULLS LAST, coalesce(payload, '{}')) AS rn
+             org.login NULLS LAST, md5(coalesce(payload, '{}'))) AS rn
     FROM valid WHERE id <> '') WHERE rn = 1 AND actor.login <> '' AND repo.name <> ''),
 flat_input AS (
   SELECT *, id AS event_id, repo.name AS repo_name, org.login AS organization,
@@ -810,7 +811,7 @@ firsts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at,
              CASE source WHEN 'gharchive' THEN 0 WHEN 'rest_api' THEN 1 ELSE 2 END,
-             coalesce(payload, '{}')) AS rn
+             md5(coalesce(payload, '{}'))) AS rn
     FROM scoped) WHERE rn = 1),
 sized AS (
   SELECT *, CASE type WHEN 'PushEvent' THEN '$.commits' WHEN 'GollumEvent' THEN '$.pages' END AS p,
