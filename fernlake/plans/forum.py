@@ -22,7 +22,7 @@ def engagement_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_threads(spark: SparkSession, root: str) -> DataFrame:
-    """Root, depth and path of every comment; each level is checkpointed to the shared folder."""
+    """Root, depth and path of every comment; each round is checkpointed to the shared folder."""
     checkpoint_root(spark)
     (comments,) = _tables(spark, root, "forum_comments")
     return forum.comment_threads(comments, checkpoint=lambda df: df.checkpoint(eager=True))

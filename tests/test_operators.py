@@ -168,6 +168,15 @@ def test_comment_threads_missing_and_foreign_parents(spark):
                    "c4": ("c4", 0, "c4"), "c5": ("c5", 0, "c5"), "c6": ("c5", 1, "c5/c6")}
 
 
+def test_comments_leading_into_a_cycle_become_roots(spark):
+    rows = [("a", "p", "b"), ("b", "p", "a"), ("c", "p", "b"), ("r", "p", None),
+            *((f"d{i}", "p", f"d{i - 1}" if i else "r") for i in range(9))]
+    df = spark.createDataFrame(rows, "id string, post_id string, parent_comment_id string")
+    got = {r["id"]: (r["root_id"], r["depth"]) for r in forum.comment_threads(df).collect()}
+    assert got == {"a": ("a", 0), "b": ("b", 0), "c": ("c", 0), "r": ("r", 0),
+                   **{f"d{i}": ("r", i + 1) for i in range(9)}}
+
+
 def test_bucket_rank_equals_global_rank(spark):
     rows = [(f"2025-06-{d:02d}T{h:02d}:00:00Z", str(i)) for i, (d, h) in
             enumerate(itertools.product(range(1, 6), (1, 5, 5, 23)))] + [(None, "x")]
