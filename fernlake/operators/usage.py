@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 # Free-tier quotas: (group, service, metric, window, aggregate, limit, unit).
 QUOTAS = [
-    ("Workers", "Requests (today)", "requests", "day", "sum", 100_000, "count"),
-    ("D1", "Rows Read (today)", "rows_read", "day", "sum", 5_000_000, "count"),
-    ("D1", "Rows Written (today)", "rows_written", "day", "sum", 100_000, "count"),
-    ("D1", "Storage", "storage_bytes", "day", "sum_of_resources", 5_000_000_000, "bytes"),
-    ("R2", "Storage", "storage_bytes", "day", "max_of_resources", 10_000_000_000, "bytes"),
-    ("R2", "Class A Ops (month)", "class_a", "month", "sum", 1_000_000, "count"),
-    ("R2", "Class B Ops (month)", "class_b", "month", "sum", 10_000_000, "count"),
+    ("Workers", "daily requests", "requests", "day", "sum", 100_000, "count"),
+    ("D1", "daily rows read", "rows_read", "day", "sum", 5_000_000, "count"),
+    ("D1", "daily rows written", "rows_written", "day", "sum", 100_000, "count"),
+    ("D1", "database storage", "storage_bytes", "day", "sum_of_resources", 5_000_000_000, "bytes"),
+    ("R2", "object storage", "storage_bytes", "day", "max_of_resources", 10_000_000_000, "bytes"),
+    ("R2", "monthly write operations", "class_a", "month", "sum", 1_000_000, "count"),
+    ("R2", "monthly read operations", "class_b", "month", "sum", 10_000_000, "count"),
 ]
 
 # Storage operations billed as class B (reads); every other operation is class A.

@@ -145,14 +145,14 @@ def test_usage_rollup_windows_and_threshold(spark):
     out = {(str(r["day"]), r["service_group"], r["service"]): r
            for r in us.usage_rollup(_log(spark, rows)).collect()}
     assert len(out) == 3 * len(us.QUOTAS)
-    req = out[("2025-06-30", "Workers", "Requests (today)")]
+    req = out[("2025-06-30", "Workers", "daily requests")]
     assert req["current"] == 80_000 and req["exceeded"] and req["day_status"] == "WARN"
-    assert out[("2025-06-30", "R2", "Class A Ops (month)")]["current"] == 700_000
-    assert not out[("2025-06-30", "R2", "Class A Ops (month)")]["exceeded"]
-    assert out[("2025-07-01", "R2", "Class A Ops (month)")]["current"] == 50_000
-    assert out[("2025-07-02", "R2", "Class A Ops (month)")]["current"] == 50_000
-    assert out[("2025-07-02", "R2", "Class B Ops (month)")]["current"] == 10
-    assert out[("2025-07-01", "D1", "Storage")]["current"] == 3_500
-    assert out[("2025-07-01", "R2", "Storage")]["current"] == 40
-    assert out[("2025-07-02", "D1", "Rows Written (today)")]["current"] == 0
-    assert out[("2025-07-01", "Workers", "Requests (today)")]["day_status"] == "OK"
+    assert out[("2025-06-30", "R2", "monthly write operations")]["current"] == 700_000
+    assert not out[("2025-06-30", "R2", "monthly write operations")]["exceeded"]
+    assert out[("2025-07-01", "R2", "monthly write operations")]["current"] == 50_000
+    assert out[("2025-07-02", "R2", "monthly write operations")]["current"] == 50_000
+    assert out[("2025-07-02", "R2", "monthly read operations")]["current"] == 10
+    assert out[("2025-07-01", "D1", "database storage")]["current"] == 3_500
+    assert out[("2025-07-01", "R2", "object storage")]["current"] == 40
+    assert out[("2025-07-02", "D1", "daily rows written")]["current"] == 0
+    assert out[("2025-07-01", "Workers", "daily requests")]["day_status"] == "OK"
