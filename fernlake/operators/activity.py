@@ -76,8 +76,8 @@ def first_copy_order(columns: Sequence[str] = ()) -> list[Column]:
     return order
 
 
-def one_per_id(events: DataFrame) -> DataFrame:
-    """Drop empty ids and keep the first copy of each event.
+def one_per_id(events: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Drop empty ids and keep the first copy of each event, or of each ``key``.
 
     Ties are broken by a digest taken before the shuffle, so the payload
     itself is shuffled only if a later step reads it.
@@ -85,7 +85,7 @@ def one_per_id(events: DataFrame) -> DataFrame:
     named = events.where(F.coalesce(F.col("id"), F.lit("")) != "")
     if "payload_text" in events.columns:
         named = named.withColumn("payload_digest", F.md5("payload_text"))
-    return dedup_first(named, ["id"], first_copy_order(named.columns)).drop("payload_digest")
+    return dedup_first(named, key, first_copy_order(named.columns)).drop("payload_digest")
 
 
 def dedup_events(raw: DataFrame) -> DataFrame:
@@ -207,11 +207,16 @@ def _fetch_targets() -> Column:
     return F.concat(own, users)
 
 
+def _creates_repository() -> Column:
+    return (F.col("type") == "CreateEvent") & (payload("CreateEvent")["ref_type"] == "repository")
+
+
 PAYLOAD_FIELDS = {
     "insider_logins": lambda: _login_array(insiders=True),
     "seen_logins": lambda: _login_array(insiders=False),
     "typed_rows": _typed_rows,
     "fetch_targets": _fetch_targets,
+    "creates_repository": _creates_repository,
 }
 
 

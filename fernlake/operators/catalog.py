@@ -28,6 +28,10 @@ DOMAIN_DEFAULTS = {
 }
 OTHER_DOMAIN_DEFAULTS = ("owner-members", "members", "internal")
 
+# The business need that a listing serves by default, by dataset domain.
+BUSINESS_NEEDS = {"github": "GitHub operations review", "discord": "Discord operations review"}
+OTHER_BUSINESS_NEED = "Member health review"
+
 MARKET_DOMAINS = ("github", "discord", "community", "linkedin")
 DATASET_DOCS_PATH = "/api/catalog/datasets/"
 
@@ -202,14 +206,16 @@ def facet_filter(listings: DataFrame, q: str | None = None,
     return listings.where(cond)
 
 
-def facet_values(listings: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """Distinct values of each facet column, for the filter menus."""
-    parts = [listings.select(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value"))
-             for f in facets]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull()).distinct()
+def listing_facets(listings: DataFrame) -> DataFrame:
+    """Every category, domain and default business need in use, with its number of listings."""
+    need = F.lit(OTHER_BUSINESS_NEED)
+    for name, title in BUSINESS_NEEDS.items():
+        need = F.when(F.col("domain") == name, F.lit(title)).otherwise(need)
+    facets = {"category": F.col("category"), "domain": F.col("domain"), "business_need": need}
+    choices = F.array(*[F.struct(F.lit(name).alias("facet"), value.alias("value"))
+                        for name, value in facets.items()])
+    return (listings.select(F.inline(choices)).groupBy("facet", "value")
+            .agg(F.count(F.lit(1)).alias("listings")))
 
 
 def update_listing_titles(listings: DataFrame, datasets: DataFrame, domain: str,

@@ -319,7 +319,7 @@ def recent_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # Statements over the event-level jobs.  ``rollup_input`` is the rollup's input:
 # valid, in-scope events, one per id, of the routed types with a login and a repository.
-_DUCK_ROLLUP_INPUT = DUCK_VALID_EVENTS + """,
+DUCK_ROLLUP_INPUT = DUCK_VALID_EVENTS + """,
 scoped AS (
   SELECT * FROM valid WHERE id <> '' AND org.login IN
     ('tidewater-labs','quarry-works','amberfield','north-kiln','lumen-study','okra-collective')),
@@ -370,9 +370,9 @@ insiders AS (
 insider_set AS (SELECT DISTINCT login FROM insiders WHERE login <> '')
 """
 
-INTERNAL_LOGINS_SQL = _DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + "SELECT login FROM insider_set"
+INTERNAL_LOGINS_SQL = DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + "SELECT login FROM insider_set"
 
-ALL_LOGINS_SQL = _DUCK_ROLLUP_INPUT + """,
+ALL_LOGINS_SQL = DUCK_ROLLUP_INPUT + """,
 seen AS (
   SELECT actor.login AS login FROM rollup_input WHERE type <> 'PullRequestReviewCommentEvent'
   UNION ALL SELECT json_extract_string(payload, '$.pull_request.user.login') FROM rollup_input
@@ -384,7 +384,7 @@ seen AS (
 SELECT DISTINCT login FROM seen WHERE login <> ''
 """
 
-WEIGHTED_INTEREST_SQL = _DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + """,
+WEIGHTED_INTEREST_SQL = DUCK_ROLLUP_INPUT + _DUCK_INSIDERS + """,
 per_repo AS (
   SELECT repo.name AS repo_name,
          count(*) FILTER (WHERE i.login IS NOT NULL) AS inside,
@@ -397,7 +397,7 @@ SELECT CAST(row_number() OVER (ORDER BY 2 * inside + outside DESC, repo_name) AS
 FROM per_repo ORDER BY rank LIMIT 30
 """
 
-PUSH_CADENCE_SQL = _DUCK_ROLLUP_INPUT + """,
+PUSH_CADENCE_SQL = DUCK_ROLLUP_INPUT + """,
 per_day AS (
   SELECT CAST(timezone('UTC', ts_utc) + INTERVAL 9 HOUR AS DATE) AS base_date,
          repo.name AS repo_name, count(DISTINCT id) AS pushes
@@ -407,7 +407,7 @@ SELECT CAST(row_number() OVER (ORDER BY base_date DESC, pushes DESC, repo_name)
 FROM per_day ORDER BY rank LIMIT 30
 """
 
-TOP_CONTRIBUTORS_SQL = _DUCK_ROLLUP_INPUT + """,
+TOP_CONTRIBUTORS_SQL = DUCK_ROLLUP_INPUT + """,
 commits AS (
   SELECT id, actor.login AS user_login,
          CAST(json_extract(payload, '$.commits') AS JSON[]) AS items
@@ -665,7 +665,7 @@ SELECT w.event_id, w.repo_name, w.organization, w.user_login,
 FROM wikis w LEFT JOIN keyed k USING (event_id)
 """
 
-ENRICHMENT_TARGETS_SQL = _DUCK_ROLLUP_INPUT + """,
+ENRICHMENT_TARGETS_SQL = DUCK_ROLLUP_INPUT + """,
 commit_shas AS (
   SELECT r.repo.name AS repo_name, json_extract_string(u.x, '$.sha') AS identifier
   FROM rollup_input r,

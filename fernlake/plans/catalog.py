@@ -8,13 +8,16 @@ single window; the growing tables are never ranked that way.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fernlake.operators import catalog as cat
+from fernlake.operators import deletion
 from fernlake.operators import glossary as gl
 from fernlake.operators import lineage as ln
+from fernlake.operators import profile
 from fernlake.session import checkpoint_root, new_work_dir
 from fernlake.sources.tables import read_table
 
@@ -112,6 +115,43 @@ def facet_filter(spark: SparkSession, root: str) -> DataFrame:
                        "category")
 
 
+def listing_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The marketplace's filter choices with the number of listings behind each."""
+    return cat.listing_facets(cat.derive_listings(datasets_table(spark, root)))
+
+
+PROFILED_TABLES = ("gh_events", "chat_messages", "chat_marks", "chat_profile_fetches",
+                   "member_profiles", "page_views", "forum_posts", "forum_comments", "forum_votes",
+                   "catalog_datasets", "catalog_columns", "glossary_terms")
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks and different values of every column of the landed tables."""
+    return reduce(DataFrame.unionByName,
+                  [profile.column_profile(read_table(spark, root, t), t) for t in PROFILED_TABLES])
+
+
+def delete_with_references(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the chat datasets and the posts that came from chat; outcome per row of five tables.
+
+    The tables as they are after the deletion are written to a new store.
+    """
+    store = new_work_dir(spark, "after-deletion")
+    datasets = datasets_table(spark, root)
+    tables = deletion.delete_with_references(
+        datasets, columns_table(spark, root), cat.derive_listings(datasets),
+        read_table(spark, root, "forum_posts"), read_table(spark, root, "forum_comments"),
+        F.col("domain") == "discord", F.col("source") == "slack",
+        checkpoint=lambda df: df.checkpoint(eager=True))
+    outcomes = []
+    for name, rows in tables.items():
+        rows.where(F.col("outcome") != deletion.DELETED).drop("outcome").write.parquet(f"{store}/{name}")
+        key = (F.concat_ws("/", "dataset_id", "column_name") if name == "catalog_columns"
+               else F.col("id"))
+        outcomes.append(rows.select(F.lit(name).alias("table_name"), key.alias("row_id"), "outcome"))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
 def update_listing_titles(spark: SparkSession, root: str) -> DataFrame:
     """Code-activity listings refreshed from their dataset's name and update time."""
     return cat.update_listing_titles(listings(spark, root), datasets_table(spark, root), "github")
@@ -460,3 +500,36 @@ SELECT id, list_filter(related_terms, lambda x: x IS NULL OR x NOT IN ('gt-0037'
                 false) AS touched
 FROM glossary_terms WHERE id NOT IN ('gt-0037', 'gt-0074')
 """
+
+LISTING_FACETS_SQL = "WITH " + _DUCK_LISTINGS + """
+SELECT facet, value, count(*) AS listings FROM (
+  SELECT 'category' AS facet, category AS value FROM listings
+  UNION ALL SELECT 'domain', domain FROM listings
+  UNION ALL SELECT 'business_need',
+    CASE domain WHEN 'github' THEN 'GitHub operations review'
+                WHEN 'discord' THEN 'Discord operations review'
+                ELSE 'Member health review' END FROM listings)
+GROUP BY facet, value
+"""
+
+DELETE_WITH_REFERENCES_SQL = "WITH RECURSIVE " + _DUCK_LISTINGS + """,
+gone_datasets AS (SELECT id FROM catalog_datasets WHERE domain = 'discord'),
+gone_listings AS (SELECT id FROM listings WHERE dataset_id IN (FROM gone_datasets)),
+gone_posts AS (SELECT id FROM forum_posts WHERE source = 'slack'),
+gone_comments AS (
+  SELECT id FROM forum_comments WHERE post_id IN (FROM gone_posts)
+  UNION SELECT c.id FROM forum_comments c JOIN gone_comments g ON c.parent_comment_id = g.id)
+SELECT 'catalog_datasets' AS table_name, id AS row_id,
+       CASE WHEN id IN (FROM gone_datasets) THEN 'deleted' ELSE 'kept' END AS outcome
+FROM catalog_datasets
+UNION ALL SELECT 'catalog_columns', dataset_id || '/' || column_name,
+       CASE WHEN dataset_id IN (FROM gone_datasets) THEN 'deleted' ELSE 'kept' END FROM catalog_columns
+UNION ALL SELECT 'listings', id,
+       CASE WHEN id IN (FROM gone_listings) THEN 'deleted' ELSE 'kept' END FROM listings
+UNION ALL SELECT 'forum_posts', id,
+       CASE WHEN id IN (FROM gone_posts) THEN 'deleted'
+            WHEN dataset_id IN (FROM gone_datasets) OR listing_id IN (FROM gone_listings)
+            THEN 'unlinked' ELSE 'kept' END FROM forum_posts
+UNION ALL SELECT 'forum_comments', id,
+       CASE WHEN id IN (FROM gone_comments) THEN 'deleted' ELSE 'kept' END FROM forum_comments
+"""

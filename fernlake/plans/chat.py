@@ -16,7 +16,8 @@ from fernlake.operators import chat
 from fernlake.operators.quality import json_size
 from fernlake.operators.ranking import sorted_rank
 from fernlake.session import new_work_dir
-from fernlake.sinks.store import insert_ignore, read_store, write_lines
+from fernlake.sinks.store import insert_ignore, read_store, read_table_rows, write_lines
+from fernlake.sources.files import channel_folder, folder_channel, read_raw_message_archive
 from fernlake.sources.tables import read_table
 
 PROFILE_MAX_BYTES = 100_000
@@ -170,14 +171,15 @@ def profile_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def _raw_lines(raw: DataFrame) -> DataFrame:
     return raw.select(F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("value"),
-                      "channel_name", F.col("batch_date").cast("string").alias("batch_date"))
+                      channel_folder(F.col("channel_name")).alias("channel_name"),
+                      F.col("batch_date").cast("string").alias("batch_date"))
 
 
 def archive_raw_messages_to(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write raw messages unchanged as gzip JSON lines per channel and collection date."""
     written = write_lines(spark, _raw_lines(raw), out, ["channel_name", "batch_date"])
-    return written.select("channel_name", F.col("batch_date").cast("date").alias("batch_date"),
-                          "lines")
+    return written.select(folder_channel(F.col("channel_name")).alias("channel_name"),
+                          F.col("batch_date").cast("date").alias("batch_date"), "lines")
 
 
 def archive_raw_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +188,25 @@ def archive_raw_messages(spark: SparkSession, root: str) -> DataFrame:
                                    new_work_dir(spark, "chat-raw"))
 
 
+def restore_messages(spark: SparkSession, archive: str, store: str) -> DataFrame:
+    """Rebuild the flat message table in ``store`` from archived raw files; return the table.
+
+    Ids already stored are ignored, so restoring again changes nothing.
+    """
+    flat = chat.flatten_messages(read_raw_message_archive(spark, archive))
+    insert_ignore(spark, f"{store}/messages", flat, ["id"], partition_by=("batch_date",),
+                  batch_unique=True)
+    stored = read_table_rows(spark, f"{store}/messages")
+    return flat.limit(0) if stored is None else stored.select(*chat.FLAT_COLUMNS)
+
+
+def restore_chat_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every landed message, then rebuild the flat table from the files alone."""
+    store = new_work_dir(spark, "chat-restore")
+    archive_raw_messages_to(spark, messages_table(spark, root), f"{store}/raw")
+    return restore_messages(spark, f"{store}/raw", store)
+
+
 def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
                       initial_marks: DataFrame) -> DataFrame:
     """Load collection batches (by ``batch_date``, in date order) into ``store``.
