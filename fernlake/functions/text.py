@@ -20,6 +20,18 @@ def collapse_ws(text: Column) -> Column:
     return strip_ws(F.regexp_replace(text, _WS_RUN, " "))
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is judged inside an
+    array and inside an object: nothing can close both early.
+    """
+    def parses(before: str, after: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+
+    return (strip_ws(text) != "") & parses("[", "]") & parses('{"value":', "}")
+
+
 def excerpt(text: Column, limit: int = 200, ellipsis: str = "…") -> Column:
     """Collapsed text cut to ``limit`` code points, with an ellipsis only when cut."""
     flat = collapse_ws(text)

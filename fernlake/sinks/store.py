@@ -15,6 +15,7 @@ column.  Three write modes cover the load jobs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,6 +140,28 @@ def write_lines(spark: SparkSession, lines: DataFrame, out: str,
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def write_named_files(spark: SparkSession, lines: DataFrame, out: str,
+                      compression: str = "none") -> None:
+    """Write ``value`` lines as exactly one file per ``name`` in the folder ``out``.
+
+    For layouts whose readers expect fixed file names; a file is as large as
+    its lines.  Files of the same name are replaced.
+    """
+    work = f"{out}/_writing-{_new_load_id()}"
+    (lines.select("name", "value").repartition("name").write.partitionBy("name")
+     .option("compression", compression).option("maxRecordsPerFile", 0).text(work))
+    jvm = spark.sparkContext._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(work).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(fs_path(work)):
+        if folder.isDirectory():
+            target = fs_path(f"{out}/{unquote(folder.getPath().getName().split('=', 1)[1])}")
+            part = next(f for f in fs.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            fs.delete(target, False)
+            fs.rename(part.getPath(), target)
+    fs.delete(fs_path(work), True)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; an empty ``df`` changes nothing."""
     (rebalanced(df, partition_by).write.mode("overwrite")

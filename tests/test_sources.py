@@ -14,7 +14,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fernlake.functions.text import is_json
 from fernlake.plans import loads
+from fernlake.session import new_work_dir
 from fernlake.sources import files
 from fernlake.sources.tables import read_table
 
@@ -34,10 +36,10 @@ def test_hourly_archive_reads_present_hours_and_reports_missing(spark):
         f.write("not json\n" + _event(4) + "\n")
     with gzip.open(os.path.join(folder, "2025-06-02-0.json.gz"), "wt") as f:
         f.write(_event(5) + "\n")
-    status = {r["hour"]: (r["lines"], r["status"]) for r in
+    status = {r["hour"]: (r["lines"], r["broken"], r["missing"]) for r in
               files.hourly_archive_status(spark, folder, ["2025-06-01"], range(0, 7)).collect()}
-    assert status[0] == (3, "ok") and status[5] == (2, "ok")
-    assert all(status[h] == (0, "failed") for h in (1, 2, 3, 4, 6))
+    assert status[0] == (3, 0, False) and status[5] == (2, 1, False)
+    assert all(status[h] == (0, 0, True) for h in (1, 2, 3, 4, 6))
     events = files.read_archive_events(spark, folder, ["2025-06-01"], [0, 5])
     rows = {r["id"]: r for r in events.collect()}
     assert set(rows) == {"1", "2", "3", "4", None}
@@ -82,3 +84,26 @@ def test_raw_event_archive_round_trip(spark, small_dir):
     assert joined.count() == 0
     assert back.count() == written.where(F.col("owner").isNotNull()).agg(
         F.sum("lines")).first()[0]
+
+
+def test_backfill_loads_files_once_and_notes_what_is_missing(spark):
+    folder = tempfile.mkdtemp(prefix="hourly-")
+    store = new_work_dir(spark, "backfill-test")
+    event = json.loads(_event(1)) | {"org": {"id": 1, "login": "tidewater-labs"}}
+    with gzip.open(os.path.join(folder, "2025-06-01-0.json.gz"), "wt") as f:
+        f.write("\n".join([json.dumps(event), json.dumps(event), json.dumps(event | {"id": None}),
+                           json.dumps([event]), json.dumps(event | {"id": "9"}) + " junk", "{broken"]))
+    for _ in range(2):
+        stats = loads.backfill_archive(spark, store, folder, ["2025-06-01", "2025-06-02"])
+        assert [tuple(r)[1:] for r in stats.collect()] == [
+            ("tidewater-labs", "org-a/r", "WatchEvent", 1)]
+    hours = spark.read.parquet(f"{store}/archive_hours")
+    assert hours.where("missing").count() == 47
+    assert [(r["records"], r["broken"]) for r in hours.where("not missing").collect()] == [(4, 2)]
+
+
+def test_only_a_whole_json_value_is_json(spark):
+    good = ['{"a":1,"a":2}', "null", ' [1] \r', "1", '"x"']
+    bad = ['{"a":1} x', "[1]]", '{"a":1}}', "1,2", '1],[2', '1,"b":2', "", " ", "[1,]"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r["t"] for r in rows.where(is_json(F.col("t"))).collect()] == good
