@@ -38,8 +38,7 @@ def merge_polled_feeds(org_feed: DataFrame, repo_feed: DataFrame, start: dt.date
     """
     depth = org_feed.groupBy("poll_org").agg(F.count(F.lit(1)).alias("_depth"))
     deep = depth if backfill else depth.where(F.col("_depth") >= threshold)
-    # One row per polled organisation: a bounded list.
-    added = repo_feed.join(F.broadcast(deep.select("poll_org")), "poll_org", "left_semi")
+    added = repo_feed.join(deep.select("poll_org"), "poll_org", "left_semi")
     merged = (org_feed.withColumn("feed", F.lit(ORG_FEED))
               .unionByName(added.withColumn("feed", F.lit(REPO_FEED))))
     windowed = filter_time_window(merged.withColumn("_created_raw", F.col("created_at")),

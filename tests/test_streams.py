@@ -49,3 +49,21 @@ def test_after_high_water_restart_emits_no_id_twice(spark, small_dir):
     assert out.count() == out.select("id", "channel_id").distinct().count()
     batch = {r["id"] for r in chat_ops.after_high_water(messages, marks).collect()}
     assert {r["id"] for r in out.collect()} <= batch
+
+
+def test_marks_carry_over_to_files_that_arrive_after_a_restart(spark):
+    work = new_work_dir(spark, "marks-restart")
+    # Made-up message ids; the shorter one is the smaller number but the greater text.
+    schema = "id string, channel_id string"
+    marks = spark.createDataFrame([("a", "n", "5", None, None)],
+                                  "channel_id string, channel_name string, last_message_id string, "
+                                  "scan_cursor string, last_collected_at string")
+    emitted = []
+    for batch in ([("5", "a"), ("9", "a"), ("9", "a"), ("1", "b")],
+                  [("9", "a"), ("10", "a"), ("7", "a"), ("1", "b"), ("2", "b")]):
+        landed = spark.createDataFrame(batch, schema)
+        landed.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        chat_stream.run_after_high_water(spark, f"{work}/landing", landed.schema, marks, f"{work}/out",
+                                         f"{work}/checkpoint")
+        emitted.append(sorted(r["id"] for r in spark.read.parquet(f"{work}/out").collect()))
+    assert emitted == [["1", "9"], ["1", "10", "2", "9"]]
