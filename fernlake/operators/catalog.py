@@ -251,8 +251,14 @@ def nest_children(listings: DataFrame, needs: DataFrame, resources: DataFrame) -
 
 # ------------------------------------------------------------------ search
 
-def search_text(datasets: DataFrame, terms: DataFrame, q: str) -> DataFrame:
+def in_domain(table: DataFrame, domain: str | None) -> DataFrame:
+    """Rows of one domain, or all rows without one."""
+    return table if domain is None else table.where(F.col("domain") == domain)
+
+
+def search_text(datasets: DataFrame, terms: DataFrame, q: str, domain: str | None = None) -> DataFrame:
     """Datasets matching on name or description and terms on term or definition, ranked."""
+    datasets, terms = in_domain(datasets, domain), in_domain(terms, domain)
     ds = (datasets.where(like_folded(F.col("name"), q) | like_folded(F.col("description"), q))
           .select(F.lit("dataset").alias("kind"), "id", "domain", "updated_at"))
     tm = (terms.where(like_folded(F.col("term"), q) | like_folded(F.col("definition"), q))
@@ -263,9 +269,10 @@ def search_text(datasets: DataFrame, terms: DataFrame, q: str) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def search_columns(columns: DataFrame, datasets: DataFrame, q: str) -> DataFrame:
+def search_columns(columns: DataFrame, datasets: DataFrame, q: str,
+                   domain: str | None = None) -> DataFrame:
     """Column descriptions matching on name or description, ranked by dataset update time."""
-    ds = datasets.select(F.col("id").alias("dataset_id"), F.col("updated_at").alias("_upd"))
+    ds = in_domain(datasets, domain).select(F.col("id").alias("dataset_id"), F.col("updated_at").alias("_upd"))
     hits = (columns.where(like_folded(F.col("column_name"), q)
                           | like_folded(F.col("description"), q))
             .select("dataset_id", "column_name").distinct().join(ds, "dataset_id"))
@@ -279,10 +286,10 @@ def column_hit_order() -> list[Column]:
 
 
 def search_all(datasets: DataFrame, columns: DataFrame, terms: DataFrame, q: str,
-               k: int = 5) -> DataFrame:
+               k: int = 5, domain: str | None = None) -> DataFrame:
     """Totals and the top ``k`` of datasets, columns and glossary; every group appears."""
-    text = search_text(datasets, terms, q)
-    cols = search_columns(columns, datasets, q)
+    text = search_text(datasets, terms, q, domain)
+    cols = search_columns(columns, datasets, q, domain)
     hits = (text.select(F.when(F.col("kind") == "dataset", F.lit("datasets"))
                         .otherwise(F.lit("glossary")).alias("group_name"),
                         "rank", F.col("id").alias("item"))
@@ -307,6 +314,13 @@ def preview(table: DataFrame, sort_column: str, key: str, limit: int = 10,
     return top.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
 
 
+def no_preview_reason(table: DataFrame | None) -> str | None:
+    """Why a preview has no rows: no stored table is mapped to it, or the table is empty."""
+    if table is None:
+        return "no stored table"
+    return "empty table" if table.isEmpty() else None
+
+
 # ------------------------------------------------------------------ manifest
 
 def table_manifest(datasets: DataFrame, columns: DataFrame,

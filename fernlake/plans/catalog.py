@@ -19,7 +19,8 @@ from fernlake.operators import glossary as gl
 from fernlake.operators import lineage as ln
 from fernlake.operators import profile
 from fernlake.session import checkpoint_root, new_work_dir
-from fernlake.sources.tables import read_table
+from fernlake.sinks.store import path_exists
+from fernlake.sources.tables import read_table, table_path
 
 SEARCH_QUERY = "ro"
 
@@ -186,6 +187,15 @@ def search_all(spark: SparkSession, root: str) -> DataFrame:
                           terms_table(spark, root), SEARCH_QUERY, 5)
 
 
+def preview_or_reason(spark: SparkSession, root: str, name: str, sort_column: str, key: str = "id",
+                      limit: int = 10) -> tuple[DataFrame | None, str | None]:
+    """The newest rows of a landed table, or the reason why there are none."""
+    landed = path_exists(spark, table_path(root, name))
+    table = read_table(spark, root, name) if landed else None
+    reason = cat.no_preview_reason(table)
+    return (None, reason) if reason else (cat.preview(table, sort_column, key, limit), None)
+
+
 def preview_table(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest forum posts with the table's row count."""
     posts = read_table(spark, root, "forum_posts")

@@ -92,3 +92,26 @@ def test_snapshot_changes_skip_missing_days(spark):
     got = sorted(tuple(r) for r in snapshot_changes(rows, "id", "day").collect())
     assert got == [(day[1], "b", "removed", []), (day[2], "a", "changed", ["w"]),
                    (day[2], "b", "added", [])]
+
+
+def test_search_can_be_narrowed_to_a_domain(spark, small_dir):
+    datasets, columns, terms = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in (
+        "catalog_datasets", "catalog_columns", "glossary_terms")]
+    everything = catalog.cat.search_text(datasets, terms, "ro").collect()
+    github = catalog.cat.search_text(datasets, terms, "ro", domain="github").collect()
+    assert {r["id"] for r in github} == {r["id"] for r in everything if r["domain"] == "github"}
+    totals = {r["group_name"]: r["total"] for r in catalog.cat.search_all(
+        datasets, columns, terms, "ro", domain="github").collect()}
+    assert totals["datasets"] + totals["glossary"] == len(github)
+    assert not any(r["total"] for r in catalog.cat.search_all(
+        datasets, columns, terms, "ro", domain="nowhere").collect())
+
+
+def test_a_preview_without_rows_has_a_reason(spark, small_dir):
+    folder = new_work_dir(spark, "preview")
+    spark.read.parquet(f"{small_dir}/forum_posts.parquet").limit(0).write.parquet(
+        f"{folder}/forum_posts.parquet")
+    assert catalog.preview_or_reason(spark, folder, "forum_posts", "created_at") == (None, "empty table")
+    assert catalog.preview_or_reason(spark, folder, "absent", "created_at") == (None, "no stored table")
+    rows, reason = catalog.preview_or_reason(spark, small_dir, "forum_posts", "created_at")
+    assert reason is None and rows.count() > 0
