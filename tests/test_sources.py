@@ -97,6 +97,8 @@ def test_backfill_loads_files_once_and_notes_what_is_missing(spark):
         stats = loads.backfill_archive(spark, store, folder, ["2025-06-01", "2025-06-02"])
         assert [tuple(r)[1:] for r in stats.collect()] == [
             ("tidewater-labs", "org-a/r", "WatchEvent", 1)]
+    report = spark.read.parquet(f"{store}/load_report")
+    assert sorted((r["rows_added"], r["rows_ignored"]) for r in report.collect()) == [(0, 1), (1, 0)]
     hours = spark.read.parquet(f"{store}/archive_hours")
     assert hours.where("missing").count() == 47
     assert [(r["records"], r["broken"]) for r in hours.where("not missing").collect()] == [(4, 2)]
