@@ -35,11 +35,12 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
     return forum.check_references(posts, comments, datasets)
 
 
-def discussion_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every post with its dataset and upvotes, most popular first."""
+def discussion_feed(spark: SparkSession, root: str, latest: bool = False) -> DataFrame:
+    """Every post with its dataset and upvotes, most popular or latest first."""
     posts, votes, datasets = _tables(spark, root, "forum_posts", "forum_votes", "catalog_datasets")
     rows = forum.discussion_rows(posts, votes, datasets)
-    ranked = sorted_rank(rows, forum.popular_order(), rank_col="position")
+    order = forum.latest_order() if latest else forum.popular_order()
+    ranked = sorted_rank(rows, order, rank_col="position")
     return ranked.select("position", "id", "dataset_name", "upvotes")
 
 

@@ -12,7 +12,7 @@ from conftest import duck_for
 from fernlake.operators import deletion
 from fernlake.operators.profile import column_profile as profile_of
 from fernlake.operators.replica import snapshot_changes
-from fernlake.plans import catalog, chat, replica
+from fernlake.plans import catalog, chat, forum, replica
 from fernlake.session import new_work_dir
 
 
@@ -115,3 +115,10 @@ def test_a_preview_without_rows_has_a_reason(spark, small_dir):
     assert catalog.preview_or_reason(spark, folder, "absent", "created_at") == (None, "no stored table")
     rows, reason = catalog.preview_or_reason(spark, small_dir, "forum_posts", "created_at")
     assert reason is None and rows.count() > 0
+
+
+def test_latest_discussions_come_first(spark, small_dir):
+    feed = forum.discussion_feed(spark, small_dir, latest=True).orderBy("position").collect()
+    expected = duck_for(small_dir).execute(
+        "SELECT id FROM forum_posts ORDER BY TRY_CAST(created_at AS TIMESTAMPTZ) DESC NULLS LAST, id")
+    assert [r["id"] for r in feed] == [r[0] for r in expected.fetchall()]
