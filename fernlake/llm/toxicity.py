@@ -6,8 +6,9 @@ counts support.  A word is judged by its whole form and by its first
 letters, so that inflected forms of one stem help each other.  A single scan
 over a text finds all its maximal segments (stretches whose summed weight no
 extension or cut improves).  The best score that a harmless text of the same
-length reaches by chance follows an extreme-value law; evidence counts
-beyond that, and a logistic curve turns it into a probability.
+length reaches by chance follows an extreme-value law, and so do the second
+best and all others; the summed evidence counts beyond that, and a logistic
+curve turns it into a probability.
 
 Weights and curve are learned from a bounded sample of labelled texts.
 Repeated lines of the sample count once, so copies of a text add no weight.
@@ -40,6 +41,8 @@ SURE = 2.0
 PRIOR_SHARE = 0.02
 #: Words added to a text's length when its best score is compared with chance.
 SHORT = 100
+#: A repeated word is new evidence only this many words after its last use that counted.
+PASSAGE = 50
 #: A task forgets its word weights beyond this number of words.
 TABLE_WORDS = 1_000_000
 
@@ -87,16 +90,17 @@ class WordWeights(dict):
         return value
 
     def scores(self, text: str | None) -> np.ndarray:
-        """Scores of a text's words in order; a repeated word only costs, it is no new evidence."""
+        """Scores of a text's words in order; a word repeated within one passage only costs, it is no new evidence."""
         if len(self) > TABLE_WORDS:
             self.clear()
         words = WORD.findall((text or "").lower())
         scores = np.fromiter(map(self.__getitem__, words), float, len(words))
-        seen = set()
+        counted: dict[str, int] = {}
         for at in np.flatnonzero(scores > 0).tolist():
-            if words[at] in seen:
+            if at - counted.get(words[at], -PASSAGE) < PASSAGE:
                 scores[at] = -COST
-            seen.add(words[at])
+            else:
+                counted[words[at]] = at
         return scores
 
 
@@ -120,11 +124,17 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def beyond_chance(segments: list[float], words: int, chance: float) -> float:
-    """Summed score of the significant segments beyond chance; the best one's if none is."""
+    """Largest summed score of the best segments beyond what as many reach by chance.
+
+    Chance segments grow rarer exponentially with their score, so the bar of
+    the n-th best lies lower by log n.  Many weak segments thus count
+    together, also where a long text's length hides each of them.
+    """
     bar = chance + np.log(words + SHORT)
-    beyond = [s - bar for s in segments]
-    significant = [b for b in beyond if b > 0]
-    return float(sum(significant) if significant else max(beyond, default=-bar))
+    if not segments:
+        return float(-bar)
+    best = np.sort(segments)[::-1]
+    return float(np.cumsum(best - bar + np.log(np.arange(1, len(best) + 1))).max())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
