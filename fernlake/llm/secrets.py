@@ -14,6 +14,7 @@ import binascii
 import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +26,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: A base64 run, also over the lines of an armoured block.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line break, plain or as an escape in a quoted string, and the indentation after it.
+BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*")
+#: A base64 run, also over the lines of an armoured block; the letter of an escape is not part of it.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/]{32,}"
+                     rf"(?:{BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{48,}")
 SSH_MAGIC = b"openssh-key-v1\0"
+#: A DER sequence that starts with a version number of 0 or 1.
+DER_START = re.compile(rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\x00\x01]", re.DOTALL)
 
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "key", "signed")
@@ -92,6 +98,33 @@ def decoded(run: str) -> bytes:
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the private keys in base64; a key may start on any line of a run and ends with its last byte's line."""
+    for run in ENCODED.finditer(text):
+        breaks = [b.span() for b in BREAK.finditer(text, *run.span())]
+        lines = list(zip([run.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), run.end()]))
+        first = 0
+        while first < len(lines):
+            start, end = lines[first]
+            head, last = decoded(text[start:min(end, start + 32)]), first
+            if DER_START.match(head):
+                size = int.from_bytes(head[2:2 + (head[1] & 0x7F)], "big") + 2 + (head[1] & 0x7F) \
+                    if head[1] & 0x80 else head[1] + 2
+                missing = (8 * size + 5) // 6 - (end - start)
+                while missing > 0 and last + 1 < len(lines):
+                    last += 1
+                    missing -= lines[last][1] - lines[last][0]
+            elif head.startswith(SSH_MAGIC):
+                last = len(lines) - 1
+            else:
+                first += 1
+                continue
+            if is_key(decoded("".join(text[a:b] for a, b in lines[first:last + 1]))):
+                yield start, lines[last][1]
+                first = last
+            first += 1
+
+
 def is_token_header(part: str) -> bool:
     """Whether the first part of a signed token is a JSON object that names an algorithm."""
     try:
@@ -106,7 +139,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    spans += [("key", *m.span()) for m in ENCODED.finditer(text) if is_key(decoded(m[0]))]
+    spans += [("key", *span) for span in encoded_keys(text)]
     spans += [("key", *m.span()) for m in HEX_KEY.finditer(text)
               if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     spans += [("signed", *m.span()) for m in SIGNED.finditer(text) if is_token_header(m[1])]
