@@ -57,7 +57,7 @@ CHROME_LABEL = re.compile(
 class Node:
     """A block element: its own text and child elements in order, and its place in the merged tree."""
 
-    __slots__ = ("tag", "kind", "chrome", "items", "slot")
+    __slots__ = ("tag", "kind", "chrome", "inside_article", "items", "slot")
 
     def __init__(self, tag: str, attributes: str, inside_article: bool):
         label = " ".join(filter(None, (g for m in LABEL.findall(attributes) for g in m))) if attributes else ""
@@ -65,6 +65,7 @@ class Node:
         # A header or footer inside an article belongs to the article.
         self.chrome = (tag in CHROME_TAGS and not (inside_article and tag in ("header", "footer"))
                        ) or bool(label and tag not in ("html", "body") and CHROME_LABEL.search(label))
+        self.inside_article = inside_article
         self.items: list = []
         self.slot: Slot | None = None
 
@@ -90,7 +91,7 @@ def parse(html: str) -> Node:
             continue
         while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
             stack.pop()
-        node = Node(tag, m[4], any(n.tag in ("article", "main") for n in stack))
+        node = Node(tag, m[4], stack[-1].inside_article or stack[-1].tag in ("article", "main"))
         stack[-1].items.append(node)
         if tag not in VOID:
             stack.append(node)
@@ -131,40 +132,47 @@ def merged(root: Node) -> Slot:
     return top
 
 
-def align(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
+def align(a: Slot, b: Slot) -> list[tuple[Slot, Slot]]:
     """Simple tree matching: most node pairs of equal kind that keep order and ancestry."""
-    if a.kind != b.kind:
-        return 0, []
-    left, right = list(a.below.values()), list(b.below.values())
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            size, pairs = align(x, y)
-            best[i][j] = max((best[i - 1][j][0], None), (best[i][j - 1][0], None),
-                             (best[i - 1][j - 1][0] + size, pairs) if size else (0, None), key=lambda o: o[0])
-    matched, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        size, pairs = best[i][j]
-        if pairs and size > max(best[i - 1][j][0], best[i][j - 1][0]):
-            matched += pairs
-            i, j = i - 1, j - 1
-        elif best[i - 1][j][0] >= best[i][j - 1][0]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1][0], matched
+    # Siblings differ in kind, so a node has one possible partner.
+    possible = [(a, b)] if a.kind == b.kind else []
+    for x, y in possible:
+        possible.extend((s, y.below[kind]) for kind, s in x.below.items() if kind in y.below)
+    sizes: dict[int, int] = {}
+    chosen: dict[int, list[tuple[Slot, Slot]]] = {}
+    for x, y in reversed(possible):
+        pairs = [(s, y.below[kind]) for kind, s in x.below.items() if kind in y.below]
+        place = {kind: n for n, kind in enumerate(y.below)}
+        places = [place[s.kind] for s, _ in pairs]
+        if places != sorted(places):
+            pairs = _in_order(pairs, places, [sizes[id(s)] for s, _ in pairs])
+        chosen[id(x)] = pairs
+        sizes[id(x)] = 1 + sum(sizes[id(s)] for s, _ in pairs)
+    matched = possible[:1]
+    for x, _ in matched:
+        matched.extend(chosen[id(x)])
+    return matched
+
+
+def _in_order(pairs: list, places: list[int], sizes: list[int]) -> list:
+    """The pairs of largest summed size whose places increase."""
+    best: list[tuple[int, int]] = []
+    for n, place in enumerate(places):
+        size, before = max(((best[m][0], m) for m in range(n) if places[m] < place), default=(0, -1))
+        best.append((size + sizes[n], before))
+    at, kept = max(range(len(best)), key=lambda n: best[n][0]), []
+    while at >= 0:
+        kept.append(pairs[at])
+        at = best[at][1]
+    return kept[::-1]
 
 
 def container(top: Slot, weight: dict[int, int]) -> Slot:
     """The deepest container with ``MAIN_SHARE`` of the weight outside of menus and the like."""
     total: dict[int, int] = {}
-
-    def add(slot: Slot) -> int:
-        own = 0 if slot.chrome else weight.get(id(slot), 0) + sum(map(add, slot.below.values()))
-        total[id(slot)] = own
-        return own
-
-    everything, at = add(top), top
+    for slot in reversed(_all(top)):
+        total[id(slot)] = weight.get(id(slot), 0) + sum(total.get(id(s), 0) for s in slot.below.values())
+    everything, at = total[id(top)], top
     while True:
         inner = [s for s in at.below.values() if s.tag in CONTAINERS and not s.chrome
                  and total[id(s)] >= MAIN_SHARE * everything]
@@ -210,7 +218,7 @@ def extract_group(pages: list[str]) -> list[str]:
     shapes = [tuple(sorted(map(str, t.below))) for t in tops]
     usual = Counter(shapes).most_common(1)[0][0]
     wrapper = tops[shapes.index(usual)]
-    partners = [{id(w): s for w, s in align(wrapper, t)[1]} for t in tops]
+    partners = [{id(w): s for w, s in align(wrapper, t)} for t in tops]
     # Copies of a page say nothing about the template, so equal pages count once.
     texts: dict[int, Counter] = defaultdict(Counter)
     different = set()
