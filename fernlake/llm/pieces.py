@@ -51,10 +51,6 @@ class ChunkTable:
         return text.split(" ")
 
     def add(self, chunks: list[str]) -> None:
-        if self.chars > TABLE_CHARS:
-            self.ids.clear()
-            self.decoded.clear()
-            self.chars = 0
         ids = self.model.encode(chunks, num_threads=1)
         for chunk, own, decoded in zip(chunks, ids, self.model.decode(ids, num_threads=1),
                                        strict=True):
@@ -66,6 +62,11 @@ class ChunkTable:
     def encode(self, texts: list[str]):
         """For each whole text its ids, with begin and end ids, and the text they decode to."""
         for at in range(0, len(texts), TOGETHER):
+            # Ids and decodings of a chunk are looked up apart, so both stay until the texts are done.
+            if self.chars > TABLE_CHARS:
+                self.ids.clear()
+                self.decoded.clear()
+                self.chars = 0
             cut = [self.cut(t) for t in texts[at:at + TOGETHER]]
             found = [list(map(self.ids.get, chunks)) for chunks in cut]
             new = {c for chunks, ids in zip(cut, found) if None in ids
