@@ -4,8 +4,10 @@ Pages of one host share a template.  Each page becomes a tree of its block
 elements, in which repeated siblings (paragraphs, list items) are one node.
 Aligning the trees of same-host pages by simple tree matching shows which
 nodes stay constant (the template) and which vary (the slots).  The content
-is the smallest container that holds the varying text outside of menus,
-headers, adverts and the like; its text is returned block by block.
+is the article element with most of the varying text, or else the smallest
+container that holds all of it outside of menus, headers, adverts and the
+like; its text is returned block by block.  An element named like a menu that
+holds the article, or most of a page without one, is no menu.
 
 A host's pages are dealt into groups of bounded size, so a large host is
 spread over many tasks, and every page takes part in the alignment.
@@ -29,7 +31,7 @@ GROUP = 32
 BROADCAST_HOSTS = 500_000
 #: A node is template if this share of the differing pages (that many at least) agree on its text.
 CONSTANT, WITNESSES = 0.8, 5
-#: Share of the varying text that the content container has to hold.
+#: Share of the varying text that an article element has to hold to be the content.
 MAIN_SHARE = 0.8
 
 TOKEN = re.compile(
@@ -46,6 +48,7 @@ VOID = frozenset(["hr"])
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}}
 CONTAINERS = frozenset("article main section div body html td center".split())
+ARTICLES = ("article", "main")
 CHROME_TAGS = frozenset("nav aside footer header form menu dialog head".split())
 CHROME_LABEL = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|"
@@ -91,7 +94,7 @@ def parse(html: str) -> Node:
             continue
         while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
             stack.pop()
-        node = Node(tag, m[4], stack[-1].inside_article or stack[-1].tag in ("article", "main"))
+        node = Node(tag, m[4], stack[-1].inside_article or stack[-1].tag in ARTICLES)
         stack[-1].items.append(node)
         if tag not in VOID:
             stack.append(node)
@@ -168,19 +171,22 @@ def _in_order(pairs: list, places: list[int], sizes: list[int]) -> list:
 
 
 def container(top: Slot, weight: dict[int, int]) -> Slot:
-    """The deepest container with ``MAIN_SHARE`` of the weight outside of menus and the like."""
+    """The article with ``MAIN_SHARE`` of the weight outside of menus and the like, or the deepest container with all."""
     total: dict[int, int] = {}
     for slot in reversed(_all(top)):
         total[id(slot)] = weight.get(id(slot), 0) + sum(total.get(id(s), 0) for s in slot.below.values())
-    everything, at = total[id(top)], top
-    while True:
-        inner = [s for s in at.below.values() if s.tag in CONTAINERS and not s.chrome
-                 and total[id(s)] >= MAIN_SHARE * everything]
-        if not inner or not everything:
-            return at
-        at = max(inner, key=lambda s: total[id(s)])
-        if at.tag in ("article", "main"):
-            return at
+    everything = total[id(top)]
+    for share in (MAIN_SHARE, 1):
+        at = top
+        while everything:
+            inner = [s for s in at.below.values() if s.tag in CONTAINERS and not s.chrome
+                     and total[id(s)] >= share * everything]
+            if not inner:
+                break
+            at = max(inner, key=lambda s: total[id(s)])
+            if at.tag in ARTICLES:
+                return at
+    return at
 
 
 def main_text(root: Node, chosen: Slot, template: set[int]) -> str:

@@ -14,3 +14,11 @@ def test_alignment_keeps_order():
     a, b = (pages.merged(pages.parse(h)) for h in
             ("<div id=a><p>1</div><ul><li>2</ul><h1>3</h1>", "<h1>3</h1><div id=a><p>1</div><ul><li>2</ul>"))
     assert [x.tag for x, _ in pages.align(a, b)] == ["html", "div", "ul", "p", "li"]
+
+
+def test_text_around_the_largest_container_stays():
+    pages_ = [f"<div class=nav>Home</div><div id=content><h1>Title {i}</h1><p>Lead {i}</p><div class=body>"
+              f"<p>{f'Long text {i}. ' * 30}</p></div></div>" for i in range(8)]
+    for group in (pages_, pages_[:1]):
+        for i, text in enumerate(pages.extract_group(group)):
+            assert text.split("\n")[:2] == [f"Title {i}", f"Lead {i}"] and text.count(f"Long text {i}.") == 30
