@@ -47,7 +47,7 @@ VOID = frozenset(["hr"])
 #: An open element of the key is closed by a start tag of the value.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}}
-CONTAINERS = frozenset("article main section div body html td center".split())
+CONTAINERS = frozenset("article main section div body html td center form".split())
 ARTICLES = ("article", "main")
 CHROME_TAGS = frozenset("nav aside footer header form menu dialog head".split())
 CHROME_LABEL = re.compile(
@@ -56,19 +56,24 @@ CHROME_LABEL = re.compile(
     r"sign-?up|log-?in|share|sharing|social|related|recommended|comments?|comment-?list|disqus|replies|respond|"
     r"widget|toolbar|pagination|pager|complementary|contentinfo|navigation|search)(?:$|[\s_-])", re.IGNORECASE)
 
+#: Comments may be articles and longer than what they comment on.
+REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+
 
 class Node:
     """A block element: its own text and child elements in order, and its place in the merged tree."""
 
-    __slots__ = ("tag", "kind", "chrome", "inside_article", "items", "slot")
+    __slots__ = ("tag", "kind", "chrome", "inside_article", "inside_other", "items", "slot")
 
-    def __init__(self, tag: str, attributes: str, inside_article: bool):
+    def __init__(self, tag: str, attributes: str, inside_article: bool, inside_other: bool = False):
         label = " ".join(filter(None, (g for m in LABEL.findall(attributes) for g in m))) if attributes else ""
         self.tag, self.kind = tag, (tag, re.sub(r"\d+", "#", label))
         # A header or footer inside an article belongs to the article.
+        # An article is named after its subject; only one within another may be a comment or the like.
         self.chrome = (tag in CHROME_TAGS and not (inside_article and tag in ("header", "footer"))
-                       ) or bool(label and tag not in ("html", "body") and CHROME_LABEL.search(label))
-        self.inside_article = inside_article
+                       ) or bool(label and tag not in ("html", "body", "main") and not (tag == "article" and not inside_other)
+                     and CHROME_LABEL.search(label))
+        self.inside_article, self.inside_other = inside_article, inside_other
         self.items: list = []
         self.slot: Slot | None = None
 
@@ -94,7 +99,9 @@ def parse(html: str) -> Node:
             continue
         while len(stack) > 1 and tag in CLOSED_BY.get(stack[-1].tag, ()):
             stack.pop()
-        node = Node(tag, m[4], stack[-1].inside_article or stack[-1].tag in ARTICLES)
+        above = stack[-1]
+        node = Node(tag, m[4], above.inside_article or above.tag in ARTICLES,
+                    above.inside_other or above.tag == "article")
         stack[-1].items.append(node)
         if tag not in VOID:
             stack.append(node)
@@ -104,12 +111,15 @@ def parse(html: str) -> Node:
 
 
 class Slot:
-    """A node of the merged tree: all siblings of one kind, with their text."""
+    """A node of the merged tree: all siblings of one kind, with their text.
+
+    ``marked`` tells whether it is itself a menu or the like, ``chrome`` whether it is or lies in one.
+    """
 
-    __slots__ = ("kind", "tag", "chrome", "parts", "below")
+    __slots__ = ("kind", "tag", "marked", "chrome", "parts", "below")
 
     def __init__(self, node: Node, chrome: bool):
-        self.kind, self.tag, self.chrome = node.kind, node.tag, chrome or node.chrome
+        self.kind, self.tag, self.marked, self.chrome = node.kind, node.tag, node.chrome, chrome or node.chrome
         self.parts: list[str] = []
         self.below: dict[tuple, Slot] = {}
 
@@ -170,6 +180,43 @@ def _in_order(pairs: list, places: list[int], sizes: list[int]) -> list:
     return kept[::-1]
 
 
+def unmark_content(top: Slot, weight: dict[int, int]) -> None:
+    """Takes the mark of menus and the like off the elements around the page's content.
+
+    The content is the heaviest article or main element, if it outweighs what
+    is left of the others; on pages without one, it is what holds most of the weight.
+    """
+    order, above, remarks = [top], {id(top): None}, set()
+    for slot in order:
+        for s in slot.below.values():
+            above[id(s)] = slot
+            if id(slot) in remarks or s.marked and REMARKS.search(s.kind[1]):
+                remarks.add(id(s))
+            order.append(s)
+    total: dict[int, int] = {}
+    for slot in reversed(order):
+        total[id(slot)] = weight.get(id(slot), 0) + sum(total[id(s)] for s in slot.below.values())
+    inside, left = set(), 0
+    for slot in order:
+        if slot.tag in ARTICLES or id(above[id(slot)]) in inside:
+            inside.add(id(slot))
+            left += 0 if slot.chrome else weight.get(id(slot), 0)
+    articles = [s for s in order if s.tag in ARTICLES and total[id(s)]]
+    hidden = [s for s in articles if s.chrome and (id(s) not in remarks or not left)]
+    content = max(hidden, key=lambda s: total[id(s)], default=None)
+    if content and total[id(content)] <= left:
+        content = None
+    if not articles:
+        content = top
+        while inner := [s for s in content.below.values() if 2 * total[id(s)] > total[id(top)]]:
+            content = inner[0]
+    while content:
+        content.marked = False
+        content = above[id(content)]
+    for slot in order:
+        slot.chrome = slot.marked or above[id(slot)] is not None and above[id(slot)].chrome
+
+
 def container(top: Slot, weight: dict[int, int]) -> Slot:
     """The article with ``MAIN_SHARE`` of the weight outside of menus and the like, or the deepest container with all."""
     total: dict[int, int] = {}
@@ -238,13 +285,19 @@ def extract_group(pages: list[str]) -> list[str]:
     constant = {w for w, seen in texts.items() if len(different) >= WITNESSES
                 and (top := seen.most_common(1)[0])[0] and top[1] >= CONSTANT * len(different)}
     varying = {w: sum(len(t) * n for t, n in seen.items()) for w, seen in texts.items() if w not in constant}
+    unmark_content(wrapper, varying)
     chosen = container(wrapper, varying)
+    marked = {id(w): w.marked for w in _all(wrapper, with_chrome=True)}
     out = []
     for root, top, partner in zip(roots, tops, partners):
         own = partner.get(id(chosen))
         template = {id(s) for w, s in partner.items() if w in constant}
+        for w, s in partner.items():
+            s.marked = marked[w]
+        sizes = _sizes(top)
+        unmark_content(top, {s: n for s, n in sizes.items() if s not in template})
         if own is None:
-            own = container(top, _sizes(top))
+            own = container(top, sizes)
         # Where most of the text agrees, the pages are copies of one article, not a template.
         fixed = sum(len(s.text()) for s in _all(own) if id(s) in template)
         if 2 * fixed > sum(len(s.text()) for s in _all(own)):
@@ -253,15 +306,15 @@ def extract_group(pages: list[str]) -> list[str]:
     return out
 
 
-def _all(slot: Slot) -> list[Slot]:
+def _all(slot: Slot, with_chrome: bool = False) -> list[Slot]:
     found = [slot]
     for s in found:
-        found.extend(x for x in s.below.values() if not x.chrome)
+        found.extend(x for x in s.below.values() if with_chrome or not x.chrome)
     return found
 
 
 def _sizes(top: Slot) -> dict[int, int]:
-    return {id(s): len(s.text()) for s in _all(top)}
+    return {id(s): len(s.text()) for s in _all(top, with_chrome=True)}
 
 
 def extract_main_text(df: DataFrame, key: str, url: str, html: str) -> DataFrame:
