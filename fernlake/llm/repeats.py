@@ -11,6 +11,9 @@ on only the groups that can still repeat:
    Anchors that occur in one document only are done.
 2. Runs with a repeated anchor are sent as text, each distinct one once per
    block of documents, and their windows are sorted to full depth.
+3. An anchor may stand in very many different runs, as a phrase shorter than a
+   window does.  Its windows are dealt out by their own hash instead, so equal
+   ones still meet but no task holds them all.
 
 Documents are dealt into blocks of bounded size by hash, and anchors into
 buckets.  Within a block repeats are settled on the spot, so however often a
@@ -21,6 +24,7 @@ by a 64-bit hash within a bucket.
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 #: Bytes of text in a block, and aimed-at bytes behind a bucket.
 BLOCK_BYTES = 8 << 20
 PIECE = 16
+#: Runs of one anchor that may meet in one bucket, about (1 KB each), and those of a block that go uncounted.
+LARGE_RUNS, UNCOUNTED = 20_000, 16
 #: Window starts that are hashed at once.
 SEGMENT = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -71,6 +77,21 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:-rest], least[rest:]) if rest else least
 
 
+def windows_of(runs: bytes, sizes: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every window of the joined runs, in order."""
+    if not len(sizes):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    windows = sizes - length + 1
+    starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(windows) + windows, windows)
+    starts += np.arange(len(starts))
+    return window_hashes(np.frombuffer(runs, np.uint8), length)[starts], np.repeat(places, windows)
+
+
+def packed(repeated: np.ndarray, large: np.ndarray) -> bytes:
+    """Both flags of a bucket's anchors as bits; the second ones only if any is set."""
+    return np.packbits(repeated).tobytes() + (np.packbits(large).tobytes() if large.any() else b"")
+
+
 class Block:
     """The texts of one block in key order, and their runs of windows with one anchor."""
 
@@ -106,7 +127,7 @@ class Block:
             values.append(anchor[new])
         self.start, self.size, self.text = np.concatenate(found).T
         self.anchor = np.concatenate(values)
-        self.distinct, self.which = np.unique(self.anchor, return_inverse=True)
+        self.distinct, self.which, self.runs = np.unique(self.anchor, return_inverse=True, return_counts=True)
         self.bucket = (self.distinct * ODD[4] >> np.uint64(32)).astype(np.int64) % self.buckets
 
     def local(self) -> np.ndarray:
@@ -124,12 +145,21 @@ class Block:
         cuts = np.flatnonzero(np.diff(self.bucket[order])) + 1
         return [(int(self.bucket[n[0]]), n) for n in np.split(order, cuts) if len(n)]
 
-    def repeated(self, answers: dict[int, bytes]) -> np.ndarray:
-        """Flags of the distinct anchors from the answer bits of each bucket."""
-        out = np.zeros(len(self.distinct), bool)
+    def counted(self, numbers: np.ndarray) -> bytes:
+        """Position and number of runs of those anchors that have more than ``UNCOUNTED``."""
+        runs = self.runs[numbers]
+        many = np.flatnonzero(runs > UNCOUNTED)
+        return np.stack([many, runs[many]]).astype(np.int64).tobytes()
+
+    def repeated(self, answers: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each distinct anchor is repeated and is large, from the answer bits of each bucket."""
+        out = np.zeros((2, len(self.distinct)), bool)
         for bucket, numbers in self.by_bucket():
-            out[numbers] = np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=len(numbers))
-        return out
+            bits, size = np.frombuffer(answers[bucket], np.uint8), -(-len(numbers) // 8)
+            out[0, numbers] = np.unpackbits(bits[:size], count=len(numbers))
+            if len(bits) > size:
+                out[1, numbers] = np.unpackbits(bits[size:], count=len(numbers))
+        return out[0], out[1]
 
     def distinct_runs(self, repeated: np.ndarray):
         """Runs with a repeated anchor, and for each the number of its first equal run.
@@ -143,6 +173,38 @@ class Block:
                  zip(runs.tolist(), self.start[runs].tolist(), self.size[runs].tolist())]
         return runs, np.array(first, np.int64), seen
 
+    def large_windows(self, seen: dict[bytes, int], large: np.ndarray) -> LargeWindows:
+        """Takes the runs with a large anchor out of ``seen`` and returns their windows."""
+        runs = [(run, r) for run, r in seen.items() if large[self.which[r]]]
+        for run, _ in runs:
+            del seen[run]
+        members = np.array([r for _, r in runs], np.int64)
+        hashes, places = windows_of(b"".join(run for run, _ in runs), self.size[members] + self.length - 1,
+                                    self.keys[self.text[members]], self.length)
+        distinct, which = np.unique(hashes, return_inverse=True)
+        least = np.full(len(distinct), NO_KEY)
+        np.minimum.at(least, which, places)
+        bucket = (distinct * ODD[5] >> np.uint64(32)).astype(np.int64) % self.buckets
+        return LargeWindows(members, which, places, distinct, least, bucket)
+
+
+@dataclass
+class LargeWindows:
+    """Windows of the runs ``members``, in order, and the distinct ones among them with their smallest key."""
+
+    members: np.ndarray
+    which: np.ndarray
+    places: np.ndarray
+    distinct: np.ndarray
+    least: np.ndarray
+    bucket: np.ndarray
+
+    def by_bucket(self) -> dict[int, np.ndarray]:
+        """Numbers of the distinct windows of each bucket."""
+        order = np.argsort(self.bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(self.bucket[order])) + 1
+        return {int(self.bucket[n[0]]): n for n in np.split(order, cuts) if len(n)}
+
 
 def _rows(rows: list[tuple], names: str, types: list[pa.DataType]) -> pa.Table:
     columns = list(zip(*rows)) if rows else [[] for _ in types]
@@ -166,19 +228,23 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
     rows = df.select(F.pmod(F.xxhash64(key, text), F.lit(blocks)).alias("block"),
                      F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("place"),
                      F.xxhash64(text).alias("tie"), F.coalesce(text, F.lit("")).alias("text"))
-    sent = "block long, bucket long, anchors binary"
+    sent = "block long, bucket long, anchors binary, counted binary"
 
     def send_anchors(texts: pa.Table) -> pa.Table:
         block, number = Block(texts, length, blocks), texts.column("block")[0].as_py()
-        return _rows([(number, b, block.distinct[n].tobytes()) for b, n in block.by_bucket()],
-                     "block bucket anchors", [pa.int64(), pa.int64(), pa.binary()])
+        return _rows([(number, b, block.distinct[n].tobytes(), block.counted(n)) for b, n in block.by_bucket()],
+                     "block bucket anchors counted", [pa.int64(), pa.int64(), pa.binary(), pa.binary()])
 
     def find_repeated(bucket: pa.Table) -> pa.Table:
         own = [np.frombuffer(a, np.uint64) for a in bucket.column("anchors").to_pylist()]
-        ordered = np.sort(np.concatenate(own))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        bits = [np.packbits(np.isin(a, twice)).tobytes() for a in own]
-        return bucket.drop_columns("anchors").append_column("repeated", pa.array(bits, pa.binary()))
+        distinct, blocks_with = np.unique(np.concatenate(own), return_counts=True)
+        twice, runs = distinct[blocks_with > 1], blocks_with * UNCOUNTED
+        for a, counted in zip(own, bucket.column("counted").to_pylist()):
+            at, more = np.frombuffer(counted, np.int64).reshape(2, -1)
+            runs[np.searchsorted(distinct, a[at])] += more
+        large = distinct[(blocks_with > 1) & (runs > LARGE_RUNS)]
+        bits = [packed(np.isin(a, twice), np.isin(a, large)) for a in own]
+        return bucket.drop_columns(["anchors", "counted"]).append_column("repeated", pa.array(bits, pa.binary()))
 
     def answers(table: pa.Table, column: str) -> dict[int, bytes]:
         return dict(zip(table.column("bucket").to_pylist(), table.column(column).to_pylist()))
@@ -187,10 +253,13 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
         if not texts.num_rows:
             return _rows([], names, types)
         block, number = Block(texts, length, blocks), texts.column("block")[0].as_py()
-        repeated = block.local()
+        repeated, large = block.local(), np.zeros(len(block.distinct), bool)
         if found.num_rows:
-            repeated |= block.repeated(answers(found, "repeated"))
+            elsewhere, large = block.repeated(answers(found, "repeated"))
+            repeated |= elsewhere
         _, _, seen = block.distinct_runs(repeated)
+        windows = block.large_windows(seen, large)
+        dealt = windows.by_bucket()
         runs = defaultdict(list)
         for run, r in seen.items():
             runs[int(block.bucket[block.which[r]])].append((run, r))
@@ -198,29 +267,29 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
         for bucket, numbers in block.by_bucket():
             own = runs[bucket]
             places = block.keys[block.text[[r for _, r in own]]] if own else np.empty(0, np.int64)
-            out.append((number, bucket, np.packbits(repeated[numbers]).tobytes(), places.tobytes(),
+            n = dealt.pop(bucket, none)
+            out.append((number, bucket, packed(repeated[numbers], large[numbers]), places.tobytes(),
                         np.array([len(run) for run, _ in own], np.int64).tobytes(),
-                        b"".join(run for run, _ in own)))
+                        b"".join(run for run, _ in own), windows.distinct[n].tobytes(), windows.least[n].tobytes()))
+        out += [(number, bucket, b"", b"", b"", b"", windows.distinct[n].tobytes(), windows.least[n].tobytes())
+                for bucket, n in dealt.items()]
         return _rows(out, names, types)
 
-    names = "block bucket repeated places sizes runs"
-    types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+    none = np.empty(0, np.int64)
+    names = "block bucket repeated places sizes runs windows least"
+    types = [pa.int64(), pa.int64(), *[pa.binary()] * 6]
 
     def sort_windows(bucket: pa.Table) -> pa.Table:
         """Flags, in order, of the windows that also occur under a smaller key."""
         hashes, places, counts = [], [], []
-        for own, sizes, runs in zip(*(bucket.column(c).to_pylist() for c in ("places", "sizes", "runs"))):
-            sizes = np.frombuffer(sizes, np.int64)
-            windows = sizes - length + 1
-            counts.append(int(windows.sum()))
-            if not len(sizes):
-                continue
-            starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(windows) + windows, windows)
-            starts += np.arange(len(starts))
-            hashes.append(window_hashes(np.frombuffer(runs, np.uint8), length)[starts])
-            places.append(np.repeat(np.frombuffer(own, np.int64), windows))
+        for own, sizes, runs, windows, least in zip(
+                *(bucket.column(c).to_pylist() for c in ("places", "sizes", "runs", "windows", "least"))):
+            found, at = windows_of(runs, np.frombuffer(sizes, np.int64), np.frombuffer(own, np.int64), length)
+            hashes += [found, np.frombuffer(windows, np.uint64)]
+            places += [at, np.frombuffer(least, np.int64)]
+            counts.append(len(found) + len(hashes[-1]))
         covered = np.zeros(sum(counts), bool)
-        if hashes:
+        if len(covered):
             hashes, places = np.concatenate(hashes), np.concatenate(places)
             order = np.argsort(hashes, kind="stable")
             new = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
@@ -233,7 +302,9 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
         block = Block(texts, length, blocks)
         gone = np.zeros(len(block.data), bool)
         if found.num_rows:
-            runs, first, seen = block.distinct_runs(block.repeated(answers(found, "repeated")))
+            repeated, large = block.repeated(answers(found, "repeated"))
+            runs, first, seen = block.distinct_runs(repeated)
+            windows = block.large_windows(seen, large)
             flags, bits = {}, answers(found, "covered")
             own = defaultdict(list)
             for r in seen.values():
@@ -242,6 +313,14 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
                 sizes = block.size[members]
                 covered = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=int(sizes.sum()))
                 flags.update(zip(members, np.split(covered.astype(bool), np.cumsum(sizes)[:-1])))
+            earlier = np.zeros(len(windows.distinct), bool)
+            for bucket, n in windows.by_bucket().items():
+                # The flags of these windows follow those of the bucket's runs.
+                before = int(block.size[own[bucket]].sum()) if bucket in own else 0
+                earlier[n] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=before + len(n))[before:]
+            covered = earlier[windows.which] | (windows.least[windows.which] < windows.places)
+            flags.update(zip(windows.members.tolist(),
+                             np.split(covered, np.cumsum(block.size[windows.members])[:-1])))
             edges = np.zeros(len(block.data) + 1, np.int32)
             for r, f in zip(runs.tolist(), first.tolist()):
                 start = block.start[r]
@@ -265,7 +344,8 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
     repeated = (rows.groupBy("block").applyInArrow(send_anchors, sent)
                 .groupBy("bucket").applyInArrow(find_repeated, "block long, bucket long, repeated binary"))
     covered = (rows.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
-        send_runs, "block long, bucket long, repeated binary, places binary, sizes binary, runs binary")
+        send_runs, "block long, bucket long, repeated binary, places binary, sizes binary, runs binary, "
+                   "windows binary, least binary")
         .groupBy("bucket").applyInArrow(sort_windows, "block long, bucket long, repeated binary, covered binary"))
     schema = (f"key {df.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, "
               "n_spans long, kept binary")

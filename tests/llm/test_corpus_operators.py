@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -35,9 +36,10 @@ def expected_left(rows, length):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("block_bytes", [2_000, 1 << 23])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, large_runs", [(2_000, 20_000), (2_000, 40), (1 << 23, 20_000)])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, block_bytes, large_runs):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeats, "LARGE_RUNS", large_runs)
     rng = random.Random(4)
     passages = ["".join(rng.choices("abc é", k=rng.randrange(30, 120))) for _ in range(12)]
     rows = [(rng.randrange(60), "".join(rng.choice([rng.choice(passages), "".join(rng.choices("xyz", k=20))])
@@ -49,6 +51,20 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, block_bytes):
     assert repeats.remove_repeats(df.where("false"), "doc_id", "text").count() == 0
 
 
+def test_windows_of_a_common_phrase_are_spread():
+    """A phrase shorter than a window stands in differing surroundings; the texts are made up."""
+    rng = random.Random(6)
+    around = ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(800)]
+    texts = [a + "Licensed to the public by " + b for a, b in zip(around[::2], around[1::2])]
+    table = pa.table({"place": range(len(texts)), "tie": range(len(texts)), "text": texts})
+    block = repeats.Block(table, 50, buckets=16)
+    large = block.runs > 100
+    _, _, seen = block.distinct_runs(large)
+    windows = block.large_windows(seen, large)
+    shares = [len(n) / len(windows.distinct) for n in windows.by_bucket().values()]
+    assert large.any() and not seen and len(shares) == 16 and max(shares) < 0.1
+
+
 def brute_components(prints, max_bits):
     root = list(range(len(prints)))
 
