@@ -5,7 +5,8 @@ walks its distinct words in sorted order, which is a walk through their trie:
 the best segmentation of a shared prefix is computed once and kept on a
 stack while the words below it are visited.  Each word's end stores the
 number of pieces of its likeliest segmentation, and a text's count is the sum
-over its words.
+over its words.  Line breaks, tabs and further spaces between words are
+pre-tokens of their own.
 
 The unigram model is the public vocabulary itself: pieces are ranked by
 frequency, and rank gives probability by Zipf's law.  A character without a
@@ -15,6 +16,7 @@ piece costs one piece per UTF-8 byte.
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame
 from fernlake.llm.common import key_and_text, map_batches
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+#: A word with the space before it, further spaces, or other white space; spaces are written as marks.
+PRE_TOKEN = re.compile(rf"{MARK}?[^\s{MARK}]+|{MARK}+(?={MARK}[^\s{MARK}])|{MARK}+|\s+")
 #: Score of one byte of a character that has no piece.
 BYTE_SCORE = -20.0
 NO_PIECE = -math.inf
@@ -79,11 +83,17 @@ def count_words(words: list[str], scores: dict[str, float]) -> dict[str, int]:
     return out
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The parts of a text that are segmented on their own; together they are the whole text."""
+    return PRE_TOKEN.findall(MARK + text.replace(" ", MARK)) if text else []
+
+
 def count_tokens(df: DataFrame, key: str, text: str, model_file: str) -> DataFrame:
     """Words and tokens of every whole text.
 
     Returns ``(key, n_words, n_tokens)``, one row per input row; words are
-    separated by white space.  A null or empty text has none of either.
+    separated by white space, which is counted in the tokens.  A null or empty
+    text has none of either.
     """
     scores = piece_scores(Path(model_file).read_bytes())
 
@@ -91,13 +101,14 @@ def count_tokens(df: DataFrame, key: str, text: str, model_file: str) -> DataFra
         known: dict[str, int] = {}
 
         def apply(batch: pa.RecordBatch) -> dict:
-            words = [(t or "").split() for t in batch.column("text").to_pylist()]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            parts = [pre_tokens(t) for t in texts]
             if sum(map(len, known)) > TABLE_CHARS:
                 known.clear()
-            new = {w for own in words for w in own if w not in known}
-            known.update((w[1:], n) for w, n in count_words([MARK + w for w in new], scores).items())
-            return {"key": batch.column("key"), "n_words": list(map(len, words)),
-                    "n_tokens": [sum(map(known.__getitem__, own)) for own in words]}
+            new = {p for own in parts for p in own if p not in known}
+            known.update(count_words(list(new), scores))
+            return {"key": batch.column("key"), "n_words": [len(t.split()) for t in texts],
+                    "n_tokens": [sum(map(known.__getitem__, own)) for own in parts]}
         return apply
 
     rows = key_and_text(df, key, text)
