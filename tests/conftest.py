@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from fernlake.session import build_session
@@ -38,13 +37,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_dir()}/odd"
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every landed table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
-    return con

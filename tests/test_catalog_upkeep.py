@@ -8,12 +8,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
 from fernlake.operators import deletion
 from fernlake.operators.profile import column_profile as profile_of
 from fernlake.operators.replica import snapshot_changes
 from fernlake.plans import catalog, chat, forum, replica
 from fernlake.session import new_work_dir
+from landed_sql import duck_for
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
