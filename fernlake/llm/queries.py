@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fernlake.llm import (decontaminate, language, nearest, pages, pieces, repeats, secrets, simhash,
-                          token_counts, toxicity)
+from fernlake.llm import (alignment, decontaminate, divergence, language, nearest, pages, pieces, repeats, secrets,
+                          shards, simhash, token_counts, toxicity)
 from fernlake.sources.tables import read_table
 
 
@@ -89,3 +89,64 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(read_table(spark, tables, "pages"), "page_id", "url", "html")
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """Distance between the sources of every language, and the words that mark each source."""
+    return divergence.source_divergence(spark, read_table(spark, tables, "documents"), "text", "lang", "source")
+
+
+#: What ``source_differences`` returns, as a DuckDB statement over the landed tables.
+SOURCE_DIFFERENCES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, coalesce(lang, '') AS lang, coalesce(source, '') AS source
+    FROM documents
+), words AS (
+    SELECT doc_id, lang, source,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS total FROM words GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+), languages AS (
+    SELECT lang, count(*)::HUGEINT AS terms, sum(total)::HUGEINT AS size FROM kept GROUP BY lang
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT s.lang, s.source, k.term, k.total, coalesce(c.n, 0)::HUGEINT AS n
+    FROM sources s JOIN kept k USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM words GROUP BY ALL) c USING (lang, source, term)
+), shares AS (
+    SELECT c.lang, c.source, c.term, c.n,
+           1 + 1000000000 * (c.n + 5) // (sum(c.n) OVER (PARTITION BY c.lang, c.source)::HUGEINT + 5 * l.terms) AS p,
+           1 + 1000000000 * (c.total + 5) // (l.size + 5 * l.terms) AS q
+    FROM counts c JOIN languages l USING (lang)
+), pairs AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(d.value, 0)::BIGINT AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN (SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+               FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term GROUP BY ALL) d
+        ON d.lang = a.lang AND d.source = a.source AND d.item = b.source
+), marks AS (
+    SELECT lang, source, 'term' AS part, term AS item, (p - q)::BIGINT AS value FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM (FROM pairs UNION ALL FROM marks) QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"))
+    return shards.deal_by_size(spark, docs, "doc_id", "text_hash", "size", shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    return alignment.align_tokenizers(spark, read_table(spark, tables, "documents"), "doc_id", "text",
+                                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model())
