@@ -4,12 +4,12 @@ Both tokenizers begin a new token at a single space between words, so a
 text's alignment is that of its words one after the other, and each task
 aligns every distinct word once.
 
-Within a word the byte offsets at which tokens end form two sorted lists.
+The byte offsets at which the tokens of many words end form two sorted lists.
 They are intersected by galloping: each end of the shorter list drives a
-search into the longer one that first doubles its steps and then halves
-them.  Common ends cut both token lists into groups, and the difference
-between the ranks of two neighbouring ends is the range of tokens that a
-token overlaps.
+search into the longer one that starts at its word, first doubles its steps
+and then halves them; all searches advance together.  Common ends cut both
+token lists into groups, and the difference between the ranks of two
+neighbouring ends is the range of tokens that a token overlaps.
 
 Two tokens are linked where their bytes overlap.  How many texts link a pair
 of token ids is counted over the whole corpus.
@@ -17,61 +17,64 @@ of token ids is counted over the whole corpus.
 
 from __future__ import annotations
 
+import base64
 import hashlib
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fernlake.llm.common import map_batches, stored
 from fernlake.llm.pieces import MARK, SINGLE_SPACE
 
+#: How a byte-level tokenizer splits a text before it looks for tokens.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of ids is one number: the first id times this, plus the second.
 PAIR = 1 << 32
 #: A task forgets its words beyond so many of their characters.
-TABLE_CHARS = 4_000_000
+TABLE_CHARS = 3_000_000
+#: Texts whose new words are aligned together.
+TOGETHER = 32
 #: Most pairs whose counts are sent to every executor.
 COMMON_PAIRS = 1 << 19
 
 
-def gallop(short: list[int], long: list[int]) -> list[int]:
-    """For each of the sorted ``short`` the number of smaller values in the sorted ``long``."""
-    ranks, at, size = [], 0, len(long)
-    for value in short:
-        step = 1
-        while at + step <= size and long[at + step - 1] < value:
-            step *= 2
-        at = bisect_left(long, value, at + step // 2, min(at + step, size))
-        ranks.append(at)
-    return ranks
+def gallop(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``short`` the number of smaller values in the sorted ``long``.
 
-
-def overlaps(ends: list[int], others: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links ``(token, other token)`` between overlapping tokens, and the ranks behind each common end.
-
-    Both lists end at the last byte of the same text; ``ends`` is the shorter one.
+    Each search goes right from its ``start``; the last value of ``long`` is no smaller than any other.
     """
-    links, cuts, first = [], [], 0
-    for number, rank in enumerate(gallop(ends, others)):
-        links += [(number, other) for other in range(first, rank + 1)]
-        first = rank
-        if others[rank] == ends[number]:
-            first += 1
-            cuts.append((number + 1, first))
-    return links, cuts
+    low, high, step = start.copy(), start.copy(), 1
+    behind = np.flatnonzero(long[high] < short)
+    while len(behind):
+        low[behind] = high[behind] + 1
+        high[behind] = np.minimum(high[behind] + step, len(long) - 1)
+        step *= 2
+        behind = behind[long[high[behind]] < short[behind]]
+    apart = np.flatnonzero(low < high)
+    while len(apart):
+        middle = (low[apart] + high[apart]) // 2
+        less = long[middle] < short[apart]
+        low[apart[less]] = middle[less] + 1
+        high[apart[~less]] = middle[~less]
+        apart = apart[low[apart] < high[apart]]
+    return low
+
+
+def counted(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``counts`` of them."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
 class Aligned(NamedTuple):
-    """Alignment of one word, or of a whole text: its groups as text and its linked pairs of ids."""
+    """Alignment of a text: its groups as text and its linked pairs of ids."""
 
     n_a: int
     n_b: int
@@ -80,82 +83,116 @@ class Aligned(NamedTuple):
     pairs: bytes
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Aligned:
-    """Aligns two encodings of the same bytes by the offsets at which their tokens end."""
-    if len(a) <= len(b):
-        links, cuts = overlaps(ends_a, ends_b)
-        pairs = [a[i] * PAIR + b[j] for i, j in links]
-    else:
-        links, cuts = overlaps(ends_b, ends_a)
-        pairs = [a[i] * PAIR + b[j] for j, i in links]
-        cuts = [(i, j) for j, i in cuts]
-    texts_a, texts_b, groups, i, j = [*map(str, a)], [*map(str, b)], [], 0, 0
-    for next_i, next_j in cuts:
-        groups.append(",".join(texts_a[i:next_i]) + "|" + ",".join(texts_b[j:next_j]))
-        i, j = next_i, next_j
-    return Aligned(len(a), len(b), len(cuts), ";".join(groups), array("q", pairs).tobytes())
+class Tokens:
+    """The tokens of many words, one after the other, and the offsets at which they end."""
 
+    def __init__(self, words: list[list[int]], sizes: np.ndarray):
+        self.counts = np.array([len(w) for w in words])
+        self.ids = np.fromiter(chain.from_iterable(words), np.int64, self.counts.sum())
+        self.ends = np.cumsum(sizes[self.ids])
+        self.word_ends = np.cumsum(self.counts)
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
+    def overlaps(self, other: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Linked tokens of both, the links of each word, and the tokens of both that a common end closes."""
+        ranks = gallop(self.ends, other.ends, np.repeat(other.word_ends - other.counts, self.counts))
+        common = other.ends[ranks] == self.ends
+        first = np.concatenate([[0], (ranks + common)[:-1]])
+        links = ranks - first + 1
+        of_word = np.diff(np.cumsum(links)[self.word_ends - 1], prepend=0)
+        return np.repeat(np.arange(len(links)), links), counted(first, links), of_word, np.flatnonzero(common), ranks[common]
 
-    Printable characters of Latin-1 stand for themselves; the other bytes
-    follow in order from character 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+def byte_level_encoding(rank_file: str) -> tiktoken.Encoding:
+    """A byte-level tokenizer from a file of base64 tokens and their ids."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
 class WordTable:
     """Alignments of the distinct words that a task has met."""
 
-    def __init__(self, byte_level: str, piece_model: bytes):
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
-        alphabet = byte_alphabet()
-        self.first_bytes = {i: bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-                            for token, i in self.first.get_vocab().items()}
+    def __init__(self, byte_level: tiktoken.Encoding, piece_model: bytes):
+        self.first = byte_level
+        self.first_bytes = [b""] * (byte_level.max_token_value + 1)
+        for token in byte_level.token_byte_values():
+            self.first_bytes[byte_level.encode_single_token(token)] = token
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode()
                              for i, p in enumerate(pieces)]
+        self.sizes = [np.array([*map(len, own)]) for own in (self.first_bytes, self.second_bytes)]
+        #: Each id as text, followed by what stands behind it within a group and at the end of its side.
+        self.texts = [f"{i}{after}" for own, marks in ((self.first_bytes, ",|"), (self.second_bytes, ",;"))
+                      for i in range(len(own)) for after in marks]
         self.splits = not any(MARK in p.lstrip(MARK) for p in pieces)
-        self.known: dict[str, Aligned | None] = {}
+        self.known: dict[str, tuple | None] = {}
         self.chars = 0
 
     def words(self, text: str) -> list[str]:
-        return SINGLE_SPACE.split(text) if self.splits else [text]
+        if not self.splits:
+            return [text]
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            return SINGLE_SPACE.split(text)
+        return text.split(" ")
+
+    def align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple]:
+        """What :class:`Aligned` holds, for each word by its two encodings, which stand for the same bytes."""
+        a, b = Tokens(a, self.sizes[0]), Tokens(b, self.sizes[1])
+        if len(a.ids) <= len(b.ids):
+            link_a, link_b, links, last_a, last_b = a.overlaps(b)
+        else:
+            link_b, link_a, links, last_b, last_a = b.overlaps(a)
+        pairs = a.ids[link_a] * PAIR + b.ids[link_b]
+
+        # Groups as text: the A tokens of a group, then its B tokens.
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        texts = np.empty(len(a.ids) + len(b.ids), np.int64)
+        for own, last, before, offset in ((a, last_a, last_b + 1 - size_b, 0),
+                                          (b, last_b, last_a + 1, 2 * len(self.first_bytes))):
+            code = offset + 2 * own.ids
+            code[last] += 1
+            texts[np.arange(len(code)) + np.repeat(before, np.diff(last, prepend=-1))] = code
+        texts = [self.texts[t] for t in texts.tolist()]
+        groups = np.diff(np.searchsorted(last_a, a.word_ends), prepend=0)
+        at_text = at_pair = 0
+        for n_a, n_b, n_groups, n_links in zip(a.counts.tolist(), b.counts.tolist(), groups.tolist(), links.tolist()):
+            yield (n_a, n_b, n_groups, "".join(texts[at_text:at_text + n_a + n_b]),
+                   pairs[at_pair:at_pair + n_links].tobytes())
+            at_text += n_a + n_b
+            at_pair += n_links
 
     def add(self, words: list[str]) -> None:
         """Aligns new words; one that a tokenizer does not give back byte for byte has no alignment."""
+        self.known.update(dict.fromkeys(words))
+        self.chars += sum(map(len, words))
         spaced = [" " + w for w in words]
-        first = self.first.encode_batch_fast(spaced, add_special_tokens=False)
+        first = [*map(self.first.encode_ordinary, spaced)]
         second = self.second.encode(words, num_threads=1)
-        for word, whole, a, b in zip(words, spaced, first, second):
-            a, whole = a.ids, whole.encode()
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            self.known[word] = None
-            if b"".join(a_bytes) == whole == b"".join(b_bytes):
-                self.known[word] = align(a, b, *(list(accumulate(map(len, own))) for own in (a_bytes, b_bytes)))
-        self.chars += sum(map(len, words))
+        a_bytes, b_bytes = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        whole = [(word, a, b) for word, text, a, b in zip(words, spaced, first, second)
+                 if b"".join(map(a_bytes, a)) == text.encode() == b"".join(map(b_bytes, b))]
+        if whole:
+            words, first, second = zip(*whole)
+            self.known.update(zip(words, self.align(first, second)))
 
     def align_texts(self, texts: list[str]) -> Iterator[Aligned]:
         """Alignment of each whole text; empty where a tokenizer does not give the text back."""
-        for text in texts:
+        for at in range(0, len(texts), TOGETHER):
             if self.chars > TABLE_CHARS:
                 self.known.clear()
                 self.chars = 0
-            words = self.words(text) if text else []
-            new = {w for w in words if w not in self.known}
+            cut = [self.words(text) if text else [] for text in texts[at:at + TOGETHER]]
+            new = set().union(*cut) - self.known.keys()
             if new:
                 self.add(list(new))
-            own = [self.known[w] for w in words]
-            if not own or None in own:
-                yield Aligned(0, 0, 0, "", b"")
-            else:
-                n_a, n_b, n_groups, groups, pairs = zip(*own)
-                yield Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(pairs))
+            for words in cut:
+                own = [*map(self.known.__getitem__, words)]
+                if not own or None in own:
+                    yield Aligned(0, 0, 0, "", b"")
+                else:
+                    n_a, n_b, n_groups, groups, pairs = zip(*own)
+                    yield Aligned(sum(n_a), sum(n_b), sum(n_groups), "".join(groups)[:-1], b"".join(pairs))
 
 
 def aligned_texts(df: DataFrame, key: str, text: str, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -164,7 +201,7 @@ def aligned_texts(df: DataFrame, key: str, text: str, byte_level_file: str, piec
     ``pairs`` are the linked pairs of ids, each once, and ``times`` how often
     the text links them.
     """
-    byte_level, piece_model = Path(byte_level_file).read_text(), Path(piece_file).read_bytes()
+    byte_level, piece_model = byte_level_encoding(byte_level_file), Path(piece_file).read_bytes()
 
     def align_batches():
         table = WordTable(byte_level, piece_model)

@@ -149,4 +149,4 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def document_alignments(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two public tokenizers match in every document."""
     return alignment.align_tokenizers(spark, read_table(spark, tables, "documents"), "doc_id", "text",
-                                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model())
+                                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), piece_model())

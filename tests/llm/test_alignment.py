@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -22,14 +22,24 @@ TEXTS = ["plain words here", " leading and  double   spaces ", "line\nbreaks\t\t
 
 @pytest.fixture(scope="module")
 def byte_level() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary file stands for."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
 def by_bytes(texts, byte_level, piece_model):
-    """For every byte the two tokens that cover it; links and groups follow from that."""
-    first, second = Tokenizer.from_file(byte_level), sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    """For every byte the two tokens that cover it; links and groups follow from that.
+
+    The byte-level tokens come from another library and its own file of the same vocabulary.
+    """
+    first, second = Tokenizer.from_file(byte_level.replace(".tiktoken", ".json")), sentencepiece.SentencePieceProcessor(model_file=piece_model)
     first.encode_special_tokens = True
-    alphabet, vocabulary = alignment.byte_alphabet(), {i: t for t, i in first.get_vocab().items()}
+    alphabet, vocabulary = byte_alphabet(), {i: t for t, i in first.get_vocab().items()}
     linked, out = [], []
     for text in texts:
         whole = (" " + (text or "")).encode()
@@ -70,7 +80,9 @@ def test_no_texts(spark, byte_level, piece_model):
     assert alignment.align_tokenizers(spark, docs, "id", "text", byte_level, piece_model).count() == 0
 
 
-@given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)))
-def test_galloping_finds_the_ranks_of_bisection(short, long):
-    short, long = sorted(short), sorted(long)
-    assert alignment.gallop(short, long) == [bisect_left(long, v) for v in short]
+@given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)), st.data())
+def test_galloping_finds_the_ranks_of_bisection(short, long, data):
+    short, long = np.array(sorted(short), int), np.array([*sorted(long), 301])
+    ranks = np.searchsorted(long, short)
+    start = np.array([data.draw(st.integers(0, int(r))) for r in ranks], int)
+    assert alignment.gallop(short, long, start).tolist() == ranks.tolist()
