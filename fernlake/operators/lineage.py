@@ -3,15 +3,17 @@
 A dataset's lineage is stored as JSON in one of two forms: the old list
 form ``{upstream, process, downstream}`` whose items are ids or objects
 naming an id, or the graph form ``{version, nodes, edges}``.  Both are
-normalised to node and edge rows keyed by dataset; graph walks (levels,
-cycles) are level-by-level joins over those rows.
+normalised to node and edge rows keyed by dataset.  Levels and cycles are
+found within each dataset's graph, impact over the joined graph of them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,8 +208,78 @@ def check_graph(datasets: DataFrame) -> DataFrame:
                           & (F.col("dangling_edges") == 0))
 
 
-def lineage_levels(normalized: DataFrame,
-                   checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def _known_edges(rows: DataFrame) -> DataFrame:
+    """Edges between nodes of the dataset graph that holds them."""
+    nodes = rows.where(F.col("element") == "node").select("dataset_id", F.col("element_id").alias("node_id"))
+    return (rows.where(F.col("element") == "edge").select("dataset_id", "source", "target")
+            .join(nodes.withColumnRenamed("node_id", "source"), ["dataset_id", "source"], "left_semi")
+            .join(nodes.withColumnRenamed("node_id", "target"), ["dataset_id", "target"], "left_semi"))
+
+
+def _distances(start: str, steps: dict[str, set[str]], within: set[str]) -> dict[str, int]:
+    """Fewest steps from ``start`` to every node that can be reached ``within`` a set."""
+    found, frontier = {start: 0}, [start]
+    while frontier:
+        frontier = [m for n in frontier for m in steps[n] & within
+                    if m not in found and found.setdefault(m, found[n] + 1)]
+    return found
+
+
+def strong_components(after: dict[str, set[str]], before: dict[str, set[str]]) -> list[set[str]]:
+    """Sets of nodes that reach each other, each behind all those that lead to it.
+
+    Nodes without a predecessor are trimmed off one by one.  What stays is
+    split around any of its nodes: those that lead to it, those that also
+    follow it (its component), the unrelated ones and those that only follow.
+    """
+    out, todo = [], [(set(after), False)]
+    while todo:
+        part, done = todo.pop()
+        if done:
+            out.append(part)
+            continue
+        free = [n for n in part if part.isdisjoint(before[n])]
+        while free:
+            node = free.pop()
+            part.remove(node)
+            out.append({node})
+            free += [n for n in after[node] & part if part.isdisjoint(before[n])]
+        if part:
+            pivot = next(iter(part))
+            behind, ahead = (set(_distances(pivot, steps, part)) for steps in (after, before))
+            todo += [(behind - ahead, False), (part - behind - ahead, False), (behind & ahead, True),
+                     (ahead - behind, False)]
+    return out
+
+
+def graph_levels(centre: str, nodes: set[str], edges: set[tuple[str, str]]) -> dict[str, tuple[int, bool]]:
+    """Level of every node, and whether it lies on a cycle; see :func:`lineage_levels`."""
+    after, before = ({n: set() for n in nodes} for _ in range(2))
+    for source, target in edges:
+        after[source].add(target)
+        before[target].add(source)
+    up = _distances(centre, before, nodes) if centre in nodes else {}
+    longest, cyclic = ({centre: 0} if centre in nodes else {}), set()
+    for component in strong_components(after, before):
+        if len(component) > 1 or any(n in after[n] for n in component):
+            cyclic |= component
+        # Only within a cycle can a path meet itself, so only there are its nodes remembered.
+        paths = {(n, frozenset([n])): longest[n] for n in component & longest.keys()} if len(component) > 1 else {}
+        while paths:
+            longer = {}
+            for (node, seen), length in paths.items():
+                longest[node] = max(longest.get(node, 0), length)
+                for n in after[node] & component - seen if length < MAX_LEVEL else ():
+                    key = n, seen | {n}
+                    longer[key] = max(longer.get(key, 0), length + 1)
+            paths = longer
+        for node in component & longest.keys():
+            for n in after[node] - component:
+                longest[n] = max(longest.get(n, 0), longest[node] + 1)
+    return {n: (min(longest[n], MAX_LEVEL) if n in longest else -up.get(n, 0), n in cyclic) for n in nodes}
+
+
+def lineage_levels(normalized: DataFrame) -> DataFrame:
     """Level and cycle flag of every node of each usable lineage graph.
 
     Downstream level: the most edges on a path from the centre that
@@ -215,84 +287,51 @@ def lineage_levels(normalized: DataFrame,
     fewest edges from the node to the centre.  Downstream wins when a node
     is reachable both ways; the centre and unreachable nodes are 0.  A node
     is in a cycle when a walk from it returns to it.  Edges to unknown
-    nodes are ignored.  Every walk advances one edge per join and
-    ends when it finds nothing new; only downstream levels stop at
-    ``MAX_LEVEL``.  ``checkpoint`` cuts the lineage after each step.
+    nodes are ignored.
+
+    A graph comes from one stored document, so one task holds it whole and
+    all graphs are walked in a single shuffle.
     """
-    rows = normalized.where(F.col("status").isin("ok", "fallback"))
-    nodes = rows.where(F.col("element") == "node").select(
-        "dataset_id", F.col("element_id").alias("node_id"))
-    edges = (rows.where(F.col("element") == "edge")
-             .select("dataset_id", "source", "target")
-             .join(nodes.withColumnRenamed("node_id", "source"), ["dataset_id", "source"],
-                   "left_semi")
-             .join(nodes.withColumnRenamed("node_id", "target"), ["dataset_id", "target"],
-                   "left_semi").distinct())
-    cp = checkpoint or (lambda df: df)
-
-    # Longest simple paths from the centre: extend paths that do not revisit a node.
-    paths = nodes.where(F.col("node_id") == F.col("dataset_id")).select(
-        "dataset_id", "node_id", F.array("node_id").alias("_seen"), F.lit(0).alias("_len"))
-    down_best = []
-    for _ in range(MAX_LEVEL):
-        paths = cp(paths.join(edges.withColumnRenamed("source", "node_id"),
-                              ["dataset_id", "node_id"])
-                   .where(~F.array_contains("_seen", F.col("target")))
-                   .select("dataset_id", F.col("target").alias("node_id"),
-                           F.array_append("_seen", F.col("target")).alias("_seen"),
-                           (F.col("_len") + 1).alias("_len")))
-        if paths.isEmpty():
-            break
-        down_best.append(paths.groupBy("dataset_id", "node_id").agg(F.max("_len").alias("_down")))
-    down = _union_all(down_best, "dataset_id string, node_id string, _down int")
-    down = down.groupBy("dataset_id", "node_id").agg(F.max("_down").alias("_down"))
-
-    # Shortest distance to the centre: breadth-first over reversed edges.
-    frontier = nodes.where(F.col("node_id") == F.col("dataset_id")).select(
-        "dataset_id", "node_id", F.lit(0).alias("_dist"))
-    reached = frontier
-    for step in count(1):
-        frontier = cp(frontier.join(edges.withColumnRenamed("target", "node_id"),
-                                    ["dataset_id", "node_id"])
-                      .select("dataset_id", F.col("source").alias("node_id"))
-                      .join(reached, ["dataset_id", "node_id"], "left_anti").distinct()
-                      .withColumn("_dist", F.lit(step)))
-        if frontier.isEmpty():
-            break
-        reached = reached.unionByName(frontier)
-    up = reached.where(F.col("_dist") > 0)
-
-    # Cycles: walks from every node, one edge per step, until a walk returns home.
-    walks = edges.select("dataset_id", F.col("source").alias("_start"),
-                         F.col("target").alias("node_id"))
-    seen = walks
-    while True:
-        walks = cp(walks.join(edges.withColumnRenamed("source", "node_id"),
-                              ["dataset_id", "node_id"])
-                   .select("dataset_id", "_start", F.col("target").alias("node_id"))
-                   .join(seen, ["dataset_id", "_start", "node_id"], "left_anti").distinct())
-        if walks.isEmpty():
+    def levels(graph: pa.Table) -> pa.Table:
+        rows = graph.to_pylist()
+        dataset = rows[0]["dataset_id"]
+        nodes = {r["element_id"] for r in rows if r["element"] == "node"}
+        edges = {(r["source"], r["target"]) for r in rows if r["element"] == "edge"}
+        found = graph_levels(dataset, nodes, {e for e in edges if nodes.issuperset(e)})
+        return pa.table({"dataset_id": [dataset] * len(found), "node_id": list(found),
+                         "level": pa.array([level for level, _ in found.values()], pa.int32()),
+                         "in_cycle": pa.array([cyclic for _, cyclic in found.values()], pa.bool_())})
+
+    return (normalized.where(F.col("status").isin("ok", "fallback"))
+            .select("dataset_id", "element", "element_id", "source", "target").groupBy("dataset_id")
+            .applyInArrow(levels, "dataset_id string, node_id string, level int, in_cycle boolean"))
+
+
+def lineage_impact(normalized: DataFrame, datasets: DataFrame,
+                   checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Everything downstream of each dataset in the joined lineage graph of all datasets.
+
+    Graphs are joined where they name the same node.  All datasets advance
+    one edge per join, and only over nodes new to them, so the work is that
+    of the result.  ``distance`` is the fewest edges; a dataset never
+    affects itself.  ``checkpoint`` cuts the plan after each step.
+    """
+    cut = checkpoint or (lambda df: df)
+    edges = cut(_known_edges(normalized).where("source <> target").select("source", "target").distinct())
+    catalog = datasets.select(F.col("id").alias("dataset_id")).distinct()
+    frontier = catalog.withColumn("affected_id", F.col("dataset_id"))
+    reached = []
+    for distance in count(1):
+        step = (frontier.join(edges, frontier["affected_id"] == edges["source"])
+                .select("dataset_id", F.col("target").alias("affected_id")).distinct()
+                .where(F.col("affected_id") != F.col("dataset_id")))
+        if reached:
+            step = step.join(reduce(DataFrame.unionByName, reached), ["dataset_id", "affected_id"], "left_anti")
+        frontier = cut(step)
+        if reached and frontier.isEmpty():
             break
-        seen = seen.unionByName(walks)
-    cyclic = (seen.where(F.col("_start") == F.col("node_id"))
-              .select("dataset_id", "node_id").distinct().withColumn("in_cycle", F.lit(True)))
-
-    level = (F.when(F.col("node_id") == F.col("dataset_id"), F.lit(0))
-             .when(F.col("_down").isNotNull(), F.col("_down"))
-             .when(F.col("_dist").isNotNull(), -F.col("_dist"))
-             .otherwise(F.lit(0)))
-    return (nodes.distinct().join(down, ["dataset_id", "node_id"], "left")
-            .join(up, ["dataset_id", "node_id"], "left")
-            .join(cyclic, ["dataset_id", "node_id"], "left")
-            .select("dataset_id", "node_id", level.cast("int").alias("level"),
-                    F.coalesce("in_cycle", F.lit(False)).alias("in_cycle")))
-
-
-def _union_all(frames: list[DataFrame], empty_schema: str) -> DataFrame:
-    if not frames:
-        from pyspark.sql import SparkSession
-        return SparkSession.active().createDataFrame([], empty_schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        reached.append(frontier.withColumn("distance", F.lit(distance)))
+    found = reduce(DataFrame.unionByName, reached)
+    known = catalog.select(F.col("dataset_id").alias("affected_id"), F.lit(True).alias("in_catalog"))
+    return found.join(known, "affected_id", "left").select(
+        "dataset_id", "affected_id", "distance", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))

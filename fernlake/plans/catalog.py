@@ -215,10 +215,15 @@ def assemble_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_levels(spark: SparkSession, root: str) -> DataFrame:
-    """Level and cycle flag of every lineage node; each walk step is checkpointed."""
+    """Level and cycle flag of every lineage node."""
+    return ln.lineage_levels(ln.normalize_lineage(datasets_table(spark, root)))
+
+
+def lineage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Everything downstream that a change to a dataset can affect, across all lineage graphs."""
     checkpoint_root(spark)
-    normalized = ln.normalize_lineage(datasets_table(spark, root)).checkpoint(eager=True)
-    return ln.lineage_levels(normalized, checkpoint=lambda df: df.checkpoint(eager=True))
+    datasets = datasets_table(spark, root)
+    return ln.lineage_impact(ln.normalize_lineage(datasets), datasets, lambda df: df.checkpoint())
 
 
 def check_graph(spark: SparkSession, root: str) -> DataFrame:

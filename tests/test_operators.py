@@ -9,6 +9,7 @@ import datetime as dt
 import hashlib
 import hmac
 import itertools
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -137,6 +138,36 @@ def test_lineage_levels_match_brute_force(spark):
     assert got == _brute_levels(nodes, known, "c")
 
 
+def test_levels_of_random_graphs_match_brute_force():
+    chance = random.Random(5)
+    for size in range(1, 8):
+        for _ in range(60):
+            nodes = [f"n{i}" for i in range(size)]
+            edges = {(chance.choice(nodes), chance.choice(nodes)) for _ in range(chance.randrange(2 * size + 1))}
+            assert lineage.graph_levels("n0", set(nodes), edges) == _brute_levels(nodes, edges, "n0")
+
+
+def test_levels_of_a_dense_graph_without_cycles_take_no_path_enumeration():
+    nodes = [f"n{i:03}" for i in range(45)]
+    levels = lineage.graph_levels("n000", set(nodes), {(a, b) for a in nodes for b in nodes if a < b})
+    assert levels == {n: (i, False) for i, n in enumerate(nodes)}
+
+
+def test_impact_crosses_graphs_and_cycles(spark):
+    graphs = {"a": "a>b a>a b>ghost", "b": "b>c c>a", "c": "c>d", "e": ""}
+    data = []
+    for dataset, text in graphs.items():
+        edges = [e.split(">") for e in text.split()]
+        data += [(dataset, "node", n, None, None, "ok") for n in {dataset, *sum(edges, [])} - {"ghost"}]
+        data += [(dataset, "edge", None, s, t, "ok") for s, t in edges]
+    rows = spark.createDataFrame(data, "dataset_id string, element string, element_id string, "
+                                       "source string, target string, status string")
+    catalog = spark.createDataFrame([(d,) for d in graphs], "id string")
+    assert {tuple(r) for r in lineage.lineage_impact(rows, catalog).collect()} == {
+        ("a", "b", 1, True), ("a", "c", 2, True), ("a", "d", 3, False), ("b", "c", 1, True), ("b", "a", 2, True),
+        ("b", "d", 2, False), ("c", "a", 1, True), ("c", "d", 1, False), ("c", "b", 2, True)}
+
+
 def test_normalize_lineage_forms(spark):
     rows = [("d1", '{"upstream": ["u1", {"datasetId": "u2"}, {"id": "u3"}], "process": ["p"],'
                    ' "downstream": [{"dataset_id": "w1"}, "u1"]}'),

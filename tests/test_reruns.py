@@ -90,8 +90,7 @@ def test_long_lineage_chain_keeps_its_levels(spark):
     data += [("c", "edge", None, b, a, "ok") for a, b in zip(nodes, nodes[1:])]
     graph = spark.createDataFrame(data, "dataset_id string, element string, element_id string, "
                                         "source string, target string, status string")
-    checkpoint_root(spark)
-    levels = lineage.lineage_levels(graph, lambda df: df.checkpoint())
+    levels = lineage.lineage_levels(graph)
     assert levels.where("node_id = 'u55'").first()["level"] == -55
 
 
