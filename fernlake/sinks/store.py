@@ -5,7 +5,7 @@ column.  Three write modes cover the load jobs:
 
 * :func:`insert_ignore` appends only rows whose key is not stored yet; a
   repeated key inside the batch keeps its first row.  The anti join reads
-  only the key columns of the stored rows.
+  only the key columns of the stored rows, and only near the batch's keys.
 * :func:`replace_partitions` overwrites exactly the partitions present in
   the batch (dynamic overwrite); other partitions stay.
 * :func:`replace_partition_static` clears one named partition even when the
@@ -70,10 +70,17 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 LOAD_ID = "load_id"
 
 
+def stored_near(stored: DataFrame, batch: DataFrame, key: Sequence[str],
+                key_range: tuple | None = None) -> DataFrame:
+    """Stored keys that lie between the least and the greatest first key of ``batch``."""
+    least, greatest = key_range or batch.agg(F.min(key[0]), F.max(key[0])).first()
+    return stored.where(F.col(key[0]).between(F.lit(least), F.lit(greatest))).select(*key)
+
+
 def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
                   order: Sequence[Column] | None = None,
                   partition_by: Sequence[str] = ("base_date",),
-                  batch_unique: bool = False) -> DataFrame:
+                  batch_unique: bool = False, key_range: tuple | None = None) -> DataFrame:
     """Append rows of ``batch`` whose key is not stored yet; return the appended rows.
 
     A repeated key inside the batch keeps its first row by ``order`` (any
@@ -83,6 +90,11 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     so the rows a load added are read back by partition pruning and the
     batch is never recomputed to count them.
 
+    Only stored keys between the batch's least and greatest first key are
+    read: Parquet keeps the bounds of every file and row group, so a small
+    load of new events, whose ids grow with time, skips almost the whole
+    store.  ``key_range`` gives these bounds where the caller knows them.
+
     A stored key counts in every partition, so a copy that comes back under
     another partition value (a message collected again on a later day, an
     event dated to another day) is ignored too.
@@ -98,7 +110,7 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     stored = read_store(spark, path)
     fresh = firsts
     if stored is not None:
-        fresh = firsts.join(stored.select(*key), key, "left_anti")
+        fresh = firsts.join(stored_near(stored, batch, key, key_range), key, "left_anti")
     load_id = _new_load_id()
     (rebalanced(fresh.withColumn(LOAD_ID, F.lit(load_id)), partition_by).write.mode("append")
      .partitionBy(*partition_by, LOAD_ID).parquet(path))

@@ -4,7 +4,8 @@ An envelope needs ``id, type, actor.id, actor.login, repo.id, repo.name``
 and a parseable ``created_at``; ``org`` is optional but must carry both id
 and login when present; the payload, when present, must be a JSON object.
 The payload is parsed once into a VARIANT (``payload_v``) that every typed
-flattener reads, so no event is parsed twice.
+flattener reads, so no event is parsed twice.  An event whose payload is too
+large for a VARIANT stays valid; its typed rows lack the payload's fields.
 """
 
 from __future__ import annotations
@@ -30,8 +31,15 @@ def source_rank(source: Column) -> Column:
     return expr
 
 
-def _payload_is_object(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+#: A VARIANT holds at most 128 MB; texts from this size on may be too large for one.
+LARGE_PAYLOAD = 16 << 20
+
+
+def _payload_is_object(text: Column, parsed: Column) -> Column:
+    """Whether the payload is one JSON object; one too large for a VARIANT is only read through."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    large = (F.octet_length(text) >= LARGE_PAYLOAD) & F.ltrim(text).startswith("{") & one_value
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), large, F.lit(False))
 
 
 def stage_envelopes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +61,7 @@ def stage_envelopes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
               F.lit("missing_repo"))
         .when(bad_org, F.lit("bad_org"))
         .when(F.col("created_ts").isNull(), F.lit("bad_time"))
-        .when(F.col("payload").isNotNull() & ~_payload_is_object(F.col("payload_v")),
+        .when(F.col("payload").isNotNull() & ~_payload_is_object(F.col("payload"), F.col("payload_v")),
               F.lit("bad_json"))
     )
     return (

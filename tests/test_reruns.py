@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fernlake.operators import forum, lineage
+from fernlake.operators.activity import STATS_KEY
 from fernlake.plans import adhoc, chat, loads, replica
 from fernlake.session import checkpoint_root, new_work_dir, prepare
-from fernlake.sinks.store import insert_ignore, write_lines
+from fernlake.sinks import journal
+from fernlake.sinks.store import insert_ignore, stored_near, write_lines
 from fernlake.sources.events import stage_envelopes
 from fernlake.sources.tables import read_table
 
@@ -56,6 +58,39 @@ def test_second_chat_load_adds_nothing(spark, small_dir):
     assert rows(spark.read.parquet(f"{store}/marks")) == before
 
 
+def test_a_load_stopped_before_its_refresh_is_made_good(spark, small_dir, monkeypatch):
+    prepare(spark)
+    events = read_table(spark, small_dir, "gh_events")
+
+    def stopped(*args):
+        raise InterruptedError
+
+    def stats(store):
+        return rows(spark.read.parquet(f"{store}/daily_stats").select("base_date", *STATS_KEY[1:], "count"))
+
+    whole, store = (new_work_dir(spark, f"test-{name}") for name in ("undisturbed", "interrupted"))
+    loads.load_events(spark, whole, events)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "refresh_daily_stats", stopped)
+        loads.load_events(spark, store, events)
+    # The next load brings only events that are stored already, and not all of them.
+    added = loads.load_events(spark, store, events.where("source = 'rest_api'"))
+    assert added.count() == 0 and stats(store) == stats(whole)
+    assert journal.unfinished_batches(spark, store, "daily_stats") == []
+
+
+def test_a_small_load_reads_only_keys_near_its_own(spark, capsys):
+    path = new_work_dir(spark, "test-key-range")
+    keys = spark.range(1000).select(F.format_string("%06d", "id").alias("id"), F.lit("2025-06-01").alias("base_date"))
+    insert_ignore(spark, path, keys, ["id"])
+    batch = keys.where("id >= '000998'").unionByName(keys.limit(1).withColumn("id", F.lit("001000")))
+    assert rows(insert_ignore(spark, path, batch, ["id"])) == [("001000", "2025-06-01")]
+    stored = stored_near(spark.read.parquet(path), batch, ["id"])
+    stored.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,000998)" in plan and "LessThanOrEqual(id,001000)" in plan
+
+
 def test_archive_load_without_events(spark, small_dir):
     store = new_work_dir(spark, "test-empty")
     nothing = read_table(spark, small_dir, "gh_events").where("false")
@@ -70,6 +105,17 @@ def test_repeated_json_keys_are_valid(spark, small_dir):
     assert stage_envelopes(doubled).where("reject_reason = 'bad_json'").count() == 0
 
 
+def test_payloads_too_large_to_parse_are_still_objects(spark, small_dir):
+    prepare(spark)
+    # Made-up payloads of 130 MB each: an object, two objects, an object that is cut off, and an array.
+    texts = {"whole": ('{"a": "', '"}'), "two": ('{"a": "', '"}, {}'), "cut": ('{"a": "', '"'), "array": ('["', '"]')}
+    event = read_table(spark, small_dir, "gh_events").where("payload like '{%'").limit(1)
+    for name, (before, after) in texts.items():
+        payload = F.concat(F.lit(before), F.repeat(F.lit("x"), 130_000_000), F.lit(after))
+        found = stage_envelopes(event.withColumn("payload", payload)).select("reject_reason").first()
+        assert found[0] == (None if name == "whole" else "bad_json"), name
+
+
 def test_statement_may_end_in_a_comment(spark):
     found, record = adhoc.run_statement(spark, "SELECT 1 AS n -- one", "someone")
     assert record["status"] == "ok" and found[0]["n"] == 1
