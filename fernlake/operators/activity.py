@@ -21,6 +21,7 @@ from fernlake.operators.dedup import dedup_first
 from fernlake.operators.flatten import (
     EVENT_TABLES, TABLE_TYPES, payload, push_commits, wiki_pages,
 )
+from fernlake.session import checkpoint_root
 from fernlake.sources.events import source_rank, valid_events
 
 # Organisations in scope of the default deployment.
@@ -270,16 +271,12 @@ def volume_anomaly(stats: DataFrame, surge: float = 1.0, drop: float = -0.5) ->
     is not, and 0.0 when both are 0; a zero baseline is never a surge.
     """
     per_day = stats.groupBy("org_name", "base_date").agg(F.sum("count").alias("count"))
-    bounds = stats.agg(F.min("base_date").alias("lo"), F.max("base_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return per_day.select("org_name", "base_date", "count",
-                              F.lit(None).cast("bigint").alias("previous"),
-                              F.lit(None).cast("double").alias("rate"),
-                              F.lit(None).cast("string").alias("status"),
-                              F.lit(None).cast("string").alias("level")).limit(0)
-    spine = (per_day.select("org_name").distinct()
-             .select("org_name", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-                     .alias("base_date")))
+    # Stored once in the shared folder: one narrow row for each organisation and day, read for both uses.
+    checkpoint_root(stats.sparkSession)
+    per_day = per_day.checkpoint(eager=True)
+    bounds = per_day.agg(F.sequence(F.min("base_date"), F.max("base_date")).alias("days"))
+    spine = (per_day.select("org_name").distinct().crossJoin(F.broadcast(bounds))
+             .select("org_name", F.explode("days").alias("base_date")))
     series = (spine.join(per_day, ["org_name", "base_date"], "left")
               .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint")))
     w = Window.partitionBy("org_name").orderBy("base_date")
@@ -423,15 +420,13 @@ def ingest_stats(staged: DataFrame, orgs: Iterable[str] = DEFAULT_ORGS) -> DataF
                 .agg(F.count_if(F.col("counted")).alias("downloaded"),
                      F.count_if(F.col("valid")).alias("parsed"),
                      F.count_if(F.col("valid") & F.col("in_scope")).alias("filtered_in")))
-    bounds = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return per_hour.select("hour_start", "downloaded", "parsed",
-                               (F.col("downloaded") - F.col("parsed")).alias("invalid"),
-                               "filtered_in", F.lit(True).alias("failed")).limit(0)
-    spine = per_hour.sparkSession.range(1).select(F.explode(F.sequence(
-        F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    filled = spine.join(per_hour, "hour_start", "left").na.fill(0, ["downloaded", "parsed",
-                                                                     "filtered_in"])
+    # Hours are few: one row holds all their counts, and the hours between the first and the last come from it.
+    counts = F.struct("downloaded", "parsed", "filtered_in")
+    filled = (per_hour.agg(F.map_from_entries(F.collect_list(F.struct("hour_start", counts))).alias("by_hour"),
+                           F.sequence(F.min("hour_start"), F.max("hour_start"), F.expr("INTERVAL 1 HOUR")).alias("hours"))
+              .select("by_hour", F.explode("hours").alias("hour_start"))
+              .select("hour_start", F.try_element_at("by_hour", "hour_start").alias("counts"))
+              .select("hour_start", "counts.*").na.fill(0))
     return filled.select("hour_start", "downloaded", "parsed",
                          (F.col("downloaded") - F.col("parsed")).alias("invalid"),
                          "filtered_in", (F.col("downloaded") == 0).alias("failed"))

@@ -9,9 +9,12 @@ stored tables, for example).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fernlake.functions.text import contains_folded, like_folded, strip_ws
 from fernlake.functions.times import parse_instant
@@ -139,16 +142,14 @@ def default_resources(listings: DataFrame) -> DataFrame:
 
 
 def listing_view(listings: DataFrame, datasets: DataFrame, columns: DataFrame) -> DataFrame:
-    """Listings joined to their dataset, with a personal-data flag and display position."""
+    """Listings joined to their dataset, with a personal-data flag; ``display_order`` sorts them."""
     pii = (columns.where(F.col("is_pii") == 1).select("dataset_id").distinct()
            .withColumn("has_pii", F.lit(True)))
     ds = datasets.select(F.col("id").alias("dataset_id"), F.col("updated_at").alias("_ds_updated"))
-    joined = (listings.join(ds, "dataset_id").join(pii, "dataset_id", "left")
-              .withColumn("has_pii", F.coalesce(F.col("has_pii"), F.lit(False)))
-              .withColumn("_verified", parse_instant(
-                  F.coalesce(F.col("last_verified_at"), F.col("_ds_updated")))))
-    w = Window.orderBy(*display_order())
-    return joined.withColumn("position", F.row_number().over(w).cast("int"))
+    return (listings.join(ds, "dataset_id").join(pii, "dataset_id", "left")
+            .withColumn("has_pii", F.coalesce(F.col("has_pii"), F.lit(False)))
+            .withColumn("_verified", parse_instant(
+                F.coalesce(F.col("last_verified_at"), F.col("_ds_updated")))))
 
 
 def display_order() -> list[Column]:
@@ -162,10 +163,9 @@ def related_listings(view: DataFrame, k: int = 3) -> DataFrame:
     Each listing is paired only with the first ``k + 1`` listings of its
     domain (itself possibly among them), never with the whole domain.
     """
-    w = Window.partitionBy("domain").orderBy("position")
-    heads = (view.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
-             .select("domain", F.col("id").alias("related_id"),
-                     F.col("position").alias("_rpos")))
+    w = Window.partitionBy("domain").orderBy(*display_order())
+    heads = (view.withColumn("_rpos", F.row_number().over(w)).where(F.col("_rpos") <= k + 1)
+             .select("domain", F.col("id").alias("related_id"), "_rpos"))
     pairs = (view.select(F.col("id").alias("listing_id"), "domain")
              .join(heads, "domain").where(F.col("listing_id") != F.col("related_id")))
     w2 = Window.partitionBy("listing_id").orderBy("_rpos")
@@ -176,8 +176,10 @@ def related_listings(view: DataFrame, k: int = 3) -> DataFrame:
 def domain_summary(view: DataFrame, domains: Sequence[str] = MARKET_DOMAINS) -> DataFrame:
     """Listing count and first listing per domain; domains without listings give 0."""
     spine = view.sparkSession.createDataFrame([(d,) for d in domains], "domain string")
-    per = view.groupBy("domain").agg(F.count(F.lit(1)).alias("listings"),
-                                     F.min_by("id", "position").alias("first_listing_id"))
+    # Display order within a domain as one ascending value; listings never verified come last.
+    newest = F.coalesce(-F.unix_micros("_verified"), F.lit((1 << 63) - 1))
+    per = view.groupBy("domain").agg(F.count(F.lit(1)).alias("listings"), F.min_by(
+        "id", F.struct(newest.alias("newest"), "title", "id")).alias("first_listing_id"))
     return (spine.join(per, "domain", "left")
             .select("domain", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
                     "first_listing_id"))
@@ -191,9 +193,29 @@ def check_listing_slugs(listings: DataFrame) -> DataFrame:
             .select("id", "slug", "expected_slug"))
 
 
+def business_need(domain: Column) -> Column:
+    """The business need that a listing serves by default."""
+    need = F.lit(OTHER_BUSINESS_NEED)
+    for name, title in BUSINESS_NEEDS.items():
+        need = F.when(domain == name, F.lit(title)).otherwise(need)
+    return need
+
+
+def with_labels(listings: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Listings with the ``tags`` of their dataset, each once, and the ``business_needs`` they serve."""
+    tags = datasets.select(F.col("id").alias("dataset_id"), F.array_distinct(parse_tags(F.col("tags"))).alias("tags"))
+    return (listings.join(tags, "dataset_id", "left")
+            .withColumns({"tags": F.coalesce("tags", F.array().cast("array<string>")),
+                          "business_needs": F.array(business_need(F.col("domain")))}))
+
+
 def facet_filter(listings: DataFrame, q: str | None = None,
                  facets: Mapping[str, str] | None = None) -> DataFrame:
-    """Listings containing the lower-cased ``q`` in a text field and equal on every facet."""
+    """Listings containing the lower-cased ``q`` in a text field and matching every facet.
+
+    A facet is a column: one that holds a single value must equal the
+    facet's, a list (see :func:`with_labels`) must contain it.
+    """
     cond = F.lit(True)
     if q:
         fields = ["title", "description", "slug", "dataset_id"]
@@ -202,16 +224,24 @@ def facet_filter(listings: DataFrame, q: str | None = None,
             hit = hit | contains_folded(F.col(f), q)
         cond = cond & hit
     for col, value in (facets or {}).items():
-        cond = cond & (F.col(col) == value)
+        holds_list = isinstance(listings.schema[col].dataType, ArrayType)
+        cond = cond & (F.array_contains(col, F.lit(value)) if holds_list else F.col(col) == value)
     return listings.where(cond)
 
 
+def listings_by_label(labelled: DataFrame) -> DataFrame:
+    """For every tag and business need in use, the listings that carry it."""
+    def labels(column: str, facet: str) -> Column:
+        return F.transform(column, lambda value: F.struct(F.lit(facet).alias("facet"), value.alias("value")))
+
+    return labelled.select(F.inline(F.concat(labels("tags", "tag"), labels("business_needs", "business_need"))),
+                           "dataset_id", "title")
+
+
 def listing_facets(listings: DataFrame) -> DataFrame:
     """Every category, domain and default business need in use, with its number of listings."""
-    need = F.lit(OTHER_BUSINESS_NEED)
-    for name, title in BUSINESS_NEEDS.items():
-        need = F.when(F.col("domain") == name, F.lit(title)).otherwise(need)
-    facets = {"category": F.col("category"), "domain": F.col("domain"), "business_need": need}
+    facets = {"category": F.col("category"), "domain": F.col("domain"),
+              "business_need": business_need(F.col("domain"))}
     choices = F.array(*[F.struct(F.lit(name).alias("facet"), value.alias("value"))
                         for name, value in facets.items()])
     return (listings.select(F.inline(choices)).groupBy("facet", "value")
@@ -256,49 +286,49 @@ def in_domain(table: DataFrame, domain: str | None) -> DataFrame:
     return table if domain is None else table.where(F.col("domain") == domain)
 
 
+def newest_first(*ties: str) -> list[Column]:
+    """Search hits by the time of their last update, then by the named columns."""
+    return [F.col("updated").desc_nulls_last(), *(F.col(c).asc() for c in ties)]
+
+
 def search_text(datasets: DataFrame, terms: DataFrame, q: str, domain: str | None = None) -> DataFrame:
-    """Datasets matching on name or description and terms on term or definition, ranked."""
-    datasets, terms = in_domain(datasets, domain), in_domain(terms, domain)
-    ds = (datasets.where(like_folded(F.col("name"), q) | like_folded(F.col("description"), q))
-          .select(F.lit("dataset").alias("kind"), "id", "domain", "updated_at"))
-    tm = (terms.where(like_folded(F.col("term"), q) | like_folded(F.col("definition"), q))
-          .select(F.lit("term").alias("kind"), "id", "domain", "updated_at"))
-    both = ds.unionByName(tm)
-    w = Window.partitionBy("kind").orderBy(parse_instant(F.col("updated_at")).desc_nulls_last(),
-                                           F.col("id").asc())
-    return both.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Datasets matching on name or description and terms on term or definition."""
+    def hits(table: DataFrame, kind: str, *fields: str) -> DataFrame:
+        found = reduce(or_, [like_folded(F.col(f), q) for f in fields])
+        return in_domain(table, domain).where(found).select(
+            F.lit(kind).alias("kind"), "id", "domain", parse_instant(F.col("updated_at")).alias("updated"))
+
+    return hits(datasets, "dataset", "name", "description").unionByName(hits(terms, "term", "term", "definition"))
 
 
 def search_columns(columns: DataFrame, datasets: DataFrame, q: str,
                    domain: str | None = None) -> DataFrame:
-    """Column descriptions matching on name or description, ranked by dataset update time."""
-    ds = in_domain(datasets, domain).select(F.col("id").alias("dataset_id"), F.col("updated_at").alias("_upd"))
-    hits = (columns.where(like_folded(F.col("column_name"), q)
+    """Column descriptions matching on name or description, with their dataset's update time."""
+    ds = in_domain(datasets, domain).select(F.col("id").alias("dataset_id"),
+                                            parse_instant(F.col("updated_at")).alias("updated"))
+    return (columns.where(like_folded(F.col("column_name"), q)
                           | like_folded(F.col("description"), q))
             .select("dataset_id", "column_name").distinct().join(ds, "dataset_id"))
-    w = Window.orderBy(*column_hit_order())
-    return hits.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def column_hit_order() -> list[Column]:
-    return [parse_instant(F.col("_upd")).desc_nulls_last(), F.col("column_name").asc(),
-            F.col("dataset_id").asc()]
 
 
 def search_all(datasets: DataFrame, columns: DataFrame, terms: DataFrame, q: str,
                k: int = 5, domain: str | None = None) -> DataFrame:
-    """Totals and the top ``k`` of datasets, columns and glossary; every group appears."""
-    text = search_text(datasets, terms, q, domain)
-    cols = search_columns(columns, datasets, q, domain)
-    hits = (text.select(F.when(F.col("kind") == "dataset", F.lit("datasets"))
-                        .otherwise(F.lit("glossary")).alias("group_name"),
-                        "rank", F.col("id").alias("item"))
-            .unionByName(cols.select(F.lit("columns").alias("group_name"), "rank",
-                                     F.concat_ws("/", "dataset_id", "column_name").alias("item"))))
+    """Totals and the top ``k`` of datasets, columns and glossary; every group appears.
+
+    Only the first ``k`` hits of a group are ranked, chosen before the shuffle.
+    """
+    group = F.when(F.col("kind") == "dataset", F.lit("datasets")).otherwise(F.lit("glossary"))
+    hits = (search_text(datasets, terms, q, domain)
+            .select(group.alias("group_name"), "updated", "id", F.lit("").alias("within"), F.col("id").alias("item"))
+            .unionByName(search_columns(columns, datasets, q, domain).select(
+                F.lit("columns").alias("group_name"), "updated", F.col("column_name").alias("id"),
+                F.col("dataset_id").alias("within"), F.concat_ws("/", "dataset_id", "column_name").alias("item"))))
     totals = hits.groupBy("group_name").agg(F.count(F.lit(1)).alias("total"))
     spine = datasets.sparkSession.createDataFrame(
         [("datasets",), ("columns",), ("glossary",)], "group_name string")
-    top = hits.where(F.col("rank") <= k)
+    order = Window.partitionBy("group_name").orderBy(*newest_first("id", "within"))
+    top = (hits.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+           .select("group_name", "rank", "item"))
     return (spine.join(totals, "group_name", "left").join(top, "group_name", "left")
             .select("group_name", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                     "rank", "item"))

@@ -382,6 +382,20 @@ def route_events(events: DataFrame, offset: str = LOCAL_OFFSET) -> dict[str, Dat
     return {table: fn(events, offset) for table, fn in FLATTENERS.items()}
 
 
+def sub_keys() -> Column:
+    """Row keys of an event's typed rows: its commits or pages, or one null key for other types."""
+    push_keys = F.transform(push_commits(payload("PushEvent")), lambda t: t["key"])
+    wiki_keys = F.transform(wiki_pages(payload("GollumEvent")), lambda t: t["key"])
+
+    def with_sentinel(keys: Column) -> Column:
+        return F.when(F.coalesce(F.size(keys), F.lit(0)) > 0, keys).otherwise(
+            F.array(F.lit("__empty__#0")))
+
+    return (F.when(F.col("type") == "PushEvent", with_sentinel(push_keys))
+            .when(F.col("type") == "GollumEvent", with_sentinel(wiki_keys))
+            .otherwise(F.array(F.lit(None).cast("string"))))
+
+
 def common_rows(events: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """The common columns of every typed row in one pass over the events.
 
@@ -389,20 +403,12 @@ def common_rows(events: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     wiki events yield one row per commit or page (``sub_key``), other types
     one row with a null ``sub_key``.  Unknown types yield nothing.  This is
     the shared input of row validation and the quality rules, computed
-    without building the fourteen tables.
+    without building the fourteen tables.  Events that carry ``sub_keys``
+    need no payload.
     """
     table = F.col("type")
     mapping = F.create_map(*[x for kv in EVENT_TABLES.items() for x in map(F.lit, kv)])
-    push_keys = F.transform(push_commits(payload("PushEvent")), lambda t: t["key"])
-    wiki_keys = F.transform(wiki_pages(payload("GollumEvent")), lambda t: t["key"])
-
-    def with_sentinel(keys: Column) -> Column:
-        return F.when(F.coalesce(F.size(keys), F.lit(0)) > 0, keys).otherwise(
-            F.array(F.lit("__empty__#0")))
-
-    keys = (F.when(table == "PushEvent", with_sentinel(push_keys))
-            .when(table == "GollumEvent", with_sentinel(wiki_keys))
-            .otherwise(F.array(F.lit(None).cast("string"))))
+    keys = F.col("sub_keys") if "sub_keys" in events.columns else sub_keys()
     common = common_columns(offset)
     return (events.where(table.isin(list(EVENT_TABLES)))
             .select(mapping[table].alias("table_name"),

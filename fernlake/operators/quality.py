@@ -5,16 +5,16 @@ in one pass by :func:`fernlake.operators.flatten.common_rows`, and share
 that scan.  Each rule yields one row per ``base_date``:
 ``rule_id, severity, passed, checked_rows, failed_rows, samples``.
 
-Samples are bounded: a ranking window limited to five rows per date is
-planned with a per-task limit before the shuffle, so a busy date never
-gathers all of its failures in one task.
+Counts and samples come from the same aggregates, so the typed rows are read
+once.  Samples are bounded, and a busy date never gathers all of its failures
+in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fernlake.operators.activity import STATS_KEY
@@ -31,72 +31,85 @@ def _empty(c: Column) -> Column:
     return F.coalesce(c, F.lit("")) == ""
 
 
-def _samples(failing: DataFrame, sample: Column) -> DataFrame:
-    """Up to five sample texts per base_date from the failing rows."""
-    w = Window.partitionBy("base_date").orderBy("sample")
-    return (failing.select("base_date", sample.alias("sample"))
-            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= SAMPLE_LIMIT)
-            .groupBy("base_date").agg(F.sort_array(F.collect_list("sample")).alias("samples")))
+def _some(sample: Column) -> Column:
+    """Up to ``SAMPLE_LIMIT`` of a group's texts: the least of each hash class, so a group is never gathered."""
+    least = [F.min(F.when(F.pmod(F.xxhash64(sample), F.lit(SAMPLE_LIMIT)) == i, sample)) for i in range(SAMPLE_LIMIT)]
+    return F.array_sort(F.array_compact(F.array(*least)))
 
 
-def _rule(rows: DataFrame, rule_id: str, severity: str, failed: Column,
-          sample: Column) -> DataFrame:
-    counts = (rows.groupBy("base_date")
-              .agg(F.count(F.lit(1)).alias("checked_rows"),
-                   F.count_if(failed).alias("failed_rows")))
-    samples = _samples(rows.where(failed), sample)
-    return (counts.join(samples, "base_date", "left")
-            .select("base_date", F.lit(rule_id).alias("rule_id"),
-                    F.lit(severity).alias("severity"),
-                    (F.col("failed_rows") == 0).alias("passed"), "checked_rows", "failed_rows",
-                    F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
+def _verdicts(counted: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """One row per date and rule from rows that stand for ``checked`` rows each.
+
+    Column ``_i`` names a sample where the ``i``-th rule failed, else it is
+    null; ``failed`` rows count for it.
+    """
+    per_rule = counted.select("base_date", "checked", "failed", F.explode(F.array(*[
+        F.struct(F.lit(rule_id).alias("rule_id"), F.lit(severity).alias("severity"), F.col(f"_{i}").alias("sample"))
+        for i, (rule_id, severity) in enumerate(rules)])).alias("rule"))
+    failed = F.coalesce(F.sum(F.when(F.col("rule.sample").isNotNull(), F.col("failed"))), F.lit(0))
+    return (per_rule.groupBy("base_date", F.col("rule.rule_id").alias("rule_id"),
+                             F.col("rule.severity").alias("severity"))
+            .agg(F.sum("checked").alias("checked_rows"), failed.alias("failed_rows"),
+                 _some(F.col("rule.sample")).alias("samples"))
+            .withColumn("passed", F.col("failed_rows") == 0).select(*RULE_COLUMNS))
+
+
+def _row_rules(rows: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Rules that judge each row on its own, all in one pass.
+
+    Rows are counted per date and failing sample, so those that pass shrink
+    to one row per date in every task, and the busiest date is spread out.
+    """
+    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
+    counted = (rows.select("base_date", *[F.when(failed, sample).alias(f"_{i}")
+                                          for i, (_, _, failed) in enumerate(rules)])
+               .groupBy("base_date", *[f"_{i}" for i in range(len(rules))])
+               .agg(F.count(F.lit(1)).alias("checked")).withColumn("failed", F.col("checked")))
+    return _verdicts(counted, [(rule_id, severity) for rule_id, severity, _ in rules])
+
+
+def _required() -> tuple[str, str, Column]:
+    return "DQ001", "ERROR", (_empty(F.col("event_id")) | _empty(F.col("user_login"))
+                              | _empty(F.col("repo_name")) | _empty(F.col("ts_kst")))
+
+
+def _dates() -> tuple[str, str, Column]:
+    return "DQ003", "WARN", F.coalesce(F.substring(F.col("ts_kst"), 1, 10)
+                                       != F.date_format(F.col("base_date"), "yyyy-MM-dd"), F.lit(True))
+
+
+def _scope(orgs: Iterable[str]) -> tuple[str, str, Column]:
+    orgs = list(orgs)
+    org = F.col("organization")
+    repo_listed = F.lit(False)
+    for o in orgs:
+        repo_listed = repo_listed | F.lower(F.col("repo_name")).startswith(o.lower() + "/")
+    return "DQ005", "WARN", F.coalesce(org.isNotNull() & (org != "") & ~org.isin(orgs) & ~repo_listed, F.lit(False))
 
 
 def check_required(rows: DataFrame) -> DataFrame:
     """DQ001 (ERROR): event_id, user_login, repo_name or ts_kst null or empty."""
-    failed = (_empty(F.col("event_id")) | _empty(F.col("user_login"))
-              | _empty(F.col("repo_name")) | _empty(F.col("ts_kst")))
-    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
-    return _rule(rows, "DQ001", "ERROR", failed, sample)
+    return _row_rules(rows, [_required()])
 
 
 def check_dates(rows: DataFrame) -> DataFrame:
     """DQ003 (WARN): the local timestamp text does not fall on the partition date."""
-    failed = F.coalesce(F.substring(F.col("ts_kst"), 1, 10)
-                        != F.date_format(F.col("base_date"), "yyyy-MM-dd"), F.lit(True))
-    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
-    return _rule(rows, "DQ003", "WARN", failed, sample)
+    return _row_rules(rows, [_dates()])
 
 
 def check_scope(rows: DataFrame, orgs: Iterable[str]) -> DataFrame:
     """DQ005 (WARN): an unlisted organisation whose repository is outside every listed one."""
-    orgs = list(orgs)
-    org = F.col("organization")
-    repo_listed = F.lit(False)
-    for o in orgs:
-        repo_listed = repo_listed | F.lower(F.col("repo_name")).startswith(o.lower() + "/")
-    failed = F.coalesce(org.isNotNull() & (org != "") & ~org.isin(orgs) & ~repo_listed,
-                        F.lit(False))
-    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
-    return _rule(rows, "DQ005", "WARN", failed, sample)
+    return _row_rules(rows, [_scope(orgs)])
 
 
 def check_duplicates(rows: DataFrame) -> DataFrame:
     """DQ002 (ERROR): keys stored more than once; each repeated key counts once."""
     key = ["base_date", "table_name", "event_id", "sub_key"]
-    groups = (rows.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")))
-    checked = rows.groupBy("base_date").agg(F.count(F.lit(1)).alias("checked_rows"))
-    dupes = groups.where(F.col("n") > 1)
-    failed = dupes.groupBy("base_date").agg(F.count(F.lit(1)).alias("failed_rows"))
     sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")),
                          F.coalesce(F.col("sub_key"), F.lit("")))
-    samples = _samples(dupes, sample)
-    return (checked.join(failed, "base_date", "left").join(samples, "base_date", "left")
-            .select("base_date", F.lit("DQ002").alias("rule_id"), F.lit("ERROR").alias("severity"),
-                    (F.coalesce(F.col("failed_rows"), F.lit(0)) == 0).alias("passed"),
-                    "checked_rows",
-                    F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint").alias("failed_rows"),
-                    F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
+    counted = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("checked"))
+               .select("base_date", "checked", F.lit(1).alias("failed"), F.when(F.col("checked") > 1, sample).alias("_0")))
+    return _verdicts(counted, [("DQ002", "ERROR")])
 
 
 def reconcile_daily_stats(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -113,73 +126,18 @@ def reconcile_daily_stats(stored: DataFrame, recomputed: DataFrame) -> DataFrame
 
 def reconcile_rule(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """DQ006 (ERROR) per date: checked = both sides' group counts, failed = differing keys."""
-    sides = (stored.select("base_date").unionAll(recomputed.select("base_date"))
-             .groupBy("base_date").agg(F.count(F.lit(1)).alias("checked_rows")))
-    diffs = reconcile_daily_stats(stored, recomputed)
-    failed = diffs.groupBy("base_date").agg(F.count(F.lit(1)).alias("failed_rows"))
-    samples = _samples(diffs, F.concat_ws("|", "kind", "org_name", "repo_name", "event_type"))
-    return (sides.join(failed, "base_date", "left").join(samples, "base_date", "left")
-            .select("base_date", F.lit("DQ006").alias("rule_id"), F.lit("ERROR").alias("severity"),
-                    (F.coalesce(F.col("failed_rows"), F.lit(0)) == 0).alias("passed"),
-                    "checked_rows",
-                    F.coalesce(F.col("failed_rows"), F.lit(0)).cast("bigint").alias("failed_rows"),
-                    F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
-
-
-def _required_failed() -> Column:
-    return (_empty(F.col("event_id")) | _empty(F.col("user_login"))
-            | _empty(F.col("repo_name")) | _empty(F.col("ts_kst")))
-
-
-def _dates_failed() -> Column:
-    return F.coalesce(F.substring(F.col("ts_kst"), 1, 10)
-                      != F.date_format(F.col("base_date"), "yyyy-MM-dd"), F.lit(True))
-
-
-def _scope_failed(orgs: list[str]) -> Column:
-    org = F.col("organization")
-    repo_listed = F.lit(False)
-    for o in orgs:
-        repo_listed = repo_listed | F.lower(F.col("repo_name")).startswith(o.lower() + "/")
-    return F.coalesce(org.isNotNull() & (org != "") & ~org.isin(orgs) & ~repo_listed,
-                      F.lit(False))
-
-
-def row_rules(rows: DataFrame, orgs: Iterable[str]) -> DataFrame:
-    """DQ001, DQ003 and DQ005 together: one aggregate and one sample pass over the rows.
-
-    The three rules share their checked rows and sample text, so counting
-    them in one ``groupBy`` and ranking samples in one window keyed by
-    (date, rule) gives the same rows as running each rule on its own.
-    """
-    orgs = list(orgs)
-    rules = [("DQ001", "ERROR", _required_failed()), ("DQ003", "WARN", _dates_failed()),
-             ("DQ005", "WARN", _scope_failed(orgs))]
-    counts = rows.groupBy("base_date").agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        *[F.count_if(cond).alias(f"_f{i}") for i, (_, _, cond) in enumerate(rules)])
-    per_rule = counts.select("base_date", "checked_rows", F.explode(F.array(*[
-        F.struct(F.lit(rid).alias("rule_id"), F.lit(sev).alias("severity"),
-                 F.col(f"_f{i}").alias("failed_rows"))
-        for i, (rid, sev, _) in enumerate(rules)])).alias("r")).select(
-        "base_date", "r.rule_id", "r.severity", "checked_rows", "r.failed_rows")
-    sample = F.concat_ws(":", F.col("table_name"), F.coalesce(F.col("event_id"), F.lit("")))
-    failing = rows.select("base_date", sample.alias("sample"), F.explode(F.array_compact(F.array(
-        *[F.when(cond, F.lit(rid)) for rid, _, cond in rules]))).alias("rule_id"))
-    w = Window.partitionBy("base_date", "rule_id").orderBy("sample")
-    samples = (failing.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= SAMPLE_LIMIT)
-               .groupBy("base_date", "rule_id")
-               .agg(F.sort_array(F.collect_list("sample")).alias("samples")))
-    return (per_rule.join(samples, ["base_date", "rule_id"], "left")
-            .select("base_date", "rule_id", "severity", (F.col("failed_rows") == 0).alias("passed"),
-                    "checked_rows", "failed_rows",
-                    F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples")))
+    sides = stored.select("base_date").unionAll(recomputed.select("base_date")).select(
+        "base_date", F.lit(1).alias("checked"), F.lit(0).alias("failed"), F.lit(None).cast("string").alias("_0"))
+    differing = reconcile_daily_stats(stored, recomputed).select(
+        "base_date", F.lit(0).alias("checked"), F.lit(1).alias("failed"),
+        F.concat_ws("|", "kind", "org_name", "repo_name", "event_type").alias("_0"))
+    return _verdicts(sides.unionByName(differing), [("DQ006", "ERROR")])
 
 
 def quality_rules(rows: DataFrame, orgs: Iterable[str], stored: DataFrame,
                   recomputed: DataFrame) -> DataFrame:
     """All rule rows per date (the report's side table)."""
-    return (row_rules(rows, orgs).unionByName(check_duplicates(rows))
+    return (_row_rules(rows, [_required(), _dates(), _scope(orgs)]).unionByName(check_duplicates(rows))
             .unionByName(reconcile_rule(stored, recomputed)))
 
 

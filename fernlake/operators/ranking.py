@@ -57,9 +57,12 @@ def bucket_rank(df: DataFrame, order: list[Column], bucket: Column, descending:
             .drop("_bucket", "_ob", "_within", "_offset"))
 
 
-def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
+                group: str | None = None) -> DataFrame:
     """1-based rank of every row of ``df`` in ``order``, with no hot window group.
 
+    With ``group``, ranks start anew for each of that column's few values.
+
     Spark sorts the rows by range partitioning (sampled bounds), so each
     task holds one contiguous slice of the order whatever the key
     distribution.  Each row's rank is its position inside its slice plus
@@ -69,7 +72,7 @@ def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     ``order`` must be total (end with a unique key).
     """
     checkpoint_root(df.sparkSession)
-    numbered = (df.orderBy(*order)
+    numbered = (df.orderBy(*([group] if group else []), *order)
                 .withColumn("_slice", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
@@ -78,6 +81,10 @@ def sorted_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_offset"))
     within = F.col("_pos") - F.shiftleft(F.col("_slice").cast("bigint"), 33)
-    return (numbered.join(F.broadcast(offsets), "_slice")
-            .withColumn(rank_col, (F.col("_offset") + within + 1).cast("int"))
-            .drop("_slice", "_pos", "_offset"))
+    ranked = (numbered.join(F.broadcast(offsets), "_slice")
+              .withColumn(rank_col, (F.col("_offset") + within + 1).cast("int"))
+              .drop("_slice", "_pos", "_offset"))
+    if group is None:
+        return ranked
+    before_group = ranked.groupBy(group).agg((F.min(rank_col) - 1).alias("_before"))
+    return ranked.join(before_group, group).withColumn(rank_col, F.col(rank_col) - F.col("_before")).drop("_before")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fernlake.operators import catalog as cat
@@ -18,6 +18,7 @@ from fernlake.operators import deletion
 from fernlake.operators import glossary as gl
 from fernlake.operators import lineage as ln
 from fernlake.operators import profile
+from fernlake.operators.ranking import sorted_rank
 from fernlake.session import checkpoint_root, new_work_dir
 from fernlake.sinks.store import path_exists
 from fernlake.sources.tables import read_table, table_path
@@ -90,7 +91,8 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_view(spark: SparkSession, root: str) -> DataFrame:
     """Listings in display order with their personal-data flag."""
-    return _view(spark, root).select("position", "id", "dataset_id", "domain", "title", "has_pii")
+    return sorted_rank(_view(spark, root), cat.display_order(), "position").select(
+        "position", "id", "dataset_id", "domain", "title", "has_pii")
 
 
 def related_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -111,9 +113,14 @@ def check_listing_slugs(spark: SparkSession, root: str) -> DataFrame:
 def facet_filter(spark: SparkSession, root: str) -> DataFrame:
     """Engineering listings containing 'ka', by title."""
     hits = cat.facet_filter(listings(spark, root), "ka", {"category": "engineering"})
-    w = Window.orderBy(F.col("title").asc(), F.col("id").asc())
-    return hits.select(F.row_number().over(w).cast("int").alias("position"), "id", "title",
-                       "category")
+    return sorted_rank(hits, [F.col("title").asc(), F.col("id").asc()], "position").select(
+        "position", "id", "title", "category")
+
+
+def listings_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """For every tag and business need in use, the listings that carry it."""
+    datasets = datasets_table(spark, root)
+    return cat.listings_by_label(cat.with_labels(cat.derive_listings(datasets), datasets))
 
 
 def listing_facets(spark: SparkSession, root: str) -> DataFrame:
@@ -171,14 +178,15 @@ def nest_listing_children(spark: SparkSession, root: str) -> DataFrame:
 
 def search_text(spark: SparkSession, root: str) -> DataFrame:
     """Datasets and terms containing 'ro', newest first within each kind."""
-    return cat.search_text(datasets_table(spark, root), terms_table(spark, root),
-                           SEARCH_QUERY).select("kind", "rank", "id", "domain")
+    hits = cat.search_text(datasets_table(spark, root), terms_table(spark, root), SEARCH_QUERY)
+    return sorted_rank(hits, cat.newest_first("id"), group="kind").select("kind", "rank", "id", "domain")
 
 
 def search_columns(spark: SparkSession, root: str) -> DataFrame:
     """Column descriptions containing 'ro', by their dataset's update time."""
-    return cat.search_columns(columns_table(spark, root), datasets_table(spark, root),
-                              SEARCH_QUERY).select("rank", "dataset_id", "column_name")
+    hits = cat.search_columns(columns_table(spark, root), datasets_table(spark, root), SEARCH_QUERY)
+    return sorted_rank(hits, cat.newest_first("column_name", "dataset_id")).select(
+        "rank", "dataset_id", "column_name")
 
 
 def search_all(spark: SparkSession, root: str) -> DataFrame:
@@ -469,6 +477,15 @@ SELECT id,
 FROM catalog_datasets
 """
 
+LISTINGS_BY_TAG_SQL = "WITH " + _DUCK_LISTINGS + f""", tagged AS ({PARSE_TAGS_SQL})
+SELECT DISTINCT 'tag' AS facet, unnest(t.tags) AS value, l.dataset_id, l.title
+FROM listings l JOIN tagged t ON t.id = l.dataset_id
+UNION ALL
+SELECT 'business_need', CASE domain WHEN 'github' THEN 'GitHub operations review'
+                                    WHEN 'discord' THEN 'Discord operations review'
+                                    ELSE 'Member health review' END, dataset_id, title FROM listings
+"""
+
 _DUCK_ISO = "'^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$'"
 
 CHECK_CONSTRAINTS_SQL = f"""

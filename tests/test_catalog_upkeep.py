@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fernlake.operators import deletion
+from fernlake.operators import forum as links
 from fernlake.operators.profile import column_profile as profile_of
 from fernlake.operators.replica import snapshot_changes
 from fernlake.plans import catalog, chat, forum, replica
@@ -107,6 +108,36 @@ def test_search_can_be_narrowed_to_a_domain(spark, small_dir):
         datasets, columns, terms, "ro", domain="nowhere").collect())
 
 
+def test_a_listing_is_found_by_any_of_its_tags(spark):
+    # Names and tags are made up for this test.
+    datasets = spark.createDataFrame(
+        [("github.a", "github", '["x", "y", "x"]'), ("discord.b", "discord", "y, z"), ("else.c", "else", None)],
+        "id string, domain string, tags string")
+    listings = datasets.select(F.col("id").alias("dataset_id"), "domain", F.col("id").alias("title"))
+    labelled = catalog.cat.with_labels(listings, datasets)
+
+    def found(**facets):
+        return {r["dataset_id"] for r in catalog.cat.facet_filter(labelled, facets=facets).collect()}
+
+    assert found(tags="y") == {"github.a", "discord.b"} and found(tags="z") == {"discord.b"}
+    assert found(tags="y", domain="github") == {"github.a"} and found(tags="Y") == set()
+    assert found(business_needs="Member health review") == {"else.c"}
+    assert catalog.cat.listings_by_label(labelled).count() == 7
+
+
+def test_dangling_links_keep_the_post(spark):
+    posts = spark.createDataFrame([("1", "d", "l", "q"), ("2", "gone", "gone", "gone"), ("3", "", None, "")],
+                                  "id string, dataset_id string, listing_id string, query_history_id string")
+    datasets = spark.createDataFrame([("d", "Data")], "id string, name string")
+    listings = spark.createDataFrame([("l", "b", "x", "late", "T"), ("l", "a", "x", "first", "T")],
+                                     "id string, dataset_id string, domain string, slug string, title string")
+    log = spark.createDataFrame([("q", "success")], "id string, status string")
+    found = links.discussion_links(posts, datasets, listings, log)
+    assert sorted(map(tuple, found.collect())) == [
+        ("1", "Data", "x", "first", "T", "success"), ("2", "gone", None, None, None, None),
+        ("3", None, None, None, None, None)]
+
+
 def test_a_preview_without_rows_has_a_reason(spark, small_dir):
     folder = new_work_dir(spark, "preview")
     spark.read.parquet(f"{small_dir}/forum_posts.parquet").limit(0).write.parquet(

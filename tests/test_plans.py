@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from fernlake.plans import activity
+from fernlake.plans import activity, catalog, quality
 
 REPORTS = ["daily_stats", "internal_logins", "all_logins", "weighted_interest", "push_cadence",
            "top_contributors", "enrichment_targets", "transform_stats"]
@@ -30,3 +30,15 @@ def test_typed_tables_filter_their_type_before_the_shuffle(spark, small_dir):
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "EqualTo(type,ReleaseEvent)" in plan
     assert not [s for s in shuffled_columns(spark, df) if "payload_text#" in s]
+
+
+@pytest.mark.parametrize("name", ["check_required", "check_dates", "check_scope", "check_duplicates"])
+def test_quality_rules_parse_payloads_once(spark, small_dir, name):
+    df = getattr(quality, name)(spark, small_dir)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
+def test_search_ranks_only_the_head_of_each_group(spark, small_dir):
+    df = catalog.search_all(spark, small_dir)
+    assert "WindowGroupLimit" in spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
