@@ -24,7 +24,7 @@ from fernlake.llm.common import key_and_text, map_batches
 
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
-#: Shorter items (a word, a number) say nothing about their origin and are not searched.
+#: Shorter items (a word, a number) say nothing about their origin; they are searched only on demand.
 SHORTEST_ITEM = 20
 
 
@@ -102,12 +102,18 @@ class ItemIndex:
         return found
 
 
-def item_blocks(benchmark: DataFrame, key: str, text: str):
+def unsearched_items(benchmark: DataFrame, key: str, text: str, shortest: int = SHORTEST_ITEM) -> DataFrame:
+    """``(key, text)`` of the items that a search leaves out because they are shorter than ``shortest`` or null."""
+    size = F.length(F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " ")))
+    return benchmark.where(F.coalesce(size, F.lit(0)) < F.lit(max(shortest, 1))).select(key, text)
+
+
+def item_blocks(benchmark: DataFrame, key: str, text: str, shortest: int):
     """Items in blocks of at most ``BLOCK_CHARS`` characters (or one longer item)."""
     block, size = [], 0
     for number, raw in benchmark.select(key, text).toLocalIterator():
         item = folded(raw)
-        if len(item) < SHORTEST_ITEM:
+        if len(item) < max(shortest, 1):
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block
@@ -119,13 +125,14 @@ def item_blocks(benchmark: DataFrame, key: str, text: str):
 
 
 def benchmark_matches(df: DataFrame, key: str, text: str, benchmark: DataFrame, item_key: str,
-                      item_text: str, error_rate: float = 0.08) -> DataFrame:
+                      item_text: str, error_rate: float = 0.08, shortest: int = SHORTEST_ITEM) -> DataFrame:
     """Every benchmark item that a text holds, exactly or within the error budget.
 
     Returns ``(key, item_id, distance)``, one row per text row and item row
     that match; texts without a match give none.  Letter case and white space
-    do not count as edits.  Null and empty texts match nothing, and items
-    shorter than 20 characters are not searched.
+    do not count as edits.  Null and empty texts match nothing.  Items shorter
+    than ``shortest`` characters are left out; :func:`unsearched_items` names
+    them, and with a ``shortest`` of 1 every item is searched.
     """
     rows = key_and_text(df, key, text)
     item_type = benchmark.schema[item_key].dataType.simpleString()
@@ -146,20 +153,23 @@ def benchmark_matches(df: DataFrame, key: str, text: str, benchmark: DataFrame,
             return apply
         return map_batches(rows, schema, start)
 
-    found = [search(items) for items in item_blocks(benchmark, item_key, item_text)]
+    found = [search(items) for items in item_blocks(benchmark, item_key, item_text, shortest)]
     if not found:
         return df.sparkSession.createDataFrame([], schema).withColumnRenamed("key", key)
     return reduce(DataFrame.union, found).withColumnRenamed("key", key)
 
 
 def without_benchmark(df: DataFrame, text: str, benchmark: DataFrame, item_text: str,
-                      error_rate: float = 0.08) -> DataFrame:
-    """The rows of ``df`` whose text holds no benchmark item; all columns stay as they are."""
+                      error_rate: float = 0.08, shortest: int = SHORTEST_ITEM) -> DataFrame:
+    """The rows of ``df`` whose text holds no benchmark item; all columns stay as they are.
+
+    Items shorter than ``shortest`` characters are left out, as in :func:`benchmark_matches`.
+    """
     kept = df
     numbered = benchmark.select(F.lit(0).alias("number"), F.col(item_text).alias("item"))
     at = df.columns.index(text)
 
-    for items in item_blocks(numbered, "number", "item"):
+    for items in item_blocks(numbered, "number", "item", shortest):
         def clean(batches, items=items):
             index = ItemIndex(items, error_rate)
             for batch in batches:

@@ -241,7 +241,7 @@ def predict_languages(df: DataFrame, key: str, text: str, model: LanguageModel)
             for t in batch.column("text").to_pylist():
                 words = WORD.findall(t.lower()) if t and model.languages else []
                 found.append(np.fromiter((rows.setdefault(w, len(rows)) for w in words), np.int64)
-                             if any(map(str.isalpha, words)) else None)
+                             if t and model.languages and any(map(str.isalpha, t)) else None)
             new = list(rows)[len(scores):]
             if new:
                 scores = np.concatenate([scores, word_log_probabilities(new, model)])

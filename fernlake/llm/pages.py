@@ -6,7 +6,8 @@ Aligning the trees of same-host pages by simple tree matching shows which
 nodes stay constant (the template) and which vary (the slots).  The content
 is the article element with most of the varying text, or else the smallest
 container that holds all of it outside of menus, headers, adverts and the
-like; its text is returned block by block.  An element named like a menu that
+like; its text is returned block by block.  An article is returned with the
+parts that it shares with others, another container only with its headings.  An element named like a menu that
 holds the article, or most of a page without one, is no menu.
 
 A host's pages are dealt into groups of bounded size, so a large host is
@@ -39,7 +40,11 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|iframe|textarea|select|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+LABEL = re.compile(r"\b(?:class|id|role)" + VALUE, re.IGNORECASE)
+#: Ids within an article are mostly made from its headings and name a subject, not a purpose.
+LABEL_IN_ARTICLE = re.compile(r"\b(?:class|role)" + VALUE, re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section
 summary table tbody td tfoot th thead tr ul""".split())
@@ -66,12 +71,13 @@ class Node:
     __slots__ = ("tag", "kind", "chrome", "inside_article", "inside_other", "items", "slot")
 
     def __init__(self, tag: str, attributes: str, inside_article: bool, inside_other: bool = False):
-        label = " ".join(filter(None, (g for m in LABEL.findall(attributes) for g in m))) if attributes else ""
+        labels = (LABEL_IN_ARTICLE if inside_article else LABEL).findall(attributes) if attributes else ()
+        label = " ".join(filter(None, (g for m in labels for g in m)))
         self.tag, self.kind = tag, (tag, re.sub(r"\d+", "#", label))
         # A header or footer inside an article belongs to the article.
         # An article is named after its subject; only one within another may be a comment or the like.
         self.chrome = (tag in CHROME_TAGS and not (inside_article and tag in ("header", "footer"))
-                       ) or bool(label and tag not in ("html", "body", "main") and not (tag == "article" and not inside_other)
+                       ) or bool(label and tag not in HEADINGS and tag not in ("html", "body", "main") and not (tag == "article" and not inside_other)
                      and CHROME_LABEL.search(label))
         self.inside_article, self.inside_other = inside_article, inside_other
         self.items: list = []
@@ -298,6 +304,9 @@ def extract_group(pages: list[str]) -> list[str]:
         unmark_content(top, {s: n for s, n in sizes.items() if s not in template})
         if own is None:
             own = container(top, sizes)
+        # An article may share its subheadings, or any part, with others of its host.
+        template = {id(s) for s in _all(own) if id(s) in template and s.tag not in HEADINGS
+                    } if own.tag not in ARTICLES else set()
         # Where most of the text agrees, the pages are copies of one article, not a template.
         fixed = sum(len(s.text()) for s in _all(own) if id(s) in template)
         if 2 * fixed > sum(len(s.text()) for s in _all(own)):

@@ -53,25 +53,35 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, start, start + length) if start + length <= end else None
 
 
+def _elements(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """The DER elements that fill the bytes from ``at`` to ``end``, or None if they do not fit exactly."""
+    found = []
+    while at < end:
+        element = _element(data, at, end)
+        if not element:
+            return None
+        found.append(element)
+        at = element[2]
+    return found
+
+
 def is_der_key(data: bytes) -> bool:
     """Whether the bytes are a DER private key: one sequence of exactly nested elements.
 
-    It starts with a small version number and goes on with an integer (RSA,
-    DSA), an algorithm sequence (PKCS 8) or a byte string (elliptic curve).
+    It starts with a version of 0 or 1 and goes on with an integer (RSA, DSA),
+    an algorithm sequence (PKCS 8) or a byte string (elliptic curve).  Network
+    management messages also start with a version and a byte string, but then
+    comes a request that begins with its number, not with a curve or point.
     """
     outer = _element(data, 0, len(data))
-    if not outer or outer[0] != 0x30:
+    inner = _elements(data, *outer[1:]) if outer and outer[0] == 0x30 else None
+    if not inner or len(inner) < 2:
         return False
-    at, end, tags = outer[1], outer[2], []
-    while at < end:
-        inner = _element(data, at, end)
-        if not inner:
-            return False
-        if not tags and (inner[0] != 2 or inner[2] - inner[1] != 1 or data[inner[1]] > 1):
-            return False
-        tags.append(inner[0])
-        at = inner[2]
-    return len(tags) >= 2 and tags[1] in (0x02, 0x30, 0x04)
+    (tag, start, end), (second, _, _), *rest = inner
+    if tag != 0x02 or end - start != 1 or data[start] > 1:
+        return False
+    request = any(tag >= 0xA0 and data[start:start + 1] == b"\x02" for tag, start, _ in rest)
+    return second in (0x02, 0x30) or second == 0x04 and not request
 
 
 def is_ssh_key(data: bytes) -> bool:

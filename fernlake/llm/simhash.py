@@ -232,7 +232,8 @@ def one_per_group(spark: SparkSession, df: DataFrame, key: str, text: str, shing
 
     marked = stored(spark, df.mapInArrow(add, schema), "marked-texts")
     groups = near_duplicate_groups(spark, marked.select(F.col(own).alias("fingerprint")), max_bits)
-    grouped = marked.join(groups.toDF(own, "root"), own, "left").withColumn(group, F.coalesce("root", own))
+    root = "near_duplicate_root"
+    grouped = marked.join(groups.toDF(own, root), own, "left").withColumn(group, F.coalesce(root, own))
     first = Window.partitionBy(group).orderBy(F.col(key).asc_nulls_last(), F.xxhash64(text))
     return (grouped.withColumn("near_duplicate_rank", F.row_number().over(first))
             .where("near_duplicate_rank = 1").select(*(marked[c] for c in df.columns)))

@@ -105,22 +105,26 @@ class WordWeights(dict):
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments ``(start, end, score)`` in one left-to-right scan."""
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    stack: list[tuple[int, int, float, float]] = []
+    """All maximal-scoring segments ``(start, end, score)`` in one left-to-right scan, in linear time.
+
+    Each segment found so far knows the nearest earlier one that starts
+    lower, the only kind that a later segment can be joined to.
+    """
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
-        start, end, low, high = at, at + 1, sums[at], sums[at + 1]
-        while stack:
-            # Segments that start no lower than this one cannot be its left part.
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= low:
-                j -= 1
-            if j < 0 or stack[j][3] >= high:
+        start, end, low, high, lower = at, at + 1, sums[at], sums[at + 1], len(found) - 1
+        while lower >= 0:
+            if found[lower][2] >= low:
+                lower = found[lower][4]
+            elif found[lower][3] < high:
+                start, _, low, _, before = found[lower]
+                del found[lower:]
+                lower = before
+            else:
                 break
-            start, low = stack[j][0], stack[j][2]
-            del stack[j:]
-        stack.append((start, end, low, high))
-    return [(start, end, float(high - low)) for start, end, low, high in stack]
+        found.append((start, end, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def beyond_chance(segments: list[float], words: int, chance: float) -> float:
