@@ -8,11 +8,13 @@ wrote, read back from the written files.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fernlake.functions.ids import ID_TYPE
-from fernlake.operators import chat
+from fernlake.operators import chat, influence
 from fernlake.operators.quality import json_size
 from fernlake.operators.ranking import sorted_rank
 from fernlake.session import new_work_dir
@@ -102,6 +104,20 @@ def paginate_messages(spark: SparkSession, root: str) -> DataFrame:
     return page.select("rank", "id", "total", "pages")
 
 
+def chat_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every author's influence: the PageRank over who mentions and answers whom."""
+    store = new_work_dir(spark, "chat-influence")
+    written = count(1)
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{store}/{next(written)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    messages = messages_table(spark, root)
+    return influence.influence(influence.people_of(messages), save(influence.person_links(messages)), save)
+
+
 # ------------------------------------------------------------------ profiles
 
 def fetches_table(spark: SparkSession, root: str) -> DataFrame:

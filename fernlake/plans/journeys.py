@@ -1,13 +1,13 @@
-"""Reports over ``gh_events`` on what followed stars, pull requests and new repositories."""
+"""Reports over ``gh_events`` on how people, pull requests and repositories fare over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fernlake.operators import journeys
+from fernlake.operators import community, journeys
 from fernlake.plans.activity import (DUCK_ROLLUP_INPUT, FLATTEN_PULL_REQUEST_SQL,
                                      FLATTEN_REVIEW_COMMENT_SQL, FLATTEN_REVIEW_SQL, events_table,
-                                     scoped_events)
+                                     flatten_review_comment, scoped_events)
 from fernlake.sources.events import valid_events
 
 
@@ -26,6 +26,21 @@ def repository_activation(spark: SparkSession, root: str) -> DataFrame:
     return journeys.repository_activation(scoped_events(spark, root))
 
 
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Newcomers per organisation and week, and how many of them contribute in later weeks."""
+    return community.contributor_retention(scoped_events(spark, root))
+
+
+def review_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Review feedback of every file and folder of each repository."""
+    return community.review_hotspots(flatten_review_comment(spark, root))
+
+
+def shared_audience(spark: SparkSession, root: str) -> DataFrame:
+    """The ten repositories whose stargazers overlap most with those of each repository."""
+    return community.shared_audience(scoped_events(spark, root))
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statements over the landed tables stating the expected results.
 
@@ -79,3 +94,48 @@ SELECT c.id AS event_id, c.repo_name, c.ts_utc AS created_at,
 FROM creations c LEFT JOIN steps s ON s.repo_name = c.repo_name AND s.moment >= c.ts_utc
 GROUP BY c.id, c.repo_name, c.ts_utc
 """
+
+CONTRIBUTOR_RETENTION_SQL = DUCK_ROLLUP_INPUT + """,
+seen AS (
+  SELECT DISTINCT org.login AS org_name, actor.login AS login,
+         CAST(date_trunc('week', timezone('UTC', ts_utc) + INTERVAL 9 HOUR) AS DATE) AS week
+  FROM rollup_input WHERE type <> 'WatchEvent'),
+joined AS (SELECT org_name, login, min(week) AS cohort_week FROM seen GROUP BY ALL),
+cohorts AS (SELECT org_name, cohort_week, count(*) AS cohort_size FROM joined GROUP BY ALL),
+weeks AS (SELECT DISTINCT week FROM seen),
+grid AS (SELECT * FROM cohorts JOIN weeks ON week >= cohort_week)
+SELECT g.org_name, g.cohort_week, CAST(datediff('day', g.cohort_week, g.week) // 7 AS INTEGER) AS week_number,
+       g.cohort_size, count(s.login) AS active, count(s.login) / g.cohort_size AS rate
+FROM grid g JOIN joined j USING (org_name, cohort_week)
+LEFT JOIN seen s ON s.org_name = g.org_name AND s.login = j.login AND s.week = g.week
+GROUP BY g.org_name, g.cohort_week, g.week, g.cohort_size
+"""
+
+REVIEW_HOTSPOTS_SQL = f"""
+WITH comments AS (
+  SELECT row_number() OVER () AS n, * FROM ({FLATTEN_REVIEW_COMMENT_SQL}) WHERE file_path <> ''),
+places AS (
+  SELECT n, 'file' AS kind, file_path AS path FROM comments
+  UNION ALL SELECT n, 'folder', '' FROM comments
+  UNION SELECT n, 'folder', left(file_path, i - 1)
+  FROM (SELECT n, file_path, unnest(range(1, length(file_path) + 1)) AS i FROM comments)
+  WHERE file_path[i] = '/')
+SELECT repo_name, kind, path, count(*) AS comments, count(DISTINCT pr_number) AS pull_requests,
+       count(DISTINCT commenter_login) AS commenters
+FROM comments JOIN places USING (n) GROUP BY repo_name, kind, path
+"""
+
+SHARED_AUDIENCE_SQL = DUCK_ROLLUP_INPUT + """,
+stars AS (SELECT DISTINCT repo.name AS repo_name, actor.login AS login FROM rollup_input
+          WHERE type = 'WatchEvent'),
+sizes AS (SELECT repo_name, count(*) AS people FROM stars GROUP BY ALL),
+pairs AS (
+  SELECT a.repo_name, b.repo_name AS other_repo, count(*) AS shared
+  FROM stars a JOIN stars b ON a.login = b.login AND a.repo_name <> b.repo_name GROUP BY ALL)
+SELECT * FROM (
+  SELECT p.repo_name, CAST(row_number() OVER (PARTITION BY p.repo_name ORDER BY
+           shared / (a.people + b.people - shared) DESC, other_repo) AS INTEGER) AS rank,
+         other_repo, shared, shared / (a.people + b.people - shared) AS similarity
+  FROM pairs p JOIN sizes a ON a.repo_name = p.repo_name JOIN sizes b ON b.repo_name = other_repo)
+WHERE rank <= 10
+"""
