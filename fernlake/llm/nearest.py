@@ -7,8 +7,9 @@ substring differs in at most its share of ``r`` (the pigeonhole principle),
 so looking up the near values of every substring retrieves every code within
 the radius.  Those vectors are then ranked by their exact cosine.
 
-The queries are the stated set: they go in blocks of bounded size to every
-part of the table, each part returns its own best few, and a final ranking
+The table is dealt into parts of bounded size, each with an index of its own
+that is built once.  Spark sends every query to every part, where queries
+stream past the index; each part returns its own best few, and a final ranking
 merges them.  Queries for which the radius held too few vectors are searched
 again without it.
 """
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from fernlake.llm.common import stored
 
 #: Vectors that teach the rotation and the radius, chosen by a hash of their content.
 SAMPLE = 10_000
-#: Queries sent out together, and vectors that are indexed together.
-QUERY_BLOCK, INDEX_BLOCK = 4096, 50_000
+#: Vector components that are indexed together (64 MB), and the fewest vectors worth an index of their own.
+PART_VALUES, PART_ROWS = 1 << 23, 2000
 #: Share of true neighbours in the sample that the radius has to hold.
 HELD = 0.98
 PART_BITS = 8
@@ -101,61 +101,67 @@ class CodeIndex:
         rows = (self.within_radius(self.model.codes(own[None])[0]) if self.model
                 else np.arange(len(self.keys)))
         rows = rows[self.keys[rows] != key]
-        rough = self.units[rows] @ own
-        if len(rows) > neighbours:
-            rows = rows[rough >= np.partition(rough, -neighbours)[-neighbours] - 1e-9]
-        chosen = self.vectors[rows]
-        exact = (chosen * query).sum(axis=1) / (
-            np.sqrt((chosen * chosen).sum(axis=1)) * np.sqrt((query * query).sum()))
-        best = np.lexsort((self.keys[rows], -exact))[:neighbours]
-        return self.keys[rows][best], exact[best]
+        rough, limit = self.units[rows] @ own, neighbours
+        while True:
+            near = rows
+            if len(rows) > limit:
+                near = rows[rough >= np.partition(rough, -limit)[-limit] - 1e-9]
+            chosen = self.vectors[near]
+            exact = (chosen * query).sum(axis=1) / (
+                np.sqrt((chosen * chosen).sum(axis=1)) * np.sqrt((query * query).sum()))
+            order = np.lexsort((self.keys[near], -exact))
+            keys = self.keys[near][order]
+            first = np.sort(np.unique(keys, return_index=True)[1])[:neighbours]
+            if len(first) == neighbours or len(near) == len(rows):
+                return keys[first], exact[order][first]
+            limit *= 8  # Rows of one key took the places of others.
 
 
 def usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     """Rows ``(key, vector)`` that can take part: a key, and finite components that are not all zero."""
-    rows = df.select(F.col(key).cast("long").alias("key"),
-                     F.col(vector).cast("array<double>").alias("vector"))
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return rows.where(F.col("key").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _search(rows: DataFrame, queries: tuple[np.ndarray, np.ndarray], model: CodeModel | None,
-            size: int, neighbours: int) -> DataFrame:
+def _search(rows: DataFrame, queries: DataFrame, model: CodeModel | None, size: int, neighbours: int,
+            parts: int) -> DataFrame:
+    """The best of every part of ``rows`` for each query."""
+    # Copies of one row are spread by the task that reads them, so no part gets them all.
+    part = F.pmod(F.xxhash64("key", "vector", F.spark_partition_id()), F.lit(parts)).cast("int")
+    dealt = rows.select(part.alias("part"), F.lit(False).alias("asked"), "key", "vector")
+    everywhere = queries.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+                                F.lit(True).alias("asked"), "key", "vector")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            index = CodeIndex(np.concatenate([p.column(0).to_numpy() for p in parts]),
-                              np.concatenate([_matrix(p.column(1), size) for p in parts]), model)
-            found = [index.search(k, q, neighbours) for k, q in zip(*queries)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(queries[0], [len(f[0]) for f in found])),
+        held, index = [], None
+        for batch in batches:
+            # The vectors of the part come first, then the queries.
+            vectors = batch.num_rows - batch.column("asked").true_count
+            if vectors:
+                held.append(batch.slice(0, vectors))
+            if vectors == batch.num_rows:
+                continue
+            if index is None:
+                if not held:
+                    return
+                index = CodeIndex(np.concatenate([h.column("key").to_numpy() for h in held]),
+                                  np.concatenate([_matrix(h.column("vector"), size) for h in held]), model)
+                held = []
+            asked = batch.slice(vectors)
+            keys = asked.column("key").to_numpy()
+            found = [index.search(k, q, neighbours) for k, q in zip(keys, _matrix(asked.column("vector"), size))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(keys, [len(f[0]) for f in found])),
                  pa.array(np.concatenate([f[0] for f in found])),
                  pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])
 
-        parts: list[pa.RecordBatch] = []
-        for batch in batches:
-            parts.append(batch)
-            if sum(p.num_rows for p in parts) >= INDEX_BLOCK:
-                yield results(parts)
-                parts = []
-        if sum(p.num_rows for p in parts):
-            yield results(parts)
-
-    return rows.mapInArrow(run, "query_id long, vec_id long, score double")
-
-
-def _query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    block = []
-    for row in queries.toLocalIterator():
-        block.append(row)
-        if len(block) == QUERY_BLOCK:
-            yield np.array([r[0] for r in block]), np.array([r[1] for r in block])
-            block = []
-    if block:
-        yield np.array([r[0] for r in block]), np.array([r[1] for r in block])
+    return (dealt.unionByName(everywhere).repartitionById(parts, "part").sortWithinPartitions("asked")
+            .mapInArrow(run, "query_id long, vec_id long, score double"))
 
 
 def nearest_neighbours(spark: SparkSession, df: DataFrame, key: str, vector: str, queries: DataFrame,
@@ -181,25 +187,22 @@ def nearest_neighbours(spark: SparkSession, df: DataFrame, key: str, vector: str
     sample = rows.where(place < SAMPLE / lengths["count"]).select("vector").limit(2 * SAMPLE).collect()
     model = learn_codes(np.array([r[0] for r in sample]), neighbours) if len(sample) > 100 else None
 
+    tasks = min(spark.sparkContext.defaultParallelism, lengths["count"] // PART_ROWS)
+    parts = max(1, tasks, -(-lengths["count"] * size // PART_VALUES))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-    def best(blocks, with_model) -> DataFrame | None:
-        found = [_search(rows, b, with_model, size, neighbours) for b in blocks]
-        if not found:
-            return None
-        once = reduce(DataFrame.union, found).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    def best(queries: DataFrame, with_model: CodeModel | None) -> DataFrame:
+        once = (_search(rows, queries, with_model, size, neighbours, parts)
+                .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
         return (once.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= neighbours)
                 .select("query_id", "rank", "vec_id", "score"))
 
-    first = best(_query_blocks(asked), model)
-    if first is None:
-        return spark.createDataFrame([], schema)
     if model is None:
-        return first
-    first = stored(spark, first, "neighbours")
+        return best(asked, None)
+    first = stored(spark, best(asked, model), "neighbours")
     full = first.where(F.col("rank") == neighbours).select(F.col("query_id").alias("key"))
-    again = best(_query_blocks(asked.join(full, "key", "left_anti")), None)
-    if again is None:
+    short = asked.join(full, "key", "left_anti")
+    if short.isEmpty():
         return first
     return first.join(full.withColumnRenamed("key", "query_id"), "query_id", "left_semi").select(
-        first.columns).union(again)
+        first.columns).union(best(short, None))

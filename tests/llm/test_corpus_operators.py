@@ -137,3 +137,11 @@ def test_pipeline_stages_keep_columns(spark):
         kept = stage(spark, docs, tables)
         assert kept.schema == docs.schema, name
     assert 0.7 * before < corpus_pipeline.run(spark, tables).count() < before
+
+
+def test_copies_of_a_vector_leave_room_for_others(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01])] * 50 + [(k, [1.0, k / 10]) for k in range(2, 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    found = nearest.nearest_neighbours(spark, df, "vec_id", "embedding", df.where("vec_id = 0")).collect()
+    assert [(r["rank"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [
+        (n, n) for n in range(1, 6)]
