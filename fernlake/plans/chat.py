@@ -18,7 +18,8 @@ from fernlake.operators import chat, influence
 from fernlake.operators.quality import json_size
 from fernlake.operators.ranking import sorted_rank
 from fernlake.session import new_work_dir
-from fernlake.sinks.store import insert_ignore, read_store, read_table_rows, write_lines
+from fernlake.sinks.store import (insert_ignore, read_store, read_table_rows, replace_partitions,
+                                  write_lines)
 from fernlake.sources.files import channel_folder, folder_channel, read_raw_message_archive
 from fernlake.sources.tables import read_table
 
@@ -191,9 +192,10 @@ def _raw_lines(raw: DataFrame) -> DataFrame:
                       F.col("batch_date").cast("string").alias("batch_date"))
 
 
-def archive_raw_messages_to(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+def archive_raw_messages_to(spark: SparkSession, raw: DataFrame, out: str,
+                            load_id: str | None = None) -> DataFrame:
     """Write raw messages unchanged as gzip JSON lines per channel and collection date."""
-    written = write_lines(spark, _raw_lines(raw), out, ["channel_name", "batch_date"])
+    written = write_lines(spark, _raw_lines(raw), out, ["channel_name", "batch_date"], load_id)
     return written.select(folder_channel(F.col("channel_name")).alias("channel_name"),
                           F.col("batch_date").cast("date").alias("batch_date"), "lines")
 
@@ -223,6 +225,15 @@ def restore_chat_archive(spark: SparkSession, root: str) -> DataFrame:
     return restore_messages(spark, f"{store}/raw", store)
 
 
+def _saved_marks(spark: SparkSession, store: str) -> tuple[int, DataFrame | None]:
+    """The number of finished loads and the marks after the last of them."""
+    history = read_store(spark, f"{store}/marks_by_load")
+    if history is None:
+        return 0, read_store(spark, f"{store}/marks")
+    loads = history.agg(F.max("load_number")).first()[0]
+    return loads, history.where(F.col("load_number") == loads).drop("load_number")
+
+
 def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
                       initial_marks: DataFrame) -> DataFrame:
     """Load collection batches (by ``batch_date``, in date order) into ``store``.
@@ -230,11 +241,16 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
     Steps: marks come from the store when it has them, else from
     ``initial_marks``; each batch keeps messages above its channel's mark
     before the batch; the kept raw messages are archived per channel and
-    date; their flat rows are appended ignoring ids already stored; marks
-    are saved only after the append succeeded; every batch is checked.
+    date; their flat rows are appended ignoring ids already stored; every
+    batch is checked; marks are saved last, which finishes the load.
     Returns per batch and channel the rows inserted and the mark after it.
+
+    Loads are numbered.  A load that stopped before its marks were saved is
+    repeated under its number: it replaces the raw lines it had archived and
+    counts the messages it had appended.
     """
-    stored_marks = read_store(spark, f"{store}/marks")
+    loads, stored_marks = _saved_marks(spark, store)
+    load_id = f"load-{loads + 1}"
     marks = stored_marks if stored_marks is not None else initial_marks
     bm = chat.batch_marks(raw, marks)
     bm.write.mode("overwrite").parquet(f"{store}/_run/batch_marks")
@@ -242,9 +258,9 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
     kept = (raw.join(bm.select("channel_id", "batch_date", "mark_before"),
                      ["channel_id", "batch_date"])
             .where(F.col("id").try_cast(ID_TYPE) > F.col("mark_before")).drop("mark_before"))
-    archive_raw_messages_to(spark, kept, f"{store}/raw")
+    archive_raw_messages_to(spark, kept, f"{store}/raw", load_id)
     appended = insert_ignore(spark, f"{store}/messages", chat.flatten_messages(kept), ["id"],
-                             partition_by=("batch_date",), batch_unique=True)
+                             partition_by=("batch_date",), batch_unique=True, load_id=load_id)
     inserted = appended.groupBy("batch_date", "channel_id").agg(
         F.count(F.lit(1)).alias("inserted"))
     report = (bm.join(inserted, ["batch_date", "channel_id"], "left").select(
@@ -274,11 +290,14 @@ def load_chat_batches(spark: SparkSession, store: str, raw: DataFrame,
                  .select("channel_id", F.coalesce("channel_name", "_name").alias("channel_name"),
                          F.col("new_mark").cast("string").alias("last_message_id"),
                          "scan_cursor", "last_collected_at", "total_collected"))
-    version = new_work_dir(spark, "m").rsplit("/", 1)[1]
-    new_marks.write.mode("overwrite").parquet(f"{store}/_marks_next/{version}")
-    saved = spark.read.parquet(f"{store}/_marks_next/{version}")
+    new_marks.write.mode("overwrite").parquet(f"{store}/_run/marks")
+    saved = spark.read.parquet(f"{store}/_run/marks")
+    checks = chat.check_chat_batch(raw, saved).withColumn("load_id", F.lit(load_id))
+    replace_partitions(checks, f"{store}/batch_checks", ["load_id"])
+    # One file with a row per channel: the load is finished once it is there.
+    (saved.coalesce(1).withColumn("load_number", F.lit(loads + 1)).write.mode("append")
+     .partitionBy("load_number").parquet(f"{store}/marks_by_load"))
     saved.write.mode("overwrite").parquet(f"{store}/marks")
-    chat.check_chat_batch(raw, saved).write.mode("append").parquet(f"{store}/batch_checks")
     return report
 
 

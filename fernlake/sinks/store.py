@@ -80,7 +80,8 @@ def stored_near(stored: DataFrame, batch: DataFrame, key: Sequence[str],
 def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
                   order: Sequence[Column] | None = None,
                   partition_by: Sequence[str] = ("base_date",),
-                  batch_unique: bool = False, key_range: tuple | None = None) -> DataFrame:
+                  batch_unique: bool = False, key_range: tuple | None = None,
+                  load_id: str | None = None) -> DataFrame:
     """Append rows of ``batch`` whose key is not stored yet; return the appended rows.
 
     A repeated key inside the batch keeps its first row by ``order`` (any
@@ -98,6 +99,10 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     A stored key counts in every partition, so a copy that comes back under
     another partition value (a message collected again on a later day, an
     event dated to another day) is ignored too.
+
+    A caller that repeats an interrupted load passes the ``load_id`` of the
+    first attempt: rows which that attempt appended stay and count as
+    appended by this load.
     """
     key = list(key)
     partition_by = list(partition_by)
@@ -111,7 +116,7 @@ def insert_ignore(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     fresh = firsts
     if stored is not None:
         fresh = firsts.join(stored_near(stored, batch, key, key_range), key, "left_anti")
-    load_id = _new_load_id()
+    load_id = load_id or _new_load_id()
     (rebalanced(fresh.withColumn(LOAD_ID, F.lit(load_id)), partition_by).write.mode("append")
      .partitionBy(*partition_by, LOAD_ID).parquet(path))
     return (spark.read.schema(_with_load_id(fresh.schema)).parquet(path)
@@ -132,20 +137,22 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_lines(spark: SparkSession, lines: DataFrame, out: str,
-                partition_by: Sequence[str]) -> DataFrame:
+                partition_by: Sequence[str], load_id: str | None = None) -> DataFrame:
     """Add ``value`` as gzip text lines per partition; return lines written per partition.
 
     Each call writes files under its own ``load_id`` folder below the
     partition, so earlier lines stay whatever the session's overwrite mode.
+    With the ``load_id`` of an interrupted load, its lines are replaced.
     Rows are rebalanced on the partition columns first so each output folder
     is written by few tasks.  The counts are read back from the written
     files, with the partition columns typed as text, never inferred.
     """
     partition_by = list(partition_by)
-    load_id = _new_load_id()
+    mode = "overwrite" if load_id else "append"
+    load_id = load_id or _new_load_id()
     (rebalanced(lines.select("value", *partition_by), partition_by)
      .withColumn(LOAD_ID, F.lit(load_id))
-     .write.mode("append").partitionBy(*partition_by, LOAD_ID)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, LOAD_ID)
      .option("compression", "gzip").text(out))
     schema = "value string, " + ", ".join(f"`{c}` string" for c in [*partition_by, LOAD_ID])
     return (spark.read.schema(schema).text(out).where(F.col(LOAD_ID) == load_id).groupBy(*partition_by)

@@ -58,6 +58,28 @@ def test_second_chat_load_adds_nothing(spark, small_dir):
     assert rows(spark.read.parquet(f"{store}/marks")) == before
 
 
+@pytest.mark.parametrize("step", ["insert_ignore", "replace_partitions"])
+def test_a_stopped_chat_load_is_made_good(spark, small_dir, monkeypatch, step):
+    raw, marks = read_table(spark, small_dir, "chat_messages"), read_table(spark, small_dir, "chat_marks")
+    finished = getattr(chat, step)
+
+    def stopped(*args, **kwargs):
+        finished(*args, **kwargs)
+        raise InterruptedError
+
+    def result(store, report):
+        archived = spark.read.text(f"{store}/raw").groupBy("batch_date").count()
+        checks = spark.read.parquet(f"{store}/batch_checks")
+        return rows(report), rows(archived), rows(checks), rows(spark.read.parquet(f"{store}/marks"))
+
+    whole, store = (new_work_dir(spark, f"test-{name}") for name in ("undisturbed", "interrupted"))
+    expected = result(whole, chat.load_chat_batches(spark, whole, raw, marks))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(chat, step, stopped)
+        chat.load_chat_batches(spark, store, raw, marks)
+    assert result(store, chat.load_chat_batches(spark, store, raw, marks)) == expected
+
+
 def test_a_load_stopped_before_its_refresh_is_made_good(spark, small_dir, monkeypatch):
     prepare(spark)
     events = read_table(spark, small_dir, "gh_events")
