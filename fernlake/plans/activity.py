@@ -14,6 +14,7 @@ from fernlake.operators import activity as act
 from fernlake.operators import flatten as fl
 from fernlake.session import new_work_dir
 from fernlake.sinks.store import insert_ignore
+from fernlake.plans.chat import FLATTEN_MESSAGES_SQL
 from fernlake.sources.events import parse_event_envelope as parse_envelopes
 from fernlake.sources.events import stage_envelopes, valid_events
 from fernlake.sources.tables import read_table
@@ -846,3 +847,27 @@ SELECT type AS event_type, table_name, count(*) AS input_events,
          AS rejected
 FROM counted GROUP BY 1, 2
 """
+
+RECENT_ACTIVITY_SQL = DUCK_ROLLUP_INPUT + f""",
+messages AS ({FLATTEN_MESSAGES_SQL}), creates AS ({FLATTEN_CREATE_SQL}), pulls AS ({FLATTEN_PULL_REQUEST_SQL}),
+reviews AS ({FLATTEN_REVIEW_SQL}), comments AS ({FLATTEN_REVIEW_COMMENT_SQL}),
+items AS (
+  SELECT 'messages' AS feed, id AS item_id, TRY_CAST(created_at AS TIMESTAMPTZ) AS ts,
+         TRY_CAST(id AS DECIMAL(20,0)) AS number, 20 AS most FROM messages
+  UNION ALL SELECT 'new_repos', event_id, CAST(ts_kst AS TIMESTAMPTZ), 0, 30
+  FROM creates WHERE is_repo_creation = 1 AND organization = '{FOCUS_ORG}'
+    AND (event_id, 'CreateEvent') IN (SELECT (id, type) FROM rollup_input)
+  UNION ALL SELECT 'pull_requests', event_id, CAST(ts_kst AS TIMESTAMPTZ), pr_number, 30
+  FROM pulls WHERE organization = '{FOCUS_ORG}'
+    AND (event_id, 'PullRequestEvent') IN (SELECT (id, type) FROM rollup_input)
+  UNION ALL SELECT 'reviews', event_id, CAST(ts_kst AS TIMESTAMPTZ), pr_number, 30
+  FROM reviews WHERE organization = '{FOCUS_ORG}'
+    AND (event_id, 'PullRequestReviewEvent') IN (SELECT (id, type) FROM rollup_input)
+  UNION ALL SELECT 'review_comments', event_id, CAST(ts_kst AS TIMESTAMPTZ), pr_number, 30
+  FROM comments WHERE organization = '{FOCUS_ORG}'
+    AND (event_id, 'PullRequestReviewCommentEvent') IN (SELECT (id, type) FROM rollup_input))
+SELECT feed, rank, item_id, ts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY feed ORDER BY ts DESC NULLS LAST, number DESC NULLS LAST,
+                                    item_id DESC) AS INTEGER) AS rank FROM items)
+WHERE rank <= most
+"""
