@@ -173,9 +173,29 @@ class Block:
                  zip(runs.tolist(), self.start[runs].tolist(), self.size[runs].tolist())]
         return runs, np.array(first, np.int64), seen
 
+    def covered(self, runs: np.ndarray, first: np.ndarray, flags: np.ndarray, flags_at: np.ndarray) -> np.ndarray:
+        """Bytes covered by windows of ``runs`` that an earlier key holds.
+
+        These are all windows of a run whose first equal run has a smaller
+        key, and else those flagged; a run's flags begin at ``flags_at``.
+        """
+        begins = np.zeros(len(self.data), bool)
+        earlier = self.keys[self.text[first]] < self.keys[self.text[runs]]
+        ends = np.cumsum(self.size[runs])
+        for part in np.split(np.arange(len(runs)), np.searchsorted(ends, np.arange(SEGMENT, len(self.data), SEGMENT))):
+            size = self.size[runs[part]]
+            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            known = np.repeat(earlier[part], size)
+            hit = known.copy()
+            hit[~known] = flags[(np.repeat(flags_at[first[part]], size) + within)[~known]]
+            begins[(np.repeat(self.start[runs[part]], size) + within)[hit]] = True
+        count = np.cumsum(begins)
+        count[self.length:] -= count[:-self.length].copy()
+        return count > 0
+
     def large_windows(self, seen: dict[bytes, int], large: np.ndarray) -> LargeWindows:
         """Takes the runs with a large anchor out of ``seen`` and returns their windows."""
-        runs = [(run, r) for run, r in seen.items() if large[self.which[r]]]
+        runs = [item for item, far in zip(seen.items(), large[self.which[members_of(seen)]].tolist()) if far]
         for run, _ in runs:
             del seen[run]
         members = np.array([r for _, r in runs], np.int64)
@@ -188,6 +208,11 @@ class Block:
         return LargeWindows(members, which, places, distinct, least, bucket)
 
 
+def members_of(seen: dict[bytes, int]) -> np.ndarray:
+    """Numbers of the distinct runs, in order."""
+    return np.fromiter(seen.values(), np.int64, len(seen))
+
+
 @dataclass
 class LargeWindows:
     """Windows of the runs ``members``, in order, and the distinct ones among them with their smallest key."""
@@ -206,6 +231,21 @@ class LargeWindows:
         return {int(self.bucket[n[0]]): n for n in np.split(order, cuts) if len(n)}
 
 
+def find_repeated(bucket: pa.Table) -> pa.Table:
+    """Which anchors of each block also stand in another block, and which of them are large."""
+    own = [np.frombuffer(a, np.uint64) for a in bucket.column("anchors").to_pylist()]
+    # All blocks are looked up at once, so the work grows with their anchors and not with their pairs.
+    _, which, blocks_with = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    by_block, runs = np.split(which, np.cumsum([len(a) for a in own])[:-1]), blocks_with * UNCOUNTED
+    for numbers, counted in zip(by_block, bucket.column("counted").to_pylist()):
+        at, more = np.frombuffer(counted, np.int64).reshape(2, -1)
+        runs[numbers[at]] += more
+    twice = blocks_with > 1
+    large = twice & (runs > LARGE_RUNS)
+    bits = [packed(twice[numbers], large[numbers]) for numbers in by_block]
+    return bucket.drop_columns(["anchors", "counted"]).append_column("repeated", pa.array(bits, pa.binary()))
+
+
 def _rows(rows: list[tuple], names: str, types: list[pa.DataType]) -> pa.Table:
     columns = list(zip(*rows)) if rows else [[] for _ in types]
     return pa.table({n: pa.array(c, t) for n, c, t in zip(names.split(), columns, types)})
@@ -235,17 +275,6 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
         return _rows([(number, b, block.distinct[n].tobytes(), block.counted(n)) for b, n in block.by_bucket()],
                      "block bucket anchors counted", [pa.int64(), pa.int64(), pa.binary(), pa.binary()])
 
-    def find_repeated(bucket: pa.Table) -> pa.Table:
-        own = [np.frombuffer(a, np.uint64) for a in bucket.column("anchors").to_pylist()]
-        distinct, blocks_with = np.unique(np.concatenate(own), return_counts=True)
-        twice, runs = distinct[blocks_with > 1], blocks_with * UNCOUNTED
-        for a, counted in zip(own, bucket.column("counted").to_pylist()):
-            at, more = np.frombuffer(counted, np.int64).reshape(2, -1)
-            runs[np.searchsorted(distinct, a[at])] += more
-        large = distinct[(blocks_with > 1) & (runs > LARGE_RUNS)]
-        bits = [packed(np.isin(a, twice), np.isin(a, large)) for a in own]
-        return bucket.drop_columns(["anchors", "counted"]).append_column("repeated", pa.array(bits, pa.binary()))
-
     def answers(table: pa.Table, column: str) -> dict[int, bytes]:
         return dict(zip(table.column("bucket").to_pylist(), table.column(column).to_pylist()))
 
@@ -261,8 +290,8 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
         windows = block.large_windows(seen, large)
         dealt = windows.by_bucket()
         runs = defaultdict(list)
-        for run, r in seen.items():
-            runs[int(block.bucket[block.which[r]])].append((run, r))
+        for item, bucket in zip(seen.items(), block.bucket[block.which[members_of(seen)]].tolist()):
+            runs[bucket].append(item)
         out = []
         for bucket, numbers in block.by_bucket():
             own = runs[bucket]
@@ -305,33 +334,29 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 50) -> Data
             repeated, large = block.repeated(answers(found, "repeated"))
             runs, first, seen = block.distinct_runs(repeated)
             windows = block.large_windows(seen, large)
-            flags, bits = {}, answers(found, "covered")
-            own = defaultdict(list)
-            for r in seen.values():
-                own[int(block.bucket[block.which[r]])].append(r)
-            for bucket, members in own.items():
-                sizes = block.size[members]
-                covered = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=int(sizes.sum()))
-                flags.update(zip(members, np.split(covered.astype(bool), np.cumsum(sizes)[:-1])))
+            bits = answers(found, "covered")
+            members = members_of(seen)
+            buckets = block.bucket[block.which[members]]
+            order = np.argsort(buckets, kind="stable")
+            members, buckets = members[order], buckets[order]
+            # Flags of all windows of the distinct runs, one run after the other, and where those of each run begin.
+            flags, before = [np.empty(0, bool)], {}
+            for own in np.split(np.arange(len(members)), np.flatnonzero(np.diff(buckets)) + 1):
+                if len(own):
+                    bucket = int(buckets[own[0]])
+                    before[bucket] = int(block.size[members[own]].sum())
+                    flags.append(np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=before[bucket]).astype(bool))
             earlier = np.zeros(len(windows.distinct), bool)
             for bucket, n in windows.by_bucket().items():
                 # The flags of these windows follow those of the bucket's runs.
-                before = int(block.size[own[bucket]].sum()) if bucket in own else 0
-                earlier[n] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=before + len(n))[before:]
-            covered = earlier[windows.which] | (windows.least[windows.which] < windows.places)
-            flags.update(zip(windows.members.tolist(),
-                             np.split(covered, np.cumsum(block.size[windows.members])[:-1])))
-            edges = np.zeros(len(block.data) + 1, np.int32)
-            for r, f in zip(runs.tolist(), first.tolist()):
-                start = block.start[r]
-                if block.keys[block.text[f]] < block.keys[block.text[r]]:
-                    edges[start] += 1
-                    edges[start + block.size[r] + length - 1] -= 1
-                elif flags[f].any():
-                    hit = start + np.flatnonzero(flags[f])
-                    edges[hit] += 1
-                    edges[hit + length] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+                skip = before.get(bucket, 0)
+                earlier[n] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=skip + len(n))[skip:]
+            flags.append(earlier[windows.which] | (windows.least[windows.which] < windows.places))
+            flags = np.concatenate(flags)
+            members = np.concatenate([members, windows.members])
+            flags_at = np.zeros(len(block.size), np.int64)
+            flags_at[members] = np.cumsum(block.size[members]) - block.size[members]
+            gone = block.covered(runs, first, flags, flags_at)
         out = {"n_bytes": np.diff(block.offsets), "n_removed": [], "n_spans": [], "kept": []}
         for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
             own = gone[a:b]

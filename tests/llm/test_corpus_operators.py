@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -145,3 +146,18 @@ def test_copies_of_a_vector_leave_room_for_others(spark):
     found = nearest.nearest_neighbours(spark, df, "vec_id", "embedding", df.where("vec_id = 0")).collect()
     assert [(r["rank"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [
         (n, n) for n in range(1, 6)]
+
+
+def test_anchors_of_many_blocks_are_looked_up_at_once():
+    # Every anchor stands in two blocks, so each block's anchors must be found among all of them.
+    blocks, own = 3_000, 200
+    anchors = np.random.default_rng(2).integers(0, 2**63, blocks * own // 2, np.uint64)
+    parts = [np.sort(p) for p in np.split(np.concatenate([anchors, anchors[::-1]]), blocks)]
+    parts[0] = np.append(parts[0], np.uint64(2**64 - 1))
+    bucket = pa.table({"block": range(blocks), "bucket": [0] * blocks, "anchors": [p.tobytes() for p in parts],
+                       "counted": [b""] * blocks})
+    start = time.process_time()
+    found = repeats.find_repeated(bucket)["repeated"].to_pylist()
+    assert time.process_time() - start < 5
+    assert np.unpackbits(np.frombuffer(found[0], np.uint8), count=own + 1).tolist() == [1] * own + [0]
+    assert all(np.unpackbits(np.frombuffer(f, np.uint8), count=own).all() for f in found[1:])
