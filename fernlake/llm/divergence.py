@@ -14,7 +14,6 @@ and correct that base.  All arithmetic is on whole numbers.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,8 @@ from fernlake.llm.common import stored
 
 #: Lower-cases A-Z and turns every other ASCII character into a space; bytes of longer characters stay.
 TERM_BYTES = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-#: A task's postings leave as a run beyond so many of them, or when they stem from so many bytes of text.
-RUN_POSTINGS, RUN_BYTES = 400_000, 128 << 20
+#: Most postings of a run; each stems from two bytes of text at least, a letter and what parts it from the next term.
+RUN_POSTINGS = 10_000_000
 #: Postings that leave a task at once.
 BATCH = 50_000
 #: Shares are whole numbers of billionths.
@@ -42,31 +41,48 @@ FREQUENCY = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source",
                        ("total", pa.int64()), ("first", pa.int64())])
 
 
-def sorted_run(terms: dict, documents: dict) -> Iterator[pa.RecordBatch]:
-    """All postings of a full memory in order of language, term and source."""
-    rows = sorted((lang, term, source, n, documents[lang, source][term])
-                  for (lang, source), own in terms.items() for term, n in own.items())
-    for at in range(0, len(rows), BATCH):
-        lang, term, source, n, docs = zip(*rows[at:at + BATCH])
-        yield pa.record_batch([pa.array(lang), pa.array(term, pa.binary()).cast(pa.string()), pa.array(source),
-                               pa.array(n), pa.array(docs)], schema=RUN)
+def sorted_run(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """All postings of a full memory in order of term, language and source."""
+    lang, source = (texts[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    _, offsets, data = texts["text"].cast(pa.large_binary()).combine_chunks().buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(TERM_BYTES))
+    words = pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), offsets, plain))
+    found = words.flatten().dictionary_encode()
+    terms = found.dictionary
+    by_term, by_group = pc.sort_indices(terms).to_numpy(), np.argsort(group, kind="stable")
+    rank, place = np.empty(len(terms), np.int64), np.empty(len(group), np.int64)
+    rank[by_term], place[by_group] = np.arange(len(terms)), np.arange(len(group))
+
+    # One number for each word: its term, then its text, where texts of one source stand together.
+    pairs = rank[found.indices.to_numpy()] * len(group) + place[pc.list_parent_indices(words).to_numpy()]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    term, group = by_term[pairs // max(1, len(group))], group[by_group][pairs % max(1, len(group))]
+    at = np.flatnonzero(np.concatenate([[True], (np.diff(term) != 0) | (np.diff(group) != 0)])[:len(pairs)])
+    docs = np.diff(np.append(at, len(pairs)))
+    postings = pa.table([lang.dictionary.take(pa.array(group[at] // max(1, len(source.dictionary)))),
+                         terms.take(pa.array(term[at])).cast(pa.string()),
+                         source.dictionary.take(pa.array(group[at] % max(1, len(source.dictionary)))),
+                         pa.array(np.add.reduceat(counts, at) if len(at) else docs), pa.array(docs)],
+                        names=RUN.names).cast(RUN)
+    yield from postings.filter(pc.not_equal(postings["term"], "")).to_batches(max_chunksize=BATCH)
 
 
 def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Postings ``(lang, term, source, n, docs)`` of all texts, as runs that fit in memory."""
-    terms, documents, size = defaultdict(Counter), defaultdict(Counter), 0
+    held, size, most = [], 0, 2 * RUN_POSTINGS
     for batch in batches:
-        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-            words = text.translate(TERM_BYTES).split()
-            terms[lang, source].update(words)
-            documents[lang, source].update(set(words))
-            size += len(text)
-            if size > RUN_BYTES or sum(map(len, terms.values())) > RUN_POSTINGS:
-                yield from sorted_run(terms, documents)
-                terms.clear()
-                documents.clear()
-                size = 0
-    yield from sorted_run(terms, documents)
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            held.append(part)
+            size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+            if size > most:
+                yield from sorted_run(pa.Table.from_batches(held))
+                held, size = [], 0
+    if held:
+        yield from sorted_run(pa.Table.from_batches(held))
 
 
 def starts(rows: pa.Table, columns: list[str]) -> np.ndarray:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -51,3 +54,20 @@ def test_sources_without_terms_and_empty_tables(spark):
     assert len(values) == 6 + 2
     assert values["x", "a", "b"] == 0 and values["y", "a", "b"] == 0
     assert divergence.source_divergence(spark, docs.limit(0), "text", "lang", "source").count() == 0
+
+
+def test_terms_are_indexed_faster_than_words_are_counted_one_by_one():
+    # Made-up words, most of them rare.
+    words = np.char.add("w", np.random.default_rng(5).zipf(1.3, 1_500_000).clip(0, 10**9).astype(str))
+    words = np.char.translate(words, str.maketrans("0123456789", "abcdefghij"))
+    texts = [" ".join(part).encode() for part in np.split(words, 5_000)]
+    batch = pa.record_batch({"lang": ["x"] * 5_000, "source": ["s", "t"] * 2_500, "text": texts})
+    start = time.process_time()
+    postings = sum(b.num_rows for b in divergence.index_blocks([batch]))
+    indexed = time.process_time() - start
+    terms, documents = {"s": Counter(), "t": Counter()}, {"s": Counter(), "t": Counter()}
+    for source, text in zip(["s", "t"] * 2_500, texts):
+        terms[source].update(text.split())
+        documents[source].update(set(text.split()))
+    assert postings == sum(map(len, terms.values()))
+    assert indexed < time.process_time() - start - indexed
